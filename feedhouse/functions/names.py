@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.times import midnight, parse_strict
+from feedhouse.functions.times import midnight
 
 # Name grammars, matched against the base name (the directory for TPP and HOMERTON
 # holds the batch time). Literal tokens are case-sensitive.
@@ -25,8 +25,7 @@ BHRUT_NAME = r"^BHRUT_1_([A-Za-z0-9]+(?:_[A-Za-z0-9]+)*)_DW_(\d{14})\.csv$"
 BARTS_DATED_NAME = r"^([A-Za-z0-9]+)_1_RNJ_(\d{8})_1_1\.TXT$"
 BARTS_SUS_NAME = r"^(susopa|tailopa)_([A-Za-z0-9]+)\.(\d+)$"
 
-# EMIS-custom file kinds and the table type each one carries.
-EMISCUSTOM_TYPES = {"RegistrationStatusHistory": "RegistrationStatus", "OriginalTerm": "OriginalTerms"}
+# EMIS-custom file kinds map to the table types RegistrationStatus and OriginalTerms.
 
 
 def base_name(path: Column) -> Column:
@@ -37,10 +36,6 @@ def parent_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
 
 
-def _group(text: Column, regex: str, idx: int) -> Column:
-    return F.regexp_extract(text, regex, idx)
-
-
 def _by_format(fmt: Column, cases: dict[str, Column]) -> Column:
     expr = None
     for name, value in cases.items():
@@ -48,6 +43,20 @@ def _by_format(fmt: Column, cases: dict[str, Column]) -> Column:
     return expr
 
 
+# Per format: (name grammar, group of the type, group of the time token or 0 when the
+# time is the directory or the modification date, time pattern).
+GRAMMARS = {
+    "EMIS": (EMIS_NAME, 3, 4, "yyyyMMddHHmmss"),
+    "EMISCUSTOM": (EMISCUSTOM_NAME, 1, 0, None),
+    "TPP": (TPP_NAME, 1, 0, "yyyyMMdd_HHmm"),
+    "HOMERTON": (HOMERTON_NAME, 1, 0, "yyyyMMdd_HHmm"),
+    "VISION": (VISION_NAME, 2, 3, "yyyy-MM-dd-HHmmss"),
+    "ADASTRA": (ADASTRA_NAME, 2, 3, "yyyyMMddHHmmss"),
+    "BHRUT": (BHRUT_NAME, 1, 2, "yyyyMMddHHmmss"),
+    "BARTS": (BARTS_DATED_NAME, 1, 2, "ddMMyyyy"),
+}
+
+
 def with_name_fields(df: DataFrame, fmt: str = "format", path: str = "path",
                      modified: str = "modified") -> DataFrame:
     """Add the fields parsed from each file name.
@@ -55,61 +64,41 @@ def with_name_fields(df: DataFrame, fmt: str = "format", path: str = "path",
     Adds ``base_name``, ``name_matched``, ``parsed_type``, ``parsed_time``,
     ``org_token`` (org code carried in the name), ``range_from``/``range_to`` and
     ``name_uuid`` (EMIS), and ``file_number`` (all digits of the name).
+
+    Each row selects its format's grammar first and then runs that one pattern, which
+    keeps the generated code small whatever the number of formats.
     """
-    f, p, m = F.col(fmt), F.col(path), F.col(modified)
-    base = base_name(p)
-    parent = parent_name(p)
-
-    matched = _by_format(f, {
-        "EMIS": base.rlike(EMIS_NAME),
-        "EMISCUSTOM": base.rlike(EMISCUSTOM_NAME),
-        "TPP": base.rlike(TPP_NAME) & parent.rlike(BATCH_DIRECTORY),
-        "HOMERTON": base.rlike(HOMERTON_NAME) & parent.rlike(BATCH_DIRECTORY),
-        "VISION": base.rlike(VISION_NAME),
-        "ADASTRA": base.rlike(ADASTRA_NAME),
-        "BHRUT": base.rlike(BHRUT_NAME),
-        "BARTS": base.rlike(BARTS_DATED_NAME) | base.rlike(BARTS_SUS_NAME),
-    })
-    custom_kind = _group(base, EMISCUSTOM_NAME, 1)
-    ftype = _by_format(f, {
-        "EMIS": _group(base, EMIS_NAME, 3),
-        "EMISCUSTOM": F.when(custom_kind == "RegistrationStatusHistory", F.lit(EMISCUSTOM_TYPES["RegistrationStatusHistory"]))
-                       .when(custom_kind == "OriginalTerm", F.lit(EMISCUSTOM_TYPES["OriginalTerm"])),
-        "TPP": _group(base, TPP_NAME, 1),
-        "HOMERTON": _group(base, HOMERTON_NAME, 1),
-        "VISION": _group(base, VISION_NAME, 2),
-        "ADASTRA": _group(base, ADASTRA_NAME, 2),
-        "BHRUT": _group(base, BHRUT_NAME, 1),
-        "BARTS": F.when(base.rlike(BARTS_SUS_NAME), _group(base, BARTS_SUS_NAME, 1))
-                  .otherwise(_group(base, BARTS_DATED_NAME, 1)),
-    })
-    directory_time = parse_strict(parent, "yyyyMMdd_HHmm")
-    btime = _by_format(f, {
-        "EMIS": parse_strict(_group(base, EMIS_NAME, 4), "yyyyMMddHHmmss"),
-        "EMISCUSTOM": midnight(m),
-        "TPP": directory_time,
-        "HOMERTON": directory_time,
-        "VISION": parse_strict(_group(base, VISION_NAME, 3), "yyyy-MM-dd-HHmmss"),
-        "ADASTRA": parse_strict(_group(base, ADASTRA_NAME, 3), "yyyyMMddHHmmss"),
-        "BHRUT": parse_strict(_group(base, BHRUT_NAME, 2), "yyyyMMddHHmmss"),
-        "BARTS": F.when(base.rlike(BARTS_SUS_NAME), midnight(m))
-                  .otherwise(parse_strict(_group(base, BARTS_DATED_NAME, 2), "ddMMyyyy")),
-    })
-    org_token = _by_format(f, {
-        "VISION": _group(base, VISION_NAME, 1),
-        "ADASTRA": _group(base, ADASTRA_NAME, 1),
-    })
-    is_emis = f == "EMIS"
+    f = F.col(fmt)
+    df = df.withColumn("base_name", base_name(F.col(path))).withColumn("_parent", parent_name(F.col(path)))
+    base, parent = F.col("base_name"), F.col("_parent")
+    sus = (f == "BARTS") & base.rlike(BARTS_SUS_NAME)
+    grammar = _by_format(f, {k: F.lit(v[0]) for k, v in GRAMMARS.items()})
+    grammar = F.when(sus, F.lit(BARTS_SUS_NAME)).otherwise(grammar)
+    type_idx = F.when(sus, F.lit(1)).otherwise(_by_format(f, {k: F.lit(v[1]) for k, v in GRAMMARS.items()}))
+    time_idx = F.when(sus, F.lit(0)).otherwise(_by_format(f, {k: F.lit(v[2]) for k, v in GRAMMARS.items()}))
+    df = (df.withColumn("_grammar", grammar).withColumn("_type_idx", type_idx).withColumn("_time_idx", time_idx))
+    matched = F.coalesce(F.expr("base_name RLIKE _grammar"), F.lit(False)) & (~f.isin("TPP", "HOMERTON") | parent.rlike(BATCH_DIRECTORY))
+    raw_type = F.expr("regexp_extract(base_name, _grammar, _type_idx)")
+    ftype = (F.when(f == "EMISCUSTOM", F.when(raw_type == "RegistrationStatusHistory", F.lit("RegistrationStatus"))
+                                       .when(raw_type == "OriginalTerm", F.lit("OriginalTerms")))
+              .otherwise(raw_type))
+    token = F.when(f.isin("TPP", "HOMERTON"), parent).otherwise(
+        F.expr("regexp_extract(base_name, _grammar, _time_idx)"))
+    pattern = _by_format(f, {k: F.lit(v[3]) for k, v in GRAMMARS.items() if v[3]})
+    btime = (F.when(sus | (f == "EMISCUSTOM"), midnight(F.col(modified)))
+              .otherwise(F.try_to_timestamp(token, pattern).cast("timestamp_ntz")))
+    org_token = F.when(f.isin("VISION", "ADASTRA"), F.regexp_extract(base, r"^[A-Za-z]+_([A-Za-z0-9]+)_", 1))
+    emis_range = F.when(f == "EMIS", F.regexp_extract(base, r"^(\d+)-(\d+)_", 0))
     return (df
-            .withColumn("base_name", base)
-            .withColumn("name_matched", F.coalesce(matched, F.lit(False)))
-            .withColumn("parsed_type", ftype)
-            .withColumn("parsed_time", btime)
-            .withColumn("org_token", org_token)
-            .withColumn("range_from", F.when(is_emis, F.nullif(_group(base, EMIS_NAME, 1), F.lit("")).try_cast("decimal(38,0)")))
-            .withColumn("range_to", F.when(is_emis, F.nullif(_group(base, EMIS_NAME, 2), F.lit("")).try_cast("decimal(38,0)")))
-            .withColumn("name_uuid", F.when(is_emis, _group(base, EMIS_NAME, 5)))
-            .withColumn("file_number", F.nullif(F.regexp_replace(base, r"\D", ""), F.lit("")).try_cast("decimal(38,0)")))
+            .withColumn("name_matched", matched)
+            .withColumn("parsed_type", F.when(matched, ftype))
+            .withColumn("parsed_time", F.when(matched, btime))
+            .withColumn("org_token", F.when(matched, org_token))
+            .withColumn("range_from", F.split_part(emis_range, F.lit("-"), F.lit(1)).try_cast("decimal(38,0)"))
+            .withColumn("range_to", F.regexp_extract(emis_range, r"-(\d+)_", 1).try_cast("decimal(38,0)"))
+            .withColumn("name_uuid", F.when(f == "EMIS", F.regexp_extract(base, r"_([0-9A-Za-z-]+)\.csv\.gpg$", 1)))
+            .withColumn("file_number", F.nullif(F.regexp_replace(base, r"\D", ""), F.lit("")).try_cast("decimal(38,0)"))
+            .drop("_parent", "_grammar", "_type_idx", "_time_idx"))
 
 
 def file_status(allowed_types: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.operators import batches as B
+from feedhouse.operators import routing as R
 from feedhouse.sources.tables import Tables
 
 
@@ -79,3 +80,79 @@ def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
 def latest_per_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return B.latest_per_feed(t.landed_files, t.feeds, t.poll_runs)
+
+
+# --- splitting rows by organisation --------------------------------------------------
+
+def split_rows_by_org(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.split_rows_by_org(t.payload_rows, t.landed_files, t.feeds, t.organisations, t.agreements)
+
+
+def resolve_organisation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.resolve_organisation(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def filter_ignored_orgs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.filter_ignored_orgs(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def filter_by_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.filter_by_agreement(t.payload_rows, t.agreements, t.landed_files, t.feeds)
+
+
+def route_via_parent(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.route_via_parent(t.payload_rows, t.landed_files, t.feeds)
+
+
+def replicate_shared_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.replicate_shared_tables(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def pad_empty_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.pad_empty_outputs(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def check_split_uniformity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.check_split_uniformity(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def check_change_codes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.check_change_codes(t.payload_rows, t.landed_files, t.feeds)
+
+
+def accumulate_member_orgs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.accumulate_member_orgs(t.payload_rows, t.landed_files, t.feeds)
+
+
+def accumulate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.accumulate_registrations(t.registrations, t.landed_files, t.feeds)
+
+
+def filter_controlled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.filter_controlled_rows(t.payload_rows, t.registrations, t.landed_files, t.feeds)
+
+
+def upsert_org_directory(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.upsert_org_directory(t.organisations, t.payload_rows, t.landed_files, t.feeds)
+
+
+def preferred_org_names(spark: SparkSession, folder: str) -> DataFrame:
+    return R.preferred_org_names(Tables(spark, folder).organisations)
+
+
+def org_patient_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.org_patient_estimates(t.payload_rows, t.landed_files, t.feeds, t.organisations)
