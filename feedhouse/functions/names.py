@@ -25,9 +25,6 @@ BHRUT_NAME = r"^BHRUT_1_([A-Za-z0-9]+(?:_[A-Za-z0-9]+)*)_DW_(\d{14})\.csv$"
 BARTS_DATED_NAME = r"^([A-Za-z0-9]+)_1_RNJ_(\d{8})_1_1\.TXT$"
 BARTS_SUS_NAME = r"^(susopa|tailopa)_([A-Za-z0-9]+)\.(\d+)$"
 
-# EMIS-custom file kinds map to the table types RegistrationStatus and OriginalTerms.
-
-
 def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
@@ -43,19 +40,26 @@ def _by_format(fmt: Column, cases: dict[str, Column]) -> Column:
     return expr
 
 
-# Per format: (name grammar, group of the type, group of the time token or 0 when the
-# time is the directory or the modification date, time pattern).
+# Per format: (name grammar, replacement giving "\x01<type>\x01<time token>", time
+# pattern). Barts has two grammars in one pattern: dated files and SUS files, whose
+# time is the modification date. An empty time token means "use the modification date";
+# TPP and HOMERTON take the time from the batch directory instead.
+SEP = "\x01"
 GRAMMARS = {
-    "EMIS": (EMIS_NAME, 3, 4, "yyyyMMddHHmmss"),
-    "EMISCUSTOM": (EMISCUSTOM_NAME, 1, 0, None),
-    "TPP": (TPP_NAME, 1, 0, "yyyyMMdd_HHmm"),
-    "HOMERTON": (HOMERTON_NAME, 1, 0, "yyyyMMdd_HHmm"),
-    "VISION": (VISION_NAME, 2, 3, "yyyy-MM-dd-HHmmss"),
-    "ADASTRA": (ADASTRA_NAME, 2, 3, "yyyyMMddHHmmss"),
-    "BHRUT": (BHRUT_NAME, 1, 2, "yyyyMMddHHmmss"),
-    "BARTS": (BARTS_DATED_NAME, 1, 2, "ddMMyyyy"),
+    "EMIS": (EMIS_NAME, SEP + "$3" + SEP + "$4", "yyyyMMddHHmmss"),
+    "EMISCUSTOM": (EMISCUSTOM_NAME, SEP + "$1" + SEP, None),
+    "TPP": (TPP_NAME, SEP + "$1" + SEP, "yyyyMMdd_HHmm"),
+    "HOMERTON": (HOMERTON_NAME, SEP + "$1" + SEP, "yyyyMMdd_HHmm"),
+    "VISION": (VISION_NAME, SEP + "$2" + SEP + "$3", "yyyy-MM-dd-HHmmss"),
+    "ADASTRA": (ADASTRA_NAME, SEP + "$2" + SEP + "$3", "yyyyMMddHHmmss"),
+    "BHRUT": (BHRUT_NAME, SEP + "$1" + SEP + "$2", "yyyyMMddHHmmss"),
+    "BARTS": ("^(?:" + BARTS_DATED_NAME[1:-1] + "|" + BARTS_SUS_NAME[1:-1] + ")$",
+              SEP + "$1$3" + SEP + "$2", "ddMMyyyy"),
 }
 
+# EMIS-custom file kinds and the table type each one carries.
+EMISCUSTOM_TYPES = {"RegistrationStatusHistory": "RegistrationStatus", "OriginalTerm": "OriginalTerms"}
+
 
 def with_name_fields(df: DataFrame, fmt: str = "format", path: str = "path",
                      modified: str = "modified") -> DataFrame:
@@ -65,40 +69,44 @@ def with_name_fields(df: DataFrame, fmt: str = "format", path: str = "path",
     ``org_token`` (org code carried in the name), ``range_from``/``range_to`` and
     ``name_uuid`` (EMIS), and ``file_number`` (all digits of the name).
 
-    Each row selects its format's grammar first and then runs that one pattern, which
-    keeps the generated code small whatever the number of formats.
+    Each row runs one ``regexp_replace`` with its format's grammar, which rewrites a
+    matching name to its type and time token; every other field is cheap string work
+    on that result. Filters on these fields are pushed below the projection with the
+    expressions inlined, so keeping each field a single small expression keeps the
+    generated code small.
     """
     f = F.col(fmt)
-    df = df.withColumn("base_name", base_name(F.col(path))).withColumn("_parent", parent_name(F.col(path)))
-    base, parent = F.col("base_name"), F.col("_parent")
-    sus = (f == "BARTS") & base.rlike(BARTS_SUS_NAME)
     grammar = _by_format(f, {k: F.lit(v[0]) for k, v in GRAMMARS.items()})
-    grammar = F.when(sus, F.lit(BARTS_SUS_NAME)).otherwise(grammar)
-    type_idx = F.when(sus, F.lit(1)).otherwise(_by_format(f, {k: F.lit(v[1]) for k, v in GRAMMARS.items()}))
-    time_idx = F.when(sus, F.lit(0)).otherwise(_by_format(f, {k: F.lit(v[2]) for k, v in GRAMMARS.items()}))
-    df = (df.withColumn("_grammar", grammar).withColumn("_type_idx", type_idx).withColumn("_time_idx", time_idx))
-    matched = F.coalesce(F.expr("base_name RLIKE _grammar"), F.lit(False)) & (~f.isin("TPP", "HOMERTON") | parent.rlike(BATCH_DIRECTORY))
-    raw_type = F.expr("regexp_extract(base_name, _grammar, _type_idx)")
-    ftype = (F.when(f == "EMISCUSTOM", F.when(raw_type == "RegistrationStatusHistory", F.lit("RegistrationStatus"))
-                                       .when(raw_type == "OriginalTerm", F.lit("OriginalTerms")))
-              .otherwise(raw_type))
-    token = F.when(f.isin("TPP", "HOMERTON"), parent).otherwise(
-        F.expr("regexp_extract(base_name, _grammar, _time_idx)"))
-    pattern = _by_format(f, {k: F.lit(v[3]) for k, v in GRAMMARS.items() if v[3]})
-    btime = (F.when(sus | (f == "EMISCUSTOM"), midnight(F.col(modified)))
+    replacement = _by_format(f, {k: F.lit(v[1]) for k, v in GRAMMARS.items()})
+    pattern = _by_format(f, {k: F.lit(v[2]) for k, v in GRAMMARS.items() if v[2]})
+    dated_dir = f.isin("TPP", "HOMERTON")
+    df = df.withColumn("base_name", base_name(F.col(path)))
+    base = F.col("base_name")
+    parts = F.regexp_replace(base, grammar, replacement)
+    df = df.withColumn("_parts", parts).withColumn("_dir", F.when(dated_dir, parent_name(F.col(path))))
+    parts = F.col("_parts")
+    matched = parts.startswith(SEP) & (~dated_dir | F.col("_dir").rlike(BATCH_DIRECTORY))
+    raw_type = F.split_part(parts, F.lit(SEP), F.lit(2))
+    kind = F.create_map(*[F.lit(x) for kv in EMISCUSTOM_TYPES.items() for x in kv])
+    ftype = F.when(f == "EMISCUSTOM", kind[raw_type]).otherwise(raw_type)
+    token = F.when(dated_dir, F.col("_dir")).otherwise(F.split_part(parts, F.lit(SEP), F.lit(3)))
+    btime = (F.when(token == "", midnight(F.col(modified)))
               .otherwise(F.try_to_timestamp(token, pattern).cast("timestamp_ntz")))
     org_token = F.when(f.isin("VISION", "ADASTRA"), F.regexp_extract(base, r"^[A-Za-z]+_([A-Za-z0-9]+)_", 1))
-    emis_range = F.when(f == "EMIS", F.regexp_extract(base, r"^(\d+)-(\d+)_", 0))
-    return (df
-            .withColumn("name_matched", matched)
-            .withColumn("parsed_type", F.when(matched, ftype))
-            .withColumn("parsed_time", F.when(matched, btime))
-            .withColumn("org_token", F.when(matched, org_token))
-            .withColumn("range_from", F.split_part(emis_range, F.lit("-"), F.lit(1)).try_cast("decimal(38,0)"))
-            .withColumn("range_to", F.regexp_extract(emis_range, r"-(\d+)_", 1).try_cast("decimal(38,0)"))
-            .withColumn("name_uuid", F.when(f == "EMIS", F.regexp_extract(base, r"_([0-9A-Za-z-]+)\.csv\.gpg$", 1)))
-            .withColumn("file_number", F.nullif(F.regexp_replace(base, r"\D", ""), F.lit("")).try_cast("decimal(38,0)"))
-            .drop("_parent", "_grammar", "_type_idx", "_time_idx"))
+    emis = f == "EMIS"
+    fields = F.struct(
+        matched.alias("name_matched"),
+        F.when(matched, ftype).alias("parsed_type"),
+        F.when(matched, btime).alias("parsed_time"),
+        F.when(matched, org_token).alias("org_token"),
+        F.when(emis, F.regexp_extract(base, r"^(\d+)-\d+_", 1)).try_cast("decimal(38,0)").alias("range_from"),
+        F.when(emis, F.regexp_extract(base, r"^\d+-(\d+)_", 1)).try_cast("decimal(38,0)").alias("range_to"),
+        F.when(emis, F.regexp_extract(base, r"_([0-9A-Za-z-]+)\.csv\.gpg$", 1)).alias("name_uuid"),
+        F.nullif(F.regexp_replace(base, r"\D", ""), F.lit("")).try_cast("decimal(38,0)").alias("file_number"))
+    # The parsed fields come out of a one-row ``inline``: a filter on them stops there
+    # instead of being pushed down with every regular expression copied into it.
+    keep = [c for c in df.columns if c not in ("_parts", "_dir")]
+    return df.select(*keep, F.inline(F.array(fields)))
 
 
 def file_status(allowed_types: Column) -> Column:
