@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.operators import batches as B
+from feedhouse.operators import delivery as D
+from feedhouse.operators import monitoring as M
 from feedhouse.operators import routing as R
 from feedhouse.sources.tables import Tables
 
@@ -156,3 +158,52 @@ def preferred_org_names(spark: SparkSession, folder: str) -> DataFrame:
 def org_patient_estimates(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return R.org_patient_estimates(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+# --- feed health ------------------------------------------------------------------------
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return M.run_summary(Tables(spark, folder).poll_runs)
+
+
+def error_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return M.error_digest(Tables(spark, folder).error_log)
+
+
+def run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return M.run_alerts(t.poll_runs, t.feeds)
+
+
+# --- delivery downstream ----------------------------------------------------------------
+
+def record_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return D.record_deliveries(Tables(spark, folder).delivery_log)
+
+
+def delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return D.delivery_alerts(Tables(spark, folder).delivery_log)
+
+
+def delivered_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return D.delivered_paths(Tables(spark, folder).delivery_log)
+
+
+def deliverable_splits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return D.deliverable_splits(t.delivery_log, t.feeds)
+
+
+def unsent_files(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return D.unsent_files(t.landed_files, t.feeds, t.delivery_log).select(*D.SHARE, "rel_path")
+
+
+def delivery_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return D.delivery_manifests(t.landed_files, t.feeds, t.delivery_log)
+
+
+def deliver_org_shares(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return D.deliver_org_shares(t.landed_files, t.feeds, t.delivery_log)

@@ -101,6 +101,13 @@ def current_listing(landed: DataFrame) -> DataFrame:
                   .select("feed_id", "path", "r.size", "r.modified", "first_listed", "last_listed", "listings"))
 
 
+CURRENT_LISTING_SQL = """
+SELECT feed_id, path, arg_max(size, (listed_at, file_id)) AS size, arg_max(modified, (listed_at, file_id)) AS modified,
+       MIN(listed_at) AS first_listed, MAX(listed_at) AS last_listed, COUNT(*) AS listings
+FROM landed_files GROUP BY 1, 2
+"""
+
+
 def quarantine_unknown_files(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Invalid names of strict feeds, once per path with the first sighting.
 

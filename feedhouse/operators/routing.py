@@ -228,6 +228,12 @@ def preferred_org_names(organisations: DataFrame) -> DataFrame:
     return orgs.groupBy("ods_code").agg(pick.alias("org_name"), F.count(F.lit(1)).alias("entries"))
 
 
+PREFERRED_ORG_NAMES_SQL = """
+SELECT ods_code, arg_min(org_name, (-length(org_name), org_name)) AS org_name, COUNT(*) AS entries
+FROM organisations WHERE ods_code IS NOT NULL AND trim(ods_code) <> '' GROUP BY 1
+"""
+
+
 def org_patient_estimates(payload: DataFrame, landed: DataFrame, feeds: DataFrame, organisations: DataFrame,
                           rsd: float = 0.02) -> DataFrame:
     """Approximate distinct patients and exact rows per (feed, org, month).
