@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.operators import batches as B
+from feedhouse.operators import bulk as K
+from feedhouse.operators import emis as E
 from feedhouse.operators import delivery as D
 from feedhouse.operators import monitoring as M
 from feedhouse.operators import routing as R
+from feedhouse.session import shared_scratch
 from feedhouse.sources.tables import Tables
 
 
@@ -207,3 +210,61 @@ def delivery_manifests(spark: SparkSession, folder: str) -> DataFrame:
 def deliver_org_shares(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return D.deliver_org_shares(t.landed_files, t.feeds, t.delivery_log)
+
+
+# --- EMIS records, agreements and outages -------------------------------------------------
+# Jobs that number rows inside large groups checkpoint to the shared folder, which must be set.
+
+def drop_adjacent_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    shared_scratch(spark)
+    t = Tables(spark, folder)
+    return E.drop_adjacent_duplicates(t.payload_rows, t.landed_files, t.feeds)
+
+
+def order_by_processing_id(spark: SparkSession, folder: str) -> DataFrame:
+    shared_scratch(spark)
+    t = Tables(spark, folder)
+    return E.order_by_processing_id(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def diff_agreements(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return E.diff_agreements(t.agreements, t.landed_files, t.feeds)
+
+
+def find_org_outages(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return E.find_org_outages(t.agreements, t.landed_files, t.feeds)
+
+
+def classify_outages(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return (E.classify_outages(t.agreements, t.payload_rows, t.landed_files, t.feeds)
+            .select("feed_id", "org_guid", "disabled_from", "rows", "deletes", "kind"))
+
+
+def infer_outage_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return E.infer_outage_deletes(t.agreements, t.payload_rows, t.landed_files, t.feeds)
+
+
+def repair_emis_outages(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return E.repair_emis_outages(t.agreements, t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+# --- snapshot detection and per-share flags -------------------------------------------------
+
+def detect_bulk_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return K.detect_bulk_by_content(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def backfill_bulk_flags(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return K.backfill_bulk_flags(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+def backfill_has_patient_data(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return K.backfill_has_patient_data(t.payload_rows, t.landed_files, t.feeds, t.organisations)
