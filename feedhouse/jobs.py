@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.operators import batches as B
 from feedhouse.operators import bulk as K
 from feedhouse.operators import emis as E
+from feedhouse.operators import extracts as X
+from feedhouse.operators import tpp as T
 from feedhouse.operators import delivery as D
 from feedhouse.operators import monitoring as M
 from feedhouse.operators import routing as R
@@ -268,3 +270,59 @@ def backfill_bulk_flags(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_has_patient_data(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return K.backfill_has_patient_data(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+
+
+# --- TPP manifests, carry-forward and the resent-record filter ------------------------------
+
+def type_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.type_manifests(t.manifests, t.landed_files, t.feeds).drop("feed_id")
+
+
+def check_manifest_dates(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.check_manifest_dates(t.manifests, t.landed_files, t.feeds)
+
+
+def missing_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.missing_manifest_files(t.manifests, t.landed_files, t.feeds)
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.coverage_gaps(t.manifests, t.landed_files, t.feeds)
+
+
+def detect_bulk_by_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    content = K.detect_bulk_by_content(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+    return T.detect_bulk_by_manifest(content, t.manifests, t.landed_files, t.feeds)
+
+
+def carry_forward_orgs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.carry_forward_orgs(t.payload_rows, t.manifests, t.landed_files, t.feeds)
+
+
+def filter_resent_records(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.filter_resent_records(t.payload_rows, t.landed_files, t.feeds)
+
+
+def seed_hash_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.seed_hash_state(t.payload_rows, t.landed_files, t.feeds)
+
+
+# --- extract dates and cutoffs -------------------------------------------------------------
+
+def extract_dates(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return X.extract_dates(t.payload_rows, t.landed_files, t.feeds).drop("format")
+
+
+def extract_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    ends = T.check_manifest_dates(t.manifests, t.landed_files, t.feeds)
+    return X.extract_cutoffs(t.payload_rows, t.landed_files, t.feeds, ends, B.default_as_of(t.landed_files))
