@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse.operators import barts as BA
 from feedhouse.operators import batches as B
 from feedhouse.operators import bulk as K
 from feedhouse.operators import emis as E
@@ -18,7 +19,8 @@ from feedhouse.operators import tpp as T
 from feedhouse.operators import delivery as D
 from feedhouse.operators import monitoring as M
 from feedhouse.operators import routing as R
-from feedhouse.session import shared_scratch
+from feedhouse.session import run_folder, shared_scratch
+from feedhouse.streaming import changed_records as CR
 from feedhouse.sources.tables import Tables
 
 
@@ -326,3 +328,22 @@ def extract_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     ends = T.check_manifest_dates(t.manifests, t.landed_files, t.feeds)
     return X.extract_cutoffs(t.payload_rows, t.landed_files, t.feeds, ends, B.default_as_of(t.landed_files))
+
+
+# --- Barts SUS files ---------------------------------------------------------------------
+
+def file_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return BA.file_number_gaps(t.landed_files, t.feeds)
+
+
+def pair_companion_files(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return BA.pair_companion_files(t.landed_files, t.feeds)
+
+
+# --- streams ---------------------------------------------------------------------------------
+# Streaming jobs keep their output and checkpoint in a new folder below the shared folder.
+
+def changed_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.run_changed_records_stream(spark, folder, run_folder(spark, "changed-records"))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.session import shared_scratch
+
 # monotonically_increasing_id puts the partition index in the bits above 33.
 _PARTITION_SHIFT = 33
 
@@ -30,6 +32,7 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | st
     keyed = (df.orderBy(*[F.col(c) for c in group_cols], *order_cols)
                .withColumn("_mid", F.monotonically_increasing_id()))
     if checkpoint:
+        shared_scratch(df.sparkSession)
         keyed = keyed.checkpoint(eager=True)
     keyed = keyed.withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
     per_part = (keyed.groupBy("_part", *group_cols)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,15 +38,16 @@ def build_session(app_name: str = "feedhouse", master: str | None = None,
 def shared_scratch(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state between runs write below it, so the
-    files survive the loss of any executor. The setting must be present.
+    Jobs that cut lineage or keep state between runs write below it, so the files
+    survive the loss of any executor. On a cluster the setting must be present; only a
+    local-mode session without it gets a fresh temporary folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for durable output")
-    return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="feedhouse-checkpoints-"))
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for durable output")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -56,3 +59,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         folder = fallback
     return folder.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` below the shared folder (created on first write)."""
+    return f"{shared_scratch(spark)}/{job}-{uuid.uuid4().hex[:12]}"
