@@ -20,7 +20,9 @@ from feedhouse.operators import delivery as D
 from feedhouse.operators import monitoring as M
 from feedhouse.operators import routing as R
 from feedhouse.session import run_folder, shared_scratch
+from feedhouse.plans import ingest as I
 from feedhouse.streaming import changed_records as CR
+from feedhouse.streaming import ingest as IS
 from feedhouse.sources.tables import Tables
 
 
@@ -347,3 +349,11 @@ def pair_companion_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     return CR.run_changed_records_stream(spark, folder, run_folder(spark, "changed-records"))
+
+
+def ingest_extract_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return I.ingest_extract_batches(Tables(spark, folder), run_folder(spark, "ingest"))
+
+
+def ingest_extract_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return IS.run_ingest_stream(spark, folder, run_folder(spark, "ingest-stream"))

@@ -39,6 +39,11 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | st
                      .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = keyed.join(offsets, ["_part", *group_cols])
+    offsets = offsets.select("_part", "_first", "_before", *[F.col(c).alias(f"_g_{c}") for c in group_cols])
+    # Group keys may be null (rows without an owner), so they are matched null-safely.
+    same = keyed["_part"] == offsets["_part"]
+    for c in group_cols:
+        same = same & keyed[c].eqNullSafe(offsets[f"_g_{c}"])
+    joined = keyed.join(offsets, same).drop(offsets["_part"]).drop(*[f"_g_{c}" for c in group_cols])
     pos = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    return joined.withColumn(name, pos).drop("_mid", "_part", "_first", "_n", "_before")
+    return joined.withColumn(name, pos).drop("_mid", "_part", "_first", "_before")

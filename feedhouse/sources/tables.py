@@ -18,10 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the service's tables in one folder: ``Tables(spark, folder).landed_files``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
+        """``overrides`` replaces named tables with given frames (e.g. a listing built by a stream)."""
         self.spark = spark
         self.folder = folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
