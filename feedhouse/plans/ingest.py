@@ -103,9 +103,15 @@ def share_rows(t: Tables, files: DataFrame | None = None) -> DataFrame:
 
 
 def write_shares(rows: DataFrame, out_dir: str) -> None:
-    """Write share rows partitioned by (feed, batch, org, table), each file in file order."""
+    """Write share rows partitioned by (feed, batch, org, table), each file in file order.
+
+    The shuffle before the write has a fixed task count (the session's shuffle
+    partitions): adaptive execution would otherwise merge small inputs into a few
+    tasks that each open thousands of output folders one after another.
+    """
     chunk = F.floor(F.col("row_ord") / WRITE_CHUNK_ROWS)
-    (rows.repartition(*[F.col(c) for c in SHARE_PARTITIONS], F.col("file_id"), chunk)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(tasks, *[F.col(c) for c in SHARE_PARTITIONS], F.col("file_id"), chunk)
          .sortWithinPartitions(*SHARE_PARTITIONS, "file_id", "row_ord")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*SHARE_PARTITIONS).parquet(os.path.join(out_dir, "shares")))
