@@ -22,8 +22,14 @@ FILE_COLUMNS = ("file_id", "feed_id", "format", "path", "base_name", "size", "ba
 
 
 def distinct_rows(payload: DataFrame) -> DataFrame:
-    """One row per (file_id, row_ord); copies of a record are identical, so any one is kept."""
-    return payload.dropDuplicates(["file_id", "row_ord"])
+    """One row per (file_id, row_ord).
+
+    Rows sharing (file_id, row_ord) are identical copies, so ``distinct`` keeps exactly
+    one. Unlike ``dropDuplicates`` on the two keys, whose ``first()`` over text columns
+    needs a sort-based aggregate, this runs as a hash aggregate with a map-side partial
+    step.
+    """
+    return payload.distinct()
 
 
 def batch_files(landed: DataFrame, feeds: DataFrame, accepted_only: bool = True) -> DataFrame:
