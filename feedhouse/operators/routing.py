@@ -202,7 +202,7 @@ def filter_controlled_rows(payload: DataFrame, registrations: DataFrame, landed:
                .when(F.col("first_batch").isNotNull(), F.lit("registered"))
                .when(blank(F.col("registered_at")), F.lit("no_column")))
     return (joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-                  .select("file_id", "row_ord", "reason").dropDuplicates(["file_id", "row_ord"]))
+                  .select("file_id", "row_ord", "reason").distinct())
 
 
 def upsert_org_directory(organisations: DataFrame, payload: DataFrame, landed: DataFrame,

@@ -47,7 +47,7 @@ def complete_batches(plan: DataFrame, listings: DataFrame) -> DataFrame:
 def process_listing_batch(spark: SparkSession, folder: str, out_dir: str, listed: DataFrame, epoch: int) -> None:
     """Handle one micro-batch of new listing rows."""
     listed.write.mode("append").parquet(os.path.join(out_dir, "listings"))
-    listings = spark.read.parquet(os.path.join(out_dir, "listings")).dropDuplicates(["file_id"])
+    listings = spark.read.parquet(os.path.join(out_dir, "listings")).distinct()
     t = Tables(spark, folder, overrides={"landed_files": listings})
     plan = I.plan_batches(t)
     todo = complete_batches(plan, listings)
