@@ -207,10 +207,13 @@ def filter_controlled_rows(payload: DataFrame, registrations: DataFrame, landed:
 
 def upsert_org_directory(organisations: DataFrame, payload: DataFrame, landed: DataFrame,
                          feeds: DataFrame) -> DataFrame:
-    """New directory: the last non-blank code seen per GUID in EMIS org tables wins."""
+    """New directory: the last non-blank code seen per GUID in EMIS org tables wins.
+
+    Org rows without a GUID cannot update any entry and are skipped.
+    """
     rows = (rows_in_batches(payload, landed, feeds, formats=("EMIS",), tables=("Admin_Organisation",),
                             columns=("record_id", "code"))
-            .filter(~blank(F.col("code"))))
+            .filter(~blank(F.col("code")) & ~blank(F.col("record_id"))))
     incoming = (rows.groupBy(F.upper("record_id").alias("org_guid"))
                     .agg(F.max_by("code", F.struct("batch_time", "file_id", "row_ord")).alias("incoming")))
     current = organisations.select(F.upper("org_guid").alias("org_guid"), "ods_code")
