@@ -287,3 +287,141 @@ def test_check_batch_composition_brute_force(spark, tables_dir):
     got = {(r.feed_id, pd.Timestamp(r.batch_time), r.files, tuple(r.missing), tuple(r.duplicated))
            for r in jobs.check_batch_composition(spark, tables_dir).toPandas().itertuples()}
     assert got == expected
+
+
+def test_quarantine_unknown_files_brute_force(spark, tables_dir):
+    c = _classified(spark, tables_dir)
+    bad = c[(c["status"] == "invalid") & c["strict"]].sort_values(["listed_at", "file_id"])
+    expected = set()
+    for (feed, path), g in bad.groupby(["feed_id", "path"]):
+        expected.add((feed, path, int(g["size"].iloc[0]), pd.Timestamp(g["listed_at"].iloc[0]), len(g)))
+    got = {(r.feed_id, r.path, r.size, pd.Timestamp(r.first_seen), r.sightings)
+           for r in jobs.quarantine_unknown_files(spark, tables_dir).toPandas().itertuples()}
+    assert got == expected
+
+
+def test_check_batch_consistency_brute_force(spark, tables_dir):
+    paths = _paths(spark, tables_dir)
+    paths = paths[paths["format"] == "EMIS"]
+    expected = set()
+    for (feed, bt), g in paths.groupby(["feed_id", "batch_time"]):
+        ranges = {re.match(r"^(\d+-\d+)_", n).group(1) for n in g["base_name"]}
+        uuid = g["agreement_uuid"].iloc[0]
+        wrong = sum(1 for n in g["base_name"]
+                    if uuid is not None and re.search(r"_([0-9A-Za-z-]+)\.csv\.gpg$", n).group(1).lower() != uuid.lower())
+        if len(ranges) != 1 or wrong:
+            expected.add((feed, pd.Timestamp(bt), len(ranges), wrong))
+    got = {(r.feed_id, pd.Timestamp(r.batch_time), r.ranges, r.wrong_uuid)
+           for r in jobs.check_batch_consistency(spark, tables_dir).toPandas().itertuples()}
+    assert got == expected
+
+
+def test_replay_late_batches_by_simulation(spark, tables_dir):
+    """Process batches one by one in arrival order, reopening every newer batch already done."""
+    paths = _paths(spark, tables_dir)
+    first = paths[paths["generation"] == 1].groupby(["feed_id", "batch_time"], as_index=False)["listed_at"].min()
+    expected = set()
+    for feed, g in first.groupby("feed_id"):
+        done, replays = [], {}
+        for r in g.sort_values(["listed_at", "batch_time"]).itertuples():
+            for t in done:
+                if t > r.batch_time:
+                    replays[t] = replays.get(t, 0) + 1
+            done.append(r.batch_time)
+        for seq, t in enumerate(sorted(g["batch_time"]), start=1):
+            expected.add((feed, pd.Timestamp(t), seq, replays.get(t, 0)))
+    got = {(r.feed_id, pd.Timestamp(r.batch_time), r.final_seq, r.replays)
+           for r in jobs.replay_late_batches(spark, tables_dir).toPandas().itertuples()}
+    assert got == expected
+
+
+def test_hold_open_day_brute_force(spark, tables_dir):
+    paths = _paths(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    barts = paths[paths["format"] == "BARTS"][["feed_id", "batch_time"]].drop_duplicates()
+    for as_of in sorted(barts["batch_time"].unique())[:3] + [paths["listed_at"].max()]:
+        as_of = pd.Timestamp(as_of)
+        expected = {(r.feed_id, pd.Timestamp(r.batch_time), r.batch_time.date() < as_of.date())
+                    for r in barts.itertuples()}
+        got = {(r.feed_id, pd.Timestamp(r.batch_time), bool(r.released))
+               for r in B.hold_open_day(t.landed_files, t.feeds, as_of.to_pydatetime()).toPandas().itertuples()}
+        assert got == expected
+
+
+def test_arrival_calendar_brute_force(spark, tables_dir):
+    paths = _paths(spark, tables_dir)
+    as_of = _read(tables_dir, "landed_files")["listed_at"].max().date()
+    days = pd.date_range(paths["batch_time"].min().date(), as_of, freq="D").date
+    made = {(r.feed_id, r.batch_time.date()) for r in paths.itertuples()}
+    expected = {(d, f, int((f, d) in made)) for d in days for f in _read(tables_dir, "feeds")["feed_id"]}
+    got = {(r.day, r.feed_id, r.has_batch) for r in jobs.arrival_calendar(spark, tables_dir).toPandas().itertuples()}
+    assert got == expected
+
+
+def test_split_rows_by_org_brute_force(spark, tables_dir):
+    p = _payload(spark, tables_dir)
+    orgs = _read(tables_dir, "organisations")
+    by_guid = {}
+    for r in orgs.itertuples():
+        by_guid.setdefault(r.org_guid.upper(), set()).add(r.ods_code)
+    by_site = {}
+    for r in orgs.itertuples():
+        if not _blank(r.site_name):
+            by_site.setdefault(r.site_name.strip(), set()).add(r.ods_code)
+    feed_org = orgs.groupby("feed_id")["ods_code"].min().to_dict()
+    c = _classified(spark, tables_dir)
+    c = c[c["status"] == "accepted"][["file_id", "feed_id", "batch_time"]]
+    a = _read(tables_dir, "agreements").merge(c, on="file_id")
+    active = {(r.feed_id, r.batch_time, r.org_guid.upper()) for r in a.itertuples()
+              if str(r.is_activated).lower() == "true"}
+    counts = {}
+    for r in p.itertuples():
+        ref = _nan_to_none(r.org_ref)
+        code = None
+        if r.format == "EMIS" and ref is not None:
+            codes = by_guid.get(ref.upper())
+            if codes and (r.feed_id, r.batch_time, ref.upper()) in active:
+                code = min(codes)
+        elif r.format == "EMISCUSTOM" and ref is not None:
+            codes = by_guid.get(ref.replace("{", "").replace("}", "").upper())
+            code = min(codes) if codes else None
+        elif r.format == "TPP":
+            code = ref
+        elif r.format == "HOMERTON" and not _blank(ref):
+            codes = by_site.get(ref.strip())
+            code = min(codes) if codes else None
+        elif r.format in ("VISION", "ADASTRA"):
+            m = re.match(r"^[A-Za-z]+_([A-Za-z0-9]+)_", r.base_name)
+            code = m.group(1) if m else None
+        elif r.format in ("BHRUT", "BARTS"):
+            code = feed_org.get(r.feed_id)
+        if code is None or (r.ignored_orgs is not None and code in set(r.ignored_orgs)):
+            continue
+        key = (r.feed_id, pd.Timestamp(r.batch_time), code, r.table_name)
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r.feed_id, pd.Timestamp(r.batch_time), r.org_code, r.table_name): r.rows
+           for r in jobs.split_rows_by_org(spark, tables_dir).toPandas().itertuples()}
+    assert got == counts
+
+
+def test_filter_controlled_rows_brute_force(spark, tables_dir):
+    regs = {(r.org_code, r.patient_id, r.other_org): r.first_batch
+            for r in jobs.accumulate_registrations(spark, tables_dir).toPandas().itertuples()}
+    p = _payload(spark, tables_dir)
+    expected = set()
+    for r in p[(p["format"] == "TPP") & (p["table_name"] == "SRCode")].itertuples():
+        at, receiver = _nan_to_none(r.registered_at), _nan_to_none(r.org_ref)
+        first = regs.get((receiver, _nan_to_none(r.patient_ref), at))
+        if at is not None and at == receiver:
+            reason = "own"
+        elif r.change_code == "1":
+            reason = "removed"
+        elif first is not None and first <= r.batch_time:
+            reason = "registered"
+        elif _blank(at):
+            reason = "no_column"
+        else:
+            continue
+        expected.add((r.file_id, r.row_ord, reason))
+    got = _rows(jobs.filter_controlled_rows(spark, tables_dir).toPandas())
+    assert got == expected
