@@ -239,17 +239,28 @@ def unpack_archives(archives: DataFrame, dest: str, csv_only: bool = False, task
     return archives.select("path").repartition(n, "path").mapInPandas(_unpack(dest, csv_only), UNPACK_SCHEMA)
 
 
-def write_delimited(rows: DataFrame, keys: list[str], order: list[str], dialect: Dialect, dest: str) -> None:
+def write_delimited(rows: DataFrame, keys: list[str], order: list[str], dialect: Dialect, dest: str,
+                    single_file: bool = False) -> None:
     """Write rows to one folder per value of ``keys``, in ``order`` within each, in ``dialect``.
 
     A header is written only when the dialect has one. Rerunning replaces the folders
     it writes.
+
+    Rows are range-partitioned on ``keys`` then ``order``, so a folder holding a third
+    of all rows is written by many tasks, and each task writes one contiguous run of
+    rows. Part files are numbered in range order, so reading a folder's files in name
+    order gives its rows in ``order``.
+
+    ``single_file`` writes each folder as exactly one file instead (one task per
+    folder), for outputs that must look like one supplier file each.
     """
     missing = [k for k in keys if k not in rows.columns]
     if missing:
         raise ValueError(f"key columns missing from the rows: {', '.join(missing)}")
     _allow_charset(rows.sparkSession, dialect.encoding)
-    writer = (rows.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
+    spread = (rows.repartition(*[F.col(k) for k in keys]) if single_file
+              else rows.repartitionByRange(*[F.col(k) for k in keys], *[F.col(c) for c in order]))
+    writer = (spread.sortWithinPartitions(*keys, *order)
                   .drop(*[c for c in order if c not in keys])
                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
                   .option("sep", dialect.sep).option("header", str(dialect.header).lower())
@@ -264,4 +275,25 @@ def write_delimited(rows: DataFrame, keys: list[str], order: list[str], dialect:
     writer.csv(dest)
 
 
+def concat_tables(parts: list[DataFrame]) -> DataFrame:
+    """Ordered union of parts of one table: every row of part 0, then part 1, and so on.
+
+    Every part must have the same column names in the same order (as files joined
+    under one header must); otherwise this raises ``ValueError``. Each row keeps its
+    ``row_ord`` within its part when it has one, and gains ``part``; sorting on
+    (``part``, ``row_ord``) gives the joined order. Nothing is collected: the union is
+    lazy and each part stays partitioned as it was read.
+    """
+    if not parts:
+        raise ValueError("no parts to join")
+    columns = parts[0].columns
+    for i, part in enumerate(parts[1:], start=1):
+        if part.columns != columns:
+            raise ValueError(f"part {i} has columns {part.columns}, expected {columns}")
+    out = parts[0].withColumn("part", F.lit(0))
+    for i, part in enumerate(parts[1:], start=1):
+        out = out.unionByName(part.withColumn("part", F.lit(i)))
+    return out
+
+
 ship_module(__name__)

@@ -30,19 +30,60 @@ def test_read_delimited_keeps_order_quotes_and_encoding(spark):
     assert [r["text"] for r in got] == ["a, b", "line one\nline two", 'say "hi"', "café"]
 
 
+def _read_folder_in_name_order(spark, folder, dialect):
+    """Every key folder's rows, reading its part files in name order."""
+    listing = FS.list_files(spark, folder).filter("path like '%.csv'").collect()
+    out = {}
+    for path in sorted(r["path"] for r in listing):
+        key = path.split("key=")[1].split("/")[0]
+        back = FS.read_delimited(spark, [path], dialect, schema="value string").orderBy("row_ord").collect()
+        out.setdefault(key, []).extend(x["value"] for x in back)
+    return out, listing
+
+
 def test_write_then_read_round_trip_in_order(spark):
     folder = tempfile.mkdtemp()
+    # Made-up rows: some values hold the separator, so they must be quoted.
     rows = spark.createDataFrame(
         [(k, i, f"v{i}|x" if i % 3 == 0 else f"v{i}") for k in ("a", "b") for i in range(50)],
         "key string, ord long, value string")
     dialect = FS.DIALECTS["ADASTRA"]
     FS.write_delimited(rows, ["key"], ["ord"], dialect, folder)
-    listing = FS.list_files(spark, folder).filter("path like '%.csv'").collect()
-    assert len(listing) == 2
-    for r in listing:
-        back = FS.read_delimited(spark, [r["path"]], dialect, schema="value string").orderBy("row_ord").collect()
-        key = "a" if "key=a" in r["path"] else "b"
-        assert [x["value"] for x in back] == [f"v{i}|x" if i % 3 == 0 else f"v{i}" for i in range(50)], key
+    got, _ = _read_folder_in_name_order(spark, folder, dialect)
+    expected = [f"v{i}|x" if i % 3 == 0 else f"v{i}" for i in range(50)]
+    assert got == {"a": expected, "b": expected}
+
+
+def test_write_spreads_a_hot_key_and_keeps_its_order(spark):
+    folder = tempfile.mkdtemp()
+    # Made-up rows: one key holds almost every row, another holds one.
+    rows = spark.createDataFrame([("hot", i, f"r{i}") for i in range(4000)] + [("cold", 0, "only")],
+                                 "key string, ord long, value string").repartition(8)
+    dialect = FS.DIALECTS["EMIS"]
+    # Small inputs are merged into one task by adaptive execution; a large folder is
+    # not, which is what switching the merge off stands in for here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        FS.write_delimited(rows, ["key"], ["ord"], dialect, folder)
+    finally:
+        spark.conf.set(key, before)
+    got, listing = _read_folder_in_name_order(spark, folder, dialect)
+    assert got == {"hot": [f"r{i}" for i in range(4000)], "cold": ["only"]}
+    assert sum("key=hot" in r["path"] for r in listing) > 1
+
+
+def test_concat_tables_keeps_part_order_and_checks_columns(spark):
+    a = spark.createDataFrame([(0, "x"), (1, "y")], "row_ord long, v string")
+    b = spark.createDataFrame([(0, "z")], "row_ord long, v string")
+    got = FS.concat_tables([a, b]).orderBy("part", "row_ord").collect()
+    assert [(r["part"], r["v"]) for r in got] == [(0, "x"), (0, "y"), (1, "z")]
+    swapped = spark.createDataFrame([("z", 0)], "v string, row_ord long")
+    with pytest.raises(ValueError):
+        FS.concat_tables([a, swapped])
+    with pytest.raises(ValueError):
+        FS.concat_tables([])
 
 
 def test_write_requires_key_columns(spark):
