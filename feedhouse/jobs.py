@@ -115,6 +115,11 @@ def filter_by_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return R.filter_by_agreement(t.payload_rows, t.agreements, t.landed_files, t.feeds)
 
 
+def route_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return R.route_tables(t.payload_rows, t.landed_files, t.feeds)
+
+
 def route_via_parent(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return R.route_via_parent(t.payload_rows, t.landed_files, t.feeds)

@@ -74,6 +74,19 @@ def batch_paths(landed: DataFrame, feeds: DataFrame) -> DataFrame:
         F.when(F.col("listed_at") > earliest + F.expr(GENERATION_GAP), F.lit(2)).otherwise(F.lit(1)))
 
 
+def new_files(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    """Accepted files not yet fetched: no stored file with ``downloaded`` true has the same
+    (feed_id, batch_time, file_type, base_name).
+
+    A stored file that is only half downloaded counts as not fetched; size and
+    modification time are not compared. Both sides are per-file metadata and the join
+    is keyed by file, so no key holds more than a handful of rows.
+    """
+    key = ["feed_id", "batch_time", "file_type", "base_name"]
+    done = stored.filter(F.col("downloaded")).select(*key).distinct()
+    return classified.filter(F.col("status") == "accepted").join(done, key, "left_anti")
+
+
 def register_batches(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per (feed_id, batch_time, generation), numbered per feed without gaps."""
     paths = batch_paths(landed, feeds)

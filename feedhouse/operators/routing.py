@@ -76,6 +76,35 @@ def filter_by_agreement(payload: DataFrame, agreements: DataFrame, landed: DataF
     return rows.join(act, ["feed_id", "batch_time", "guid"], "left_semi").select("file_id", "row_ord", "org_ref")
 
 
+# Formats whose org comes from the file name or the feed, not from a column.
+NAME_OR_FEED_ORG = ("VISION", "ADASTRA", "BHRUT", "BARTS")
+
+
+def route_tables(payload: DataFrame, landed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """How each table of each batch reaches the orgs: ``shared`` (every org gets a copy),
+    ``parent`` (rows take their parent row's org), ``split`` (by the row's own org) or
+    ``error`` (an EMIS table with neither an org nor a processing-id value, which cannot
+    be split or ordered).
+
+    A column counts as present in a table when any of its rows has a value. The counts
+    are partial aggregates per (batch, table), so only one row per table and task
+    crosses the shuffle.
+    """
+    rows = rows_in_batches(payload, landed, feeds, columns=("org_ref", "parent_ref", "processing_id"))
+    per_table = (rows.groupBy("feed_id", "batch_time", "format", "table_name")
+                     .agg(F.count(F.lit(1)).alias("rows"),
+                          F.count("org_ref").alias("_org"), F.count("parent_ref").alias("_parent"),
+                          F.count("processing_id").alias("_pid")))
+    fmt = F.col("format")
+    route = (F.when(_shared_table(fmt, F.col("table_name")), F.lit("shared"))
+              .when((fmt == "ADASTRA") & (F.col("table_name") != "CASE") & (F.col("_parent") > 0), F.lit("parent"))
+              .when((fmt == "EMIS") & (F.col("_org") == 0) & (F.col("_pid") == 0), F.lit("error"))
+              .when((F.col("_org") > 0) | fmt.isin(*NAME_OR_FEED_ORG), F.lit("split"))
+              .otherwise(F.lit("error")))
+    return per_table.select("feed_id", "batch_time", "table_name", route.alias("route"),
+                            F.col("rows").cast("bigint").alias("rows"))
+
+
 def route_via_parent(payload: DataFrame, landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Adastra child rows take the org of their parent CASE row in the same batch.
 

@@ -425,3 +425,39 @@ def test_filter_controlled_rows_brute_force(spark, tables_dir):
         expected.add((r.file_id, r.row_ord, reason))
     got = _rows(jobs.filter_controlled_rows(spark, tables_dir).toPandas())
     assert got == expected
+
+
+def test_route_tables_brute_force(spark, tables_dir):
+    p = _payload(spark, tables_dir)
+    shared = {("EMIS", "Admin_Organisation"), ("TPP", "SROrganisation"), ("ADASTRA", "USERS")}
+    expected = set()
+    for (feed, bt, fmt, table), g in p.groupby(["feed_id", "batch_time", "format", "table_name"]):
+        has = lambda c: bool(g[c].notna().any())
+        if (fmt, table) in shared:
+            route = "shared"
+        elif fmt == "ADASTRA" and table != "CASE" and has("parent_ref"):
+            route = "parent"
+        elif fmt == "EMIS" and not has("org_ref") and not has("processing_id"):
+            route = "error"
+        elif has("org_ref") or fmt in ("VISION", "ADASTRA", "BHRUT", "BARTS"):
+            route = "split"
+        else:
+            route = "error"
+        expected.add((feed, pd.Timestamp(bt), table, route, len(g)))
+    got = {(r.feed_id, pd.Timestamp(r.batch_time), r.table_name, r.route, r.rows)
+           for r in jobs.route_tables(spark, tables_dir).toPandas().itertuples()}
+    assert got == expected
+
+
+def test_new_files_skip_only_fully_downloaded(spark):
+    # Made-up listing and download log: one file fully fetched, one half fetched, one
+    # fetched under another batch time, and one never seen.
+    cols = "feed_id string, batch_time string, file_type string, base_name string"
+    classified = spark.createDataFrame(
+        [("f", "t1", "A", "a.csv", "accepted"), ("f", "t1", "B", "b.csv", "accepted"),
+         ("f", "t2", "A", "a.csv", "accepted"), ("f", "t1", "C", "c.csv", "accepted"),
+         ("f", "t1", "D", "d.csv", "invalid")], cols + ", status string")
+    stored = spark.createDataFrame([("f", "t1", "A", "a.csv", True), ("f", "t1", "B", "b.csv", False)],
+                                   cols + ", downloaded boolean")
+    got = {(r.batch_time, r.base_name) for r in B.new_files(classified, stored).collect()}
+    assert got == {("t1", "b.csv"), ("t2", "a.csv"), ("t1", "c.csv")}
