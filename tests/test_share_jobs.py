@@ -223,3 +223,76 @@ def test_unsent_files_brute_force(spark, tables_dir):
             expected.add((feed, st, org, rel))
     got = {tuple(r) for r in jobs.unsent_files(spark, tables_dir).toPandas().itertuples(index=False)}
     assert got == expected
+
+
+def _or(a, b):
+    """SQL OR with unknown (None)."""
+    if a is True or b is True:
+        return True
+    if a is None or b is None:
+        return None
+    return False
+
+
+def test_detect_bulk_by_manifest_brute_force(spark, tables_dir):
+    typed = jobs.type_manifests(spark, tables_dir).toPandas().astype(object)
+    typed = typed[typed["batch_time"].notna()]
+    feeds = _read(tables_dir, "feeds")
+    files = _read(tables_dir, "landed_files")[["file_id", "feed_id"]]
+    typed = typed.merge(files, on="file_id")
+    flags = {}
+    for (feed, bt), g in typed.groupby(["feed_id", "batch_time"]):
+        names = set(g["table_name"])
+        bulk_rows = g[g["table_name"].isin(["SRPatient", "SRCode"])]
+        manifest_bulk = {"SRPatient", "SRCode"} <= names and not any(v is True for v in bulk_rows["is_delta"])
+        code_full = any(v is False for v in g[g["table_name"] == "SRCode"]["is_delta"])
+        flags[(feed, pd.Timestamp(bt))] = (manifest_bulk, code_full)
+    tpp = set(feeds[feeds["format"] == "TPP"]["feed_id"])
+    content = jobs.detect_bulk_by_content(spark, tables_dir).toPandas()
+    expected = set()
+    for r in content[content["feed_id"].isin(tpp)].itertuples():
+        m, full = flags.get((r.feed_id, pd.Timestamp(r.batch_time)), (None, None))
+        c = bool(r.is_bulk)
+        bypass = _or(m, c)
+        rebulk = None if bypass is None or full is None else (not bypass and full)
+        expected.add((r.feed_id, pd.Timestamp(r.batch_time), r.org_code, m, None if m is None else m != c, bypass, rebulk))
+    got = {(r.feed_id, pd.Timestamp(r.batch_time), r.org_code, _nan_to_none(r.is_bulk), _nan_to_none(r.disagree),
+            _nan_to_none(r.bypass_filter), _nan_to_none(r.rebulk))
+           for r in jobs.detect_bulk_by_manifest(spark, tables_dir).toPandas().astype(object).itertuples()}
+    assert got == expected
+
+
+def test_org_patient_estimates_within_five_percent(spark, tables_dir):
+    p = _payload(spark, tables_dir)
+    orgs = _read(tables_dir, "organisations")
+    by_guid = {g.upper(): c for g, c in sorted(zip(orgs["org_guid"], orgs["ods_code"]), reverse=True)}
+    by_site = {}
+    for s, c in zip(orgs["site_name"], orgs["ods_code"]):
+        if not _blank(s):
+            by_site[s.strip()] = min(c, by_site.get(s.strip(), c))
+    exact = {}
+    for r in p.itertuples():
+        ref = _nan_to_none(r.org_ref)
+        if r.format in ("EMIS", "EMISCUSTOM"):
+            code = None if _blank(ref) else by_guid.get(ref.replace("{", "").replace("}", "").upper())
+        elif r.format == "HOMERTON":
+            code = None if _blank(ref) else by_site.get(ref.strip())
+        elif r.format == "TPP":
+            code = ref
+        elif r.format in ("VISION", "ADASTRA"):
+            m = re.match(r"^[A-Za-z]+_([A-Za-z0-9]+)_", r.base_name)
+            code = m.group(1) if m else None
+        else:
+            code = None
+        key = (r.feed_id, code, r.batch_time.date().replace(day=1))
+        patients, rows = exact.setdefault(key, (set(), [0]))
+        rows[0] += 1
+        if not _blank(r.patient_ref):
+            patients.add(r.patient_ref)
+    got = jobs.org_patient_estimates(spark, tables_dir).toPandas().astype(object)
+    got = {(r.feed_id, _nan_to_none(r.org_code), r.month): (r.patients, r.rows) for r in got.itertuples()}
+    assert set(got) == set(exact)
+    for key, (patients, rows) in exact.items():
+        est, n = got[key]
+        assert n == rows[0], key
+        assert abs(est - len(patients)) <= max(1, 0.05 * len(patients)), (key, est, len(patients))
