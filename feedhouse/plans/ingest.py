@@ -90,14 +90,15 @@ def share_rows(t: Tables, files: DataFrame | None = None) -> DataFrame:
     shared = R._shared_table(F.col("format"), F.col("table_name"))
     common = rows.filter(shared).withColumn("org_code", F.lit(SHARED_ORG))
     owned = share_org(rows.filter(~shared), t.organisations, activated_agreements(t.agreements, t.landed_files, t.feeds))
+    # Only SRCode rows are filtered further, so only they meet the two row-key joins;
+    # every other row passes straight through without another shuffle.
     srcode = (F.col("format") == "TPP") & (F.col("table_name") == "SRCode")
     controlled = R.filter_controlled_rows(t.payload_rows, t.registrations, t.landed_files, t.feeds).select(
-        "file_id", "row_ord", F.lit(True).alias("_controlled"))
-    kept = T.kept_records(t.payload_rows, t.landed_files, t.feeds).select(
-        "file_id", "row_ord", F.lit(True).alias("_fresh"))
-    owned = (owned.join(controlled, ["file_id", "row_ord"], "left").join(kept, ["file_id", "row_ord"], "left")
-                  .filter(~srcode | (F.col("_controlled").isNotNull() & F.col("_fresh").isNotNull()))
-                  .drop("_controlled", "_fresh"))
+        "file_id", "row_ord")
+    kept = T.kept_records(t.payload_rows, t.landed_files, t.feeds).select("file_id", "row_ord")
+    codes = (owned.filter(srcode).join(controlled, ["file_id", "row_ord"], "left_semi")
+                  .join(kept, ["file_id", "row_ord"], "left_semi"))
+    owned = owned.filter(~srcode).unionByName(codes)
     cols = ["feed_id", "batch_id", "org_code", "table_name", "file_id", "row_ord", *PAYLOAD_COLUMNS[3:]]
     return owned.select(*cols).unionByName(common.select(*cols))
 
