@@ -19,6 +19,7 @@ output instead of duplicating it, and batch ids do not change between runs.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,11 +119,36 @@ def write_shares(rows: DataFrame, out_dir: str) -> None:
          .partitionBy(*SHARE_PARTITIONS).parquet(os.path.join(out_dir, "shares")))
 
 
+@contextmanager
+def listing_reused(t: Tables):
+    """Keep the classified listing and its per-path batches cached while a run lasts.
+
+    Batch planning, validation and row placement each start from the same classified
+    listing; Spark substitutes the cached copy wherever an identical plan appears, so
+    the listing is parsed once per run instead of once per step. The listing has one
+    row per landed file, so the cache is metadata-sized; a lost block is recomputed.
+    """
+    classified = B.classify_files(t.landed_files, t.feeds).cache()
+    paths = B.batch_paths(t.landed_files, t.feeds).cache()
+    try:
+        yield
+    finally:
+        paths.unpersist()
+        classified.unpersist()
+
+
 def ingest_extract_batches(t: Tables, out_dir: str) -> DataFrame:
     """Run the whole ingest into ``out_dir``; return one row per written share and table.
 
     The result is read back from the written output, so it reports what is on disk.
     """
+    with listing_reused(t):
+        write_ingest(t, out_dir)
+    return share_summary(t.spark, out_dir)
+
+
+def write_ingest(t: Tables, out_dir: str) -> None:
+    """Write the batch plan, the batch files and the shares of ready batches below ``out_dir``."""
     plan = plan_batches(t)
     files = plan_files(t)
     plan.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_id").parquet(
@@ -135,7 +161,6 @@ def ingest_extract_batches(t: Tables, out_dir: str) -> DataFrame:
     rows = share_rows(t, spark.read.parquet(os.path.join(out_dir, "batch_files"))).join(
         ready, ["feed_id", "batch_id"], "left_semi")
     write_shares(rows, out_dir)
-    return share_summary(spark, out_dir)
 
 
 def share_summary(spark, out_dir: str) -> DataFrame:
