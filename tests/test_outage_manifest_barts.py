@@ -206,3 +206,52 @@ def test_pair_companion_files_brute_force(spark, tables_dir):
     got = {(r.file_id, pd.Timestamp(r.batch_time), _nan_to_none(r.tail_path))
            for r in jobs.pair_companion_files(spark, tables_dir).toPandas().astype(object).itertuples()}
     assert got == expected
+
+
+# Leading text and pattern of each format's event times that bound a batch's data.
+CUTOFF_TIMES = {
+    "BHRUT": (r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}", "%d/%m/%Y %H:%M:%S", {"AE_ATTENDANCES", "INPATIENT_SPELLS"}),
+    "ADASTRA": (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S", {"CASE"}),
+    "HOMERTON": (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}", "%Y-%m-%dT%H:%M:%S", {"procedure"}),
+}
+
+
+def _event_time(text, fmt):
+    if _blank(text):
+        return None
+    m = re.match(CUTOFF_TIMES[fmt][0], text.replace("\x00", ""))
+    if not m:
+        return None
+    try:
+        return datetime.strptime(m.group(0), CUTOFF_TIMES[fmt][1])
+    except ValueError:
+        return None
+
+
+def test_extract_cutoffs_brute_force(spark, tables_dir):
+    paths = _paths(spark, tables_dir)
+    as_of = _read(tables_dir, "landed_files")["listed_at"].max()
+    p = _payload(spark, tables_dir)
+    ends = {(r.feed_id, pd.Timestamp(r.batch_time)): _nan_to_none(r.end_ts)
+            for r in jobs.check_manifest_dates(spark, tables_dir).toPandas().astype(object).itertuples()}
+    extracts = {(r.feed_id, pd.Timestamp(r.batch_time)): _nan_to_none(r.extract_ts)
+                for r in jobs.extract_dates(spark, tables_dir).toPandas().astype(object).itertuples()}
+    expected = set()
+    for (feed, bt), g in paths.groupby(["feed_id", "batch_time"]):
+        fmt, key = g["format"].iloc[0], (feed, pd.Timestamp(bt))
+        if fmt in ("EMIS", "VISION"):
+            cutoff = pd.Timestamp(bt).normalize()
+        elif fmt == "TPP":
+            cutoff = ends.get(key)
+        elif fmt in CUTOFF_TIMES:
+            rows = p[(p["feed_id"] == feed) & (p["batch_time"] == bt) & p["table_name"].isin(CUTOFF_TIMES[fmt][2])]
+            stamps = [s for s in (_event_time(v, fmt) for v in rows["event_time"]) if s is not None and s <= as_of]
+            cutoff = max(stamps) if stamps else None
+        elif fmt == "BARTS":
+            cutoff = None if extracts.get(key) is None else pd.Timestamp(extracts[key]).normalize()
+        else:
+            cutoff = None
+        expected.add((feed, pd.Timestamp(bt), None if cutoff is None else pd.Timestamp(cutoff)))
+    got = {(r.feed_id, pd.Timestamp(r.batch_time), None if pd.isna(r.cutoff_ts) else pd.Timestamp(r.cutoff_ts))
+           for r in jobs.extract_cutoffs(spark, tables_dir).toPandas().itertuples()}
+    assert got == expected
