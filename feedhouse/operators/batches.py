@@ -50,6 +50,106 @@ def classify_landed_files(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     return classify_files(landed, feeds).select("file_id", "feed_id", "status", "file_type", "batch_time")
 
 
+# The same classification in plain SQL (DuckDB dialect), written out format by format.
+CLASSIFY_LANDED_FILES_SQL = r"""
+WITH f AS (
+  SELECT l.file_id, l.feed_id, l.path, l.modified, fe.format, fe.allowed_types,
+         regexp_extract(l.path, '([^/]*)$', 1) AS base, regexp_extract(l.path, '([^/]*)/[^/]*$', 1) AS dir
+  FROM landed_files l JOIN feeds fe ON fe.feed_id = l.feed_id),
+p AS (
+  SELECT *,
+    CASE format
+      WHEN 'EMIS' THEN regexp_matches(base, '^(\d+)-(\d+)_([A-Za-z0-9]+_[A-Za-z0-9]+)_(\d{14})_([0-9A-Za-z-]+)\.csv\.gpg$')
+      WHEN 'EMISCUSTOM' THEN regexp_matches(base, '^Extract(RegistrationStatusHistory|OriginalTerm)_(\d{8})\.(txt|7z)$')
+      WHEN 'TPP' THEN regexp_matches(base, '^(SR[A-Za-z0-9]+)\.csv$') AND regexp_matches(dir, '^\d{8}_\d{4}$')
+      WHEN 'HOMERTON' THEN regexp_matches(base, '^ph_d_([A-Za-z0-9_]+)\.csv$') AND regexp_matches(dir, '^\d{8}_\d{4}$')
+      WHEN 'VISION' THEN regexp_matches(base, '^INCREMENTAL_([A-Za-z0-9]+)_([A-Za-z0-9_]+)-(\d{4}-\d{2}-\d{2}-\d{6})\.csv$')
+      WHEN 'ADASTRA' THEN regexp_matches(base, '^Adastra_([A-Za-z0-9]+)_([A-Za-z0-9]+)_(\d{14})\.csv$')
+      WHEN 'BHRUT' THEN regexp_matches(base, '^BHRUT_1_([A-Za-z0-9]+(?:_[A-Za-z0-9]+)*)_DW_(\d{14})\.csv$')
+      WHEN 'BARTS' THEN regexp_matches(base, '^([A-Za-z0-9]+)_1_RNJ_(\d{8})_1_1\.TXT$')
+                        OR regexp_matches(base, '^(susopa|tailopa)_([A-Za-z0-9]+)\.(\d+)$')
+      ELSE false END AS matched,
+    CASE format
+      WHEN 'EMIS' THEN regexp_extract(base, '^(\d+)-(\d+)_([A-Za-z0-9]+_[A-Za-z0-9]+)_', 3)
+      WHEN 'EMISCUSTOM' THEN CASE regexp_extract(base, '^Extract([A-Za-z]+)_', 1)
+                               WHEN 'RegistrationStatusHistory' THEN 'RegistrationStatus'
+                               WHEN 'OriginalTerm' THEN 'OriginalTerms' END
+      WHEN 'TPP' THEN regexp_extract(base, '^(SR[A-Za-z0-9]+)\.csv$', 1)
+      WHEN 'HOMERTON' THEN regexp_extract(base, '^ph_d_([A-Za-z0-9_]+)\.csv$', 1)
+      WHEN 'VISION' THEN regexp_extract(base, '^INCREMENTAL_([A-Za-z0-9]+)_([A-Za-z0-9_]+)-(\d{4}-\d{2}-\d{2}-\d{6})\.csv$', 2)
+      WHEN 'ADASTRA' THEN regexp_extract(base, '^Adastra_([A-Za-z0-9]+)_([A-Za-z0-9]+)_(\d{14})\.csv$', 2)
+      WHEN 'BHRUT' THEN regexp_extract(base, '^BHRUT_1_([A-Za-z0-9]+(?:_[A-Za-z0-9]+)*)_DW_(\d{14})\.csv$', 1)
+      WHEN 'BARTS' THEN coalesce(nullif(regexp_extract(base, '^([A-Za-z0-9]+)_1_RNJ_(\d{8})_1_1\.TXT$', 1), ''),
+                                 regexp_extract(base, '^(susopa|tailopa)_([A-Za-z0-9]+)\.(\d+)$', 1))
+    END AS ftype,
+    CASE format
+      WHEN 'EMIS' THEN try_strptime(regexp_extract(base, '_(\d{14})_[0-9A-Za-z-]+\.csv\.gpg$', 1), '%Y%m%d%H%M%S')
+      WHEN 'EMISCUSTOM' THEN date_trunc('day', modified)
+      WHEN 'TPP' THEN try_strptime(dir, '%Y%m%d_%H%M')
+      WHEN 'HOMERTON' THEN try_strptime(dir, '%Y%m%d_%H%M')
+      WHEN 'VISION' THEN try_strptime(regexp_extract(base, '-(\d{4}-\d{2}-\d{2}-\d{6})\.csv$', 1), '%Y-%m-%d-%H%M%S')
+      WHEN 'ADASTRA' THEN try_strptime(regexp_extract(base, '_(\d{14})\.csv$', 1), '%Y%m%d%H%M%S')
+      WHEN 'BHRUT' THEN try_strptime(regexp_extract(base, '_DW_(\d{14})\.csv$', 1), '%Y%m%d%H%M%S')
+      WHEN 'BARTS' THEN CASE WHEN regexp_matches(base, '^([A-Za-z0-9]+)_1_RNJ_(\d{8})_1_1\.TXT$')
+                             THEN try_strptime(regexp_extract(base, '_1_RNJ_(\d{8})_1_1\.TXT$', 1), '%d%m%Y')
+                             ELSE date_trunc('day', modified) END
+    END AS ftime,
+    format = 'EMIS' AND coalesce(TRY_CAST(regexp_extract(base, '^(\d+)-', 1) AS DECIMAL(38, 0))
+                                 > TRY_CAST(regexp_extract(base, '^\d+-(\d+)_', 1) AS DECIMAL(38, 0)), false) AS range_bad
+  FROM f),
+s AS (
+  SELECT file_id, feed_id, ftype, ftime,
+    CASE WHEN path LIKE '%.filepart' OR starts_with(base, 'FULL_') THEN 'skipped'
+         WHEN NOT matched OR ftype IS NULL OR ftype = '' OR ftime IS NULL OR range_bad OR contains(base, '%')
+              OR (allowed_types IS NOT NULL AND NOT coalesce(list_contains(allowed_types, ftype), false)) THEN 'invalid'
+         ELSE 'accepted' END AS status
+  FROM p)
+SELECT file_id, feed_id, status, CASE WHEN status = 'accepted' THEN ftype END AS file_type,
+       CAST(CASE WHEN status = 'accepted' THEN ftime END AS TIMESTAMP) AS batch_time
+FROM s
+"""
+
+# Accepted paths at their first listing with their generation, in plain SQL over the
+# classification above; the batch queries below select from ``gens``.
+_BATCH_PATHS_SQL = """
+WITH c AS (""" + CLASSIFY_LANDED_FILES_SQL + """),
+firsts AS (
+  SELECT c.feed_id, l.path, arg_min(c.batch_time, (l.listed_at, l.file_id)) AS batch_time,
+         arg_min(l.size, (l.listed_at, l.file_id)) AS size, min(l.listed_at) AS listed_at
+  FROM c JOIN landed_files l ON l.file_id = c.file_id
+  WHERE c.status = 'accepted' GROUP BY 1, 2),
+gens AS (
+  SELECT *, CASE WHEN listed_at > min(listed_at) OVER (PARTITION BY feed_id, batch_time) + INTERVAL 24 HOURS
+                 THEN 2 ELSE 1 END AS generation
+  FROM firsts)
+"""
+
+REGISTER_BATCHES_SQL = _BATCH_PATHS_SQL + """,
+b AS (
+  SELECT feed_id, batch_time, generation, count(*) AS files, sum(size) AS bytes, min(listed_at) AS first_listed
+  FROM gens GROUP BY 1, 2, 3)
+SELECT feed_id, batch_time, CAST(generation AS INTEGER) AS generation,
+       CAST(row_number() OVER (PARTITION BY feed_id ORDER BY batch_time, generation) AS BIGINT) AS seq,
+       CAST(files AS BIGINT) AS files, CAST(bytes AS BIGINT) AS bytes, first_listed
+FROM b
+"""
+
+BATCH_SUMMARY_SQL = _BATCH_PATHS_SQL + """
+SELECT feed_id, batch_time, CAST(generation AS INTEGER) AS generation,
+       list_sort(list(regexp_extract(path, '([^/]*)$', 1))) AS files, CAST(count(*) AS BIGINT) AS file_count,
+       CAST(sum(size) AS BIGINT) AS bytes, CAST(floor(sum(size) / 1048576) AS BIGINT) AS mib
+FROM gens GROUP BY 1, 2, 3
+"""
+
+LATEST_PER_FEED_SQL = _BATCH_PATHS_SQL + """,
+lb AS (SELECT feed_id, max(batch_time) AS last_batch FROM gens GROUP BY 1),
+lr AS (SELECT feed_id, arg_max(run_id, (started, run_id)) AS last_run_id, max(started) AS last_run_started
+       FROM poll_runs GROUP BY 1)
+SELECT f.feed_id, lb.last_batch, lr.last_run_id, lr.last_run_started
+FROM feeds f LEFT JOIN lb ON lb.feed_id = f.feed_id LEFT JOIN lr ON lr.feed_id = f.feed_id
+"""
+
+
 def accepted_files(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Accepted listing rows (every listing of a path keeps its own file_id)."""
     return classify_files(landed, feeds).filter(F.col("status") == "accepted")
