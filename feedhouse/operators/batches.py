@@ -150,6 +150,61 @@ FROM feeds f LEFT JOIN lb ON lb.feed_id = f.feed_id LEFT JOIN lr ON lr.feed_id =
 """
 
 
+QUARANTINE_UNKNOWN_FILES_SQL = """
+WITH c AS (""" + CLASSIFY_LANDED_FILES_SQL + """)
+SELECT l.feed_id, l.path, CAST(arg_min(l.size, (l.listed_at, l.file_id)) AS BIGINT) AS size,
+       min(l.listed_at) AS first_seen, CAST(count(*) AS BIGINT) AS sightings
+FROM c JOIN landed_files l ON l.file_id = c.file_id JOIN feeds f ON f.feed_id = l.feed_id
+WHERE c.status = 'invalid' AND f.strict GROUP BY 1, 2
+"""
+
+# As of the latest listing, like the job's default.
+EXPIRE_LANDED_FILES_SQL = """
+WITH c AS (""" + CLASSIFY_LANDED_FILES_SQL + """),
+acc AS (
+  SELECT l.feed_id, l.path, arg_min(l.file_id, (l.listed_at, l.file_id)) AS file_id, min(l.listed_at) AS listed_at,
+         any_value(f.retention_days) AS retention_days
+  FROM c JOIN landed_files l ON l.file_id = c.file_id JOIN feeds f ON f.feed_id = l.feed_id
+  WHERE c.status = 'accepted' AND f.retention_days IS NOT NULL GROUP BY 1, 2)
+SELECT file_id, feed_id, path, listed_at FROM acc
+WHERE listed_at + to_days(CAST(retention_days AS INTEGER)) <= (SELECT max(listed_at) FROM landed_files)
+"""
+
+# Generation-1 batches with their arrival, for the ordering queries below.
+_ARRIVALS_SQL = _BATCH_PATHS_SQL + """,
+g1 AS (SELECT feed_id, batch_time, min(listed_at) AS arrival FROM gens WHERE generation = 1 GROUP BY 1, 2)
+"""
+
+OUT_OF_ORDER_BATCHES_SQL = _ARRIVALS_SQL + """
+SELECT a.feed_id, a.batch_time, a.arrival, min(b.batch_time) AS newer_batch, CAST(count(*) AS BIGINT) AS reopen
+FROM g1 a JOIN g1 b ON b.feed_id = a.feed_id AND b.batch_time > a.batch_time AND b.arrival < a.arrival
+GROUP BY 1, 2, 3
+"""
+
+REPLAY_LATE_BATCHES_SQL = _ARRIVALS_SQL + """
+SELECT a.feed_id, a.batch_time,
+       CAST(row_number() OVER (PARTITION BY a.feed_id ORDER BY a.batch_time) AS BIGINT) AS final_seq,
+       CAST(count(b.batch_time) AS BIGINT) AS replays
+FROM g1 a LEFT JOIN g1 b ON b.feed_id = a.feed_id AND b.batch_time < a.batch_time AND b.arrival > a.arrival
+GROUP BY a.feed_id, a.batch_time
+"""
+
+HOLD_OPEN_DAY_SQL = _BATCH_PATHS_SQL + """
+SELECT DISTINCT g.feed_id, g.batch_time,
+       CAST(g.batch_time AS DATE) < CAST((SELECT max(listed_at) FROM landed_files) AS DATE) AS released
+FROM gens g JOIN feeds f ON f.feed_id = g.feed_id WHERE f.format = 'BARTS'
+"""
+
+ARRIVAL_CALENDAR_SQL = _BATCH_PATHS_SQL + """,
+days AS (
+  SELECT CAST(unnest(generate_series(CAST((SELECT min(batch_time) FROM gens) AS DATE),
+                                     CAST((SELECT max(listed_at) FROM landed_files) AS DATE),
+                                     INTERVAL 1 DAY)) AS DATE) AS day),
+made AS (SELECT DISTINCT feed_id, CAST(batch_time AS DATE) AS day FROM gens)
+SELECT d.day, f.feed_id, CAST(CASE WHEN m.day IS NULL THEN 0 ELSE 1 END AS INTEGER) AS has_batch
+FROM days d CROSS JOIN feeds f LEFT JOIN made m ON m.feed_id = f.feed_id AND m.day = d.day
+"""
+
 def accepted_files(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Accepted listing rows (every listing of a path keeps its own file_id)."""
     return classify_files(landed, feeds).filter(F.col("status") == "accepted")
