@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.operators.batches import CLASSIFY_LANDED_FILES_SQL
 from feedhouse.operators.rows import (activated_agreements, batch_files, blank, drop_ignored, resolve_org,
                                       rows_in_batches, share_org)
 
@@ -105,6 +106,70 @@ def route_tables(payload: DataFrame, landed: DataFrame, feeds: DataFrame) -> Dat
                             F.col("rows").cast("bigint").alias("rows"))
 
 
+# Reference SQL (DuckDB dialect) for the row queries below. Copies of a payload or
+# registration row are identical, so DISTINCT keeps one of each.
+_ROWS_SQL = """
+WITH c AS (""" + CLASSIFY_LANDED_FILES_SQL + """),
+fc AS (SELECT c.*, f.format, regexp_extract(l.path, '([^/]*)$', 1) AS base
+       FROM c JOIN feeds f ON f.feed_id = c.feed_id JOIN landed_files l ON l.file_id = c.file_id),
+acc AS (SELECT * FROM fc WHERE status = 'accepted'),
+p AS (SELECT DISTINCT * FROM payload_rows)
+"""
+
+CHECK_CHANGE_CODES_SQL = _ROWS_SQL + """
+SELECT p.file_id, p.row_ord, fc.feed_id, p.change_code
+FROM p JOIN fc ON fc.file_id = p.file_id
+WHERE (fc.format = 'VISION' AND NOT coalesce(lower(p.change_code) IN ('i', 'u', 'd'), false))
+   OR (fc.format = 'BHRUT' AND NOT coalesce(lower(p.change_code) IN ('added', 'updated', 'deleted'), false))
+"""
+
+RESOLVE_ORGANISATION_SQL = _ROWS_SQL + """,
+dg AS (SELECT upper(replace(replace(org_guid, '{', ''), '}', '')) AS k, min(ods_code) AS code
+       FROM organisations GROUP BY 1),
+ds AS (SELECT trim(site_name) AS k, min(ods_code) AS code FROM organisations
+       WHERE site_name IS NOT NULL AND trim(site_name) <> '' GROUP BY 1),
+r AS (
+  SELECT p.file_id, p.row_ord, p.org_ref, CASE WHEN fc.format = 'HOMERTON' THEN ds.code ELSE dg.code END AS code
+  FROM p JOIN fc ON fc.file_id = p.file_id
+  LEFT JOIN dg ON fc.format IN ('EMIS', 'EMISCUSTOM') AND dg.k = upper(replace(replace(p.org_ref, '{', ''), '}', ''))
+  LEFT JOIN ds ON fc.format = 'HOMERTON' AND ds.k = trim(p.org_ref)
+  WHERE fc.format IN ('EMIS', 'EMISCUSTOM', 'HOMERTON'))
+SELECT file_id, row_ord,
+       CASE WHEN org_ref IS NULL OR trim(org_ref) = '' THEN NULL ELSE code END AS org_code,
+       CASE WHEN org_ref IS NULL OR trim(org_ref) = '' THEN 'blank' WHEN code IS NULL THEN 'unknown' ELSE 'ok' END
+         AS status
+FROM r
+"""
+
+FILTER_BY_AGREEMENT_SQL = _ROWS_SQL + """,
+act AS (SELECT DISTINCT acc.feed_id, acc.batch_time, upper(a.org_guid) AS guid
+        FROM agreements a JOIN acc ON acc.file_id = a.file_id WHERE lower(a.is_activated) = 'true')
+SELECT p.file_id, p.row_ord, p.org_ref
+FROM p JOIN acc ON acc.file_id = p.file_id
+WHERE acc.format = 'EMIS' AND p.org_ref IS NOT NULL
+  AND EXISTS (SELECT 1 FROM act WHERE act.feed_id = acc.feed_id AND act.batch_time = acc.batch_time
+                                  AND act.guid = upper(p.org_ref))
+"""
+
+ACCUMULATE_REGISTRATIONS_SQL = _ROWS_SQL + """,
+t AS (
+  SELECT r.id_organisation_visible_to AS org_code, r.id_patient AS patient_id, acc.batch_time,
+         unnest([r.id_organisation, r.id_organisation_registered_at]) AS other_org
+  FROM (SELECT DISTINCT * FROM registrations) r JOIN acc ON acc.file_id = r.file_id
+  WHERE contains(r.registration_status, 'GMS') AND r.id_patient IS NOT NULL AND trim(r.id_patient) <> '')
+SELECT org_code, patient_id, other_org, min(batch_time) AS first_batch FROM t
+WHERE other_org IS NOT NULL AND trim(other_org) <> '' AND other_org <> org_code
+GROUP BY 1, 2, 3
+"""
+
+ACCUMULATE_MEMBER_ORGS_SQL = _ROWS_SQL + """
+SELECT acc.feed_id, regexp_extract(acc.base, '^[A-Za-z]+_([A-Za-z0-9]+)_', 1) AS file_code, p.org_ref AS org_code,
+       min(acc.batch_time) AS first_batch
+FROM p JOIN acc ON acc.file_id = p.file_id
+WHERE acc.format = 'ADASTRA' AND p.table_name = 'CASE' AND p.org_ref IS NOT NULL AND trim(p.org_ref) <> ''
+GROUP BY 1, 2, 3
+"""
+
 def route_via_parent(payload: DataFrame, landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Adastra child rows take the org of their parent CASE row in the same batch.
 
