@@ -170,6 +170,34 @@ WHERE acc.format = 'ADASTRA' AND p.table_name = 'CASE' AND p.org_ref IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+SPLIT_ROWS_BY_ORG_SQL = _ROWS_SQL + """,
+dg AS (SELECT upper(replace(replace(org_guid, '{', ''), '}', '')) AS k, min(ods_code) AS code
+       FROM organisations GROUP BY 1),
+ds AS (SELECT trim(site_name) AS k, min(ods_code) AS code FROM organisations
+       WHERE site_name IS NOT NULL AND trim(site_name) <> '' GROUP BY 1),
+fo AS (SELECT feed_id, min(ods_code) AS code FROM organisations GROUP BY 1),
+act AS (SELECT DISTINCT acc.feed_id, acc.batch_time, upper(replace(replace(a.org_guid, '{', ''), '}', '')) AS guid
+        FROM agreements a JOIN acc ON acc.file_id = a.file_id WHERE lower(a.is_activated) = 'true'),
+r AS (
+  SELECT acc.feed_id, acc.batch_time, acc.format, p.table_name, p.org_ref,
+         CASE WHEN acc.format IN ('EMIS', 'EMISCUSTOM') THEN dg.code
+              WHEN acc.format = 'TPP' THEN p.org_ref
+              WHEN acc.format = 'HOMERTON' THEN CASE WHEN trim(p.org_ref) <> '' THEN ds.code END
+              WHEN acc.format IN ('VISION', 'ADASTRA') THEN regexp_extract(acc.base, '^[A-Za-z]+_([A-Za-z0-9]+)_', 1)
+              WHEN acc.format IN ('BHRUT', 'BARTS') THEN fo.code END AS org_code
+  FROM p JOIN acc ON acc.file_id = p.file_id
+  LEFT JOIN dg ON acc.format IN ('EMIS', 'EMISCUSTOM') AND dg.k = upper(replace(replace(p.org_ref, '{', ''), '}', ''))
+  LEFT JOIN ds ON acc.format = 'HOMERTON' AND ds.k = trim(p.org_ref)
+  LEFT JOIN fo ON fo.feed_id = acc.feed_id)
+SELECT r.feed_id, r.batch_time, r.org_code, r.table_name, CAST(count(*) AS BIGINT) AS rows
+FROM r JOIN feeds f ON f.feed_id = r.feed_id
+WHERE r.org_code IS NOT NULL AND NOT coalesce(list_contains(f.ignored_orgs, r.org_code), false)
+  AND (r.format <> 'EMIS' OR EXISTS (
+        SELECT 1 FROM act WHERE act.feed_id = r.feed_id AND act.batch_time = r.batch_time
+                            AND act.guid = upper(replace(replace(r.org_ref, '{', ''), '}', ''))))
+GROUP BY 1, 2, 3, 4
+"""
+
 def route_via_parent(payload: DataFrame, landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Adastra child rows take the org of their parent CASE row in the same batch.
 
