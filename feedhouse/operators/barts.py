@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.operators.batches import batch_paths
+from feedhouse.operators.batches import BATCH_PATHS_SQL, batch_paths
 
 SUS_TYPES = ("susopa", "tailopa")
 
@@ -41,6 +41,20 @@ def file_number_gaps(landed: DataFrame, feeds: DataFrame) -> DataFrame:
                          (F.col("number") - 1).alias("gap_to")))
 
 
+FILE_NUMBER_GAPS_SQL = BATCH_PATHS_SQL + r""",
+sus AS (
+  SELECT g.feed_id, g.file_type, g.batch_time, g.path,
+         CAST(regexp_replace(regexp_extract(g.path, '([^/]*)$', 1), '\D', '', 'g') AS BIGINT) AS number
+  FROM gens g JOIN feeds f ON f.feed_id = g.feed_id
+  WHERE f.format = 'BARTS' AND g.file_type IN ('susopa', 'tailopa')),
+prev AS (
+  SELECT *, coalesce(lag(number) OVER (PARTITION BY feed_id, file_type ORDER BY batch_time, number, path), 0) AS before
+  FROM sus)
+SELECT feed_id, file_type, batch_time, before + 1 AS gap_from, number - 1 AS gap_to FROM prev
+WHERE number > before + 1
+"""
+
+
 def pair_companion_files(landed: DataFrame, feeds: DataFrame, lookback: int = 30) -> DataFrame:
     """For each susopa file, the tailopa file of the same number in its batch or, failing
     that, the newest of the feed's previous ``lookback`` batches (ties by path)."""

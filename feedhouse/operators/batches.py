@@ -111,10 +111,11 @@ FROM s
 
 # Accepted paths at their first listing with their generation, in plain SQL over the
 # classification above; the batch queries below select from ``gens``.
-_BATCH_PATHS_SQL = """
+BATCH_PATHS_SQL = """
 WITH c AS (""" + CLASSIFY_LANDED_FILES_SQL + """),
 firsts AS (
   SELECT c.feed_id, l.path, arg_min(c.batch_time, (l.listed_at, l.file_id)) AS batch_time,
+         arg_min(c.file_type, (l.listed_at, l.file_id)) AS file_type,
          arg_min(l.size, (l.listed_at, l.file_id)) AS size, min(l.listed_at) AS listed_at
   FROM c JOIN landed_files l ON l.file_id = c.file_id
   WHERE c.status = 'accepted' GROUP BY 1, 2),
@@ -124,7 +125,7 @@ gens AS (
   FROM firsts)
 """
 
-REGISTER_BATCHES_SQL = _BATCH_PATHS_SQL + """,
+REGISTER_BATCHES_SQL = BATCH_PATHS_SQL + """,
 b AS (
   SELECT feed_id, batch_time, generation, count(*) AS files, sum(size) AS bytes, min(listed_at) AS first_listed
   FROM gens GROUP BY 1, 2, 3)
@@ -134,14 +135,14 @@ SELECT feed_id, batch_time, CAST(generation AS INTEGER) AS generation,
 FROM b
 """
 
-BATCH_SUMMARY_SQL = _BATCH_PATHS_SQL + """
+BATCH_SUMMARY_SQL = BATCH_PATHS_SQL + """
 SELECT feed_id, batch_time, CAST(generation AS INTEGER) AS generation,
        list_sort(list(regexp_extract(path, '([^/]*)$', 1))) AS files, CAST(count(*) AS BIGINT) AS file_count,
        CAST(sum(size) AS BIGINT) AS bytes, CAST(floor(sum(size) / 1048576) AS BIGINT) AS mib
 FROM gens GROUP BY 1, 2, 3
 """
 
-LATEST_PER_FEED_SQL = _BATCH_PATHS_SQL + """,
+LATEST_PER_FEED_SQL = BATCH_PATHS_SQL + """,
 lb AS (SELECT feed_id, max(batch_time) AS last_batch FROM gens GROUP BY 1),
 lr AS (SELECT feed_id, arg_max(run_id, (started, run_id)) AS last_run_id, max(started) AS last_run_started
        FROM poll_runs GROUP BY 1)
@@ -171,7 +172,7 @@ WHERE listed_at + to_days(CAST(retention_days AS INTEGER)) <= (SELECT max(listed
 """
 
 # Generation-1 batches with their arrival, for the ordering queries below.
-_ARRIVALS_SQL = _BATCH_PATHS_SQL + """,
+_ARRIVALS_SQL = BATCH_PATHS_SQL + """,
 g1 AS (SELECT feed_id, batch_time, min(listed_at) AS arrival FROM gens WHERE generation = 1 GROUP BY 1, 2)
 """
 
@@ -189,13 +190,13 @@ FROM g1 a LEFT JOIN g1 b ON b.feed_id = a.feed_id AND b.batch_time < a.batch_tim
 GROUP BY a.feed_id, a.batch_time
 """
 
-HOLD_OPEN_DAY_SQL = _BATCH_PATHS_SQL + """
+HOLD_OPEN_DAY_SQL = BATCH_PATHS_SQL + """
 SELECT DISTINCT g.feed_id, g.batch_time,
        CAST(g.batch_time AS DATE) < CAST((SELECT max(listed_at) FROM landed_files) AS DATE) AS released
 FROM gens g JOIN feeds f ON f.feed_id = g.feed_id WHERE f.format = 'BARTS'
 """
 
-ARRIVAL_CALENDAR_SQL = _BATCH_PATHS_SQL + """,
+ARRIVAL_CALENDAR_SQL = BATCH_PATHS_SQL + """,
 days AS (
   SELECT CAST(unnest(generate_series(CAST((SELECT min(batch_time) FROM gens) AS DATE),
                                      CAST((SELECT max(listed_at) FROM landed_files) AS DATE),
