@@ -151,6 +151,19 @@ FROM feeds f LEFT JOIN lb ON lb.feed_id = f.feed_id LEFT JOIN lr ON lr.feed_id =
 """
 
 
+CHECK_BATCH_CONSISTENCY_SQL = BATCH_PATHS_SQL + r""",
+e AS (
+  SELECT g.feed_id, g.batch_time, f.agreement_uuid, regexp_extract(g.path, '([^/]*)$', 1) AS base
+  FROM gens g JOIN feeds f ON f.feed_id = g.feed_id WHERE f.format = 'EMIS'),
+per_batch AS (
+  SELECT feed_id, batch_time, CAST(count(DISTINCT regexp_extract(base, '^(\d+-\d+)_', 1)) AS BIGINT) AS ranges,
+         CAST(count(*) FILTER (WHERE lower(regexp_extract(base, '_([0-9A-Za-z-]+)\.csv\.gpg$', 1))
+                                     <> lower(agreement_uuid)) AS BIGINT) AS wrong_uuid
+  FROM e GROUP BY 1, 2)
+SELECT * FROM per_batch WHERE ranges <> 1 OR wrong_uuid <> 0
+"""
+
+
 QUARANTINE_UNKNOWN_FILES_SQL = """
 WITH c AS (""" + CLASSIFY_LANDED_FILES_SQL + """)
 SELECT l.feed_id, l.path, CAST(arg_min(l.size, (l.listed_at, l.file_id)) AS BIGINT) AS size,
