@@ -9,8 +9,6 @@ exact weighted similarity of their shingles.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +33,17 @@ def _shingles(words: Column) -> Column:
             .otherwise(F.array().cast("array<bigint>")))
 
 
-def _fingerprinted(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``fp``, the SimHash of ``shingles``: a bit is set if over half of them set it."""
-    one = F.explode("shingles").alias("h")
-    ones = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(1))).alias(f"b{i}") for i in range(64)]
-    bits = [F.when(2 * F.col(f"b{i}") > F.col("n"), F.lit((1 << i) if i < 63 else -(1 << 63))).otherwise(F.lit(0))
-            for i in range(64)]
-    prints = (rows.select(*key, one).groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *ones)
-              .select(*key, reduce(lambda a, b: a.bitwiseOR(b), bits).alias("fp")))
-    return rows.join(prints, key)
+def _fingerprint(shingles: Column) -> Column:
+    """The SimHash of an array of hashes: a bit is set if over half of them set it."""
+    def ones(i: Column) -> Column:
+        return F.aggregate(shingles, F.lit(0),
+                           lambda n, h: n + F.call_function("getbit", h, i).cast("int"))
+
+    def add(bits: Column, i: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), i)
+        return F.when(2 * ones(i) > F.size(shingles), bits.bitwiseOR(one)).otherwise(bits)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add)
 
 
 def _blocks(fp: str, max_bits: int) -> Column:
@@ -88,8 +88,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
                .dropDuplicates(["doc_id", "start_word", "n_words"])
                .select("doc_id", "start_word", "n_words", _shingles(F.col("words")).alias("shingles")))
     block = F.posexplode(_blocks("fp", max_bits)).alias("block", "bits")
-    left = _fingerprinted(windows, ["doc_id", "start_word", "n_words"]).select("*", block)
-    right = (_fingerprinted(items, ["item_id"])
+    left = windows.withColumn("fp", _fingerprint(F.col("shingles"))).select("*", block)
+    right = (items.withColumn("fp", _fingerprint(F.col("shingles")))
              .select("item_id", "n_words", F.col("shingles").alias("item_shingles"), F.col("fp").alias("item_fp"), block))
     apart = F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp")))
     # A pair may share several blocks; it is kept in the first of them only.
