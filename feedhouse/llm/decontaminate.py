@@ -71,9 +71,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     ``start_word`` counts from 0. Case is ignored. Null and empty texts, on either side, match
     nothing; repeated items are reported under each id, repeated documents once.
     """
-    items = (benchmark.filter(F.col("item_id").isNotNull()).dropDuplicates(["item_id"])
-             .withColumn("words", _words(F.col("text"))).filter(F.size("words") > 0)
-             .select("item_id", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("shingles")))
+    # Shingles are computed below an aggregate, which stores them: read from a lambda further
+    # up, an expression would be worked out again for every element.
+    items = (benchmark.filter(F.col("item_id").isNotNull()).withColumn("words", _words(F.col("text")))
+             .filter(F.size("words") > 0)
+             .select("item_id", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("shingles"))
+             .groupBy("item_id").agg(F.max(F.struct("n_words", "shingles")).alias("item")).select("item_id", "item.*"))
     seeds = (items.select("n_words", F.posexplode("shingles").alias("at", "h"))
              .groupBy("h").agg(F.collect_set(F.struct("n_words", "at")).alias("places")))
     # The words are a column of their own: an expression inside a lambda runs for each element.
@@ -85,8 +88,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     windows = (split.join(met, "doc_id").select("doc_id", "words", F.explode("places").alias("p"))
                .select("doc_id", "p.start_word", "p.n_words",
                        F.slice("words", F.col("p.start_word") + 1, F.col("p.n_words")).alias("words"))
-               .dropDuplicates(["doc_id", "start_word", "n_words"])
-               .select("doc_id", "start_word", "n_words", _shingles(F.col("words")).alias("shingles")))
+               .select("doc_id", "start_word", "n_words", _shingles(F.col("words")).alias("shingles"))
+               .groupBy("doc_id", "start_word", "n_words").agg(F.max("shingles").alias("shingles")))
     block = F.posexplode(_blocks("fp", max_bits)).alias("block", "bits")
     left = windows.withColumn("fp", _fingerprint(F.col("shingles"))).select("*", block)
     right = (items.withColumn("fp", _fingerprint(F.col("shingles")))

@@ -34,15 +34,16 @@ def _leading(strings: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(strings).view(">u8").ravel().astype(np.uint64)
 
 
-def suffix_classes(strings: np.ndarray) -> np.ndarray:
+def suffix_classes(strings: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
     """Number equal rows of bytes alike, by multikey quicksort with eight bytes as one character.
 
-    Every pass sorts by the next character, and only suffixes still tied take part.
+    Every pass sorts by the next character, and only suffixes still tied take part. Rows of
+    different ``group`` are apart from the start.
     """
     padded = np.pad(strings, ((0, 0), (0, -strings.shape[1] % 8)))
     keys = np.ascontiguousarray(padded).view(">u8").astype(np.uint64)
-    group = np.zeros(len(keys), dtype=np.int64)
-    tied, used = np.arange(len(keys)), 1
+    group = np.zeros(len(keys), dtype=np.int64) if group is None else group.copy()
+    tied, used = np.arange(len(keys)), int(group.max(initial=0)) + 1
     for key in keys.T:
         order = np.argsort(key[tied], kind="quicksort")
         tied = tied[order[np.argsort(group[tied][order], kind="stable")]]
@@ -100,27 +101,37 @@ class _Grams:
             return rows, np.zeros(0, np.int64), np.zeros(0, np.int64)
         group = suffix_classes(rows)
         _, first, which = np.unique(group, return_index=True, return_inverse=True)
-        earliest = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, which, self.ids[self.doc])
-        return rows[first], earliest, which
+        return rows[first], _smallest(self.ids[self.doc], which, len(first)), which
+
+
+def _smallest(values: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
+    """The smallest value of each of ``n`` groups."""
+    out = np.full(n, np.iinfo(np.int64).max)
+    np.minimum.at(out, group, values)
+    return out
 
 
 def _match_bucket(table: pa.Table) -> pa.Table:
     """For each surrounding of one bucket, a bit per window that an earlier document holds."""
     if table["bucket"][0].as_py() < 0:
         return table.select(["bucket", "block", "body"])
-    reach = 2 * WIDTH - GRAM
+    before, reach = WIDTH - GRAM, 2 * WIDTH - GRAM
     bodies = [np.frombuffer(b, dtype=np.uint8).reshape(-1, reach + 10) for b in table["body"].to_pylist()]
-    rows = np.concatenate(bodies)
-    docs = np.ascontiguousarray(rows[:, reach + 2:]).view(np.int64).ravel()
-    found = np.zeros((len(rows), WIDTH - GRAM + 1), dtype=bool)
-    for offset in range(WIDTH - GRAM + 1):
-        usable = np.flatnonzero((rows[:, reach] >= offset) & (rows[:, reach + 1] >= WIDTH - offset))
-        start = WIDTH - GRAM - offset
-        _, which = np.unique(suffix_classes(rows[usable, start:start + WIDTH]), return_inverse=True)
-        earliest = np.full(len(usable), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, which, docs[usable])
-        found[usable, offset] = earliest[which] < docs[usable]
+    sent = np.concatenate(bodies)
+    docs = np.ascontiguousarray(sent[:, reach + 2:]).view(np.int64).ravel()
+    # Surroundings that several blocks sent are sorted once, with their earliest document.
+    _, first, which = np.unique(suffix_classes(sent[:, :reach + 2]), return_index=True, return_inverse=True)
+    rows, earliest = sent[first], _smallest(docs, which, len(first))
+    grams = suffix_classes(rows[:, before:before + GRAM])
+    varied = np.flatnonzero(np.bincount(grams)[grams] > 1)
+    found = np.zeros((len(rows), before + 1), dtype=bool)
+    for offset in range(before + 1):
+        fits = varied[(rows[varied, reach] >= offset) & (rows[varied, reach + 1] >= WIDTH - offset)]
+        # Equal grams are known; what is left of the suffix is the bytes after and before them.
+        rest = np.hstack([rows[fits, before + GRAM:reach - offset], rows[fits, before - offset:before]])
+        _, same = np.unique(suffix_classes(rest, grams[fits]), return_inverse=True)
+        found[fits, offset] = _smallest(earliest[fits], same, len(fits))[same] < earliest[fits]
+    found = found[which] | (earliest[which] < docs)[:, None]
     parts = np.split(np.packbits(found, axis=1), np.cumsum([len(b) for b in bodies])[:-1])
     return messages([(bucket, block, p.tobytes()) for bucket, block, p in
                      zip(table["bucket"].to_pylist(), table["block"].to_pylist(), parts)])
