@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.session import shared_scratch
+
 # One word in five is the largest share of a line that may differ.
 MIN_WORDS = 5
 
@@ -38,44 +40,55 @@ def _half_keys() -> Column:
 
 
 def _without(words: Column, i: Column) -> Column:
-    """The line with its ``i``-th word (from 1) left out."""
-    return F.array_join(F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, F.size(words))), " ")
+    """The line with its ``i``-th word (from 1) left out; all of it for 0."""
+    rest = F.concat(F.slice(words, F.lit(1), F.greatest(i - 1, F.lit(0))), F.slice(words, i + 1, F.size(words)))
+    return F.array_join(rest, " ")
+
+
+def _hopeful_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``key``, ``first`` and text of the distinct lines that share half their words with another."""
+    halves = distinct.select("key", "first", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
+    hopeful = halves.join(shared, "half").groupBy("key").agg(F.min("first").alias("first"))
+    # Each line is fetched once, from the document that has it first.
+    wanted = hopeful.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first", "key")).alias("w"))
+    return (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
+            .select(F.split("text", "\n").alias("all"), F.explode("w").alias("w"))
+            .select("w.key", "w.first", F.col("all")[F.col("w.first.line_no")].alias("line")))
 
 
-def _earlier_neighbour(found: DataFrame, group: list[str], partner: Column, of: Column, accept: Column) -> DataFrame:
-    """Keys of the lines ``of`` that meet an earlier, verified ``partner`` in their group.
+def _variants(lines: DataFrame) -> DataFrame:
+    """The hashed keys of each line: itself, and for each word the line without it.
 
-    Only the earliest partner of a group is joined back, so a group never forms pairs.
+    A deletion is keyed twice: alone, to meet a line that never had the word, and with its
+    position, to meet a line that has another word there.
     """
-    earliest = found.filter(partner).groupBy(*group).agg(F.min(F.struct("first", "line", "place")).alias("e"))
-    return (found.filter(of).join(earliest, group)
-            .filter((F.col("e.first") < F.col("first")) & accept).select("key"))
+    words = F.split("line", " ")
+    rest = F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.struct(
+        F.lit("part").alias("kind"), i.alias("place"), F.xxhash64(_without(words, i)).alias("variant")))
+    whole = F.array(F.struct(F.lit("whole").alias("kind"), F.lit(0).alias("place"), F.xxhash64("line").alias("variant")))
+    at_place = F.transform(rest, lambda r: F.struct(F.lit("changed").alias("kind"), r["place"].alias("place"),
+                                                    F.xxhash64(r["variant"], r["place"]).alias("variant")))
+    return lines.select("key", "first", F.explode(F.concat(whole, rest, at_place)).alias("v")).select("key", "first", "v.*")
 
 
-def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys of distinct lines that have an earlier line within one word of them."""
-    distinct = (lines.select("doc_id", "line_no", "key", _half_keys().alias("halves"))
-                .groupBy("key", "halves").agg(F.min(F.struct("doc_id", "line_no")).alias("first")))
-    halves = distinct.select("key", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    hopeful = halves.join(shared, "half").select("key", "first").distinct()
-    # Fetch each hopeful line once, from the document that has it first.
-    wanted = (hopeful.groupBy(F.col("first.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("first", "key")).alias("wanted")))
-    texts = (docs.select("doc_id", "text").join(wanted, "doc_id")
-             .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
-             .select("w.first", "w.key", F.col("all")[F.col("w.first.line_no")].alias("line")))
-    words = F.split("line", " ")
-    deleted = F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.xxhash64(_without(words, i)))
-    found = texts.select("first", "key", "line", F.posexplode(F.concat(F.array(F.xxhash64("line")), deleted))
-                         .alias("place", "variant"))
-    whole, part = F.col("place") == 0, F.col("place") > 0
-    mine, other = F.split("line", " "), F.split("e.line", " ")
-    changed = _earlier_neighbour(found, ["variant", "place"], part, part,
-                                 _without(mine, F.col("place")) == _without(other, F.col("place")))
-    shorter = _earlier_neighbour(found, ["variant"], part, whole, F.col("line") == _without(other, F.col("e.place")))
-    longer = _earlier_neighbour(found, ["variant"], whole, part, _without(mine, F.col("place")) == F.col("e.line"))
-    return changed.unionByName(shorter).unionByName(longer).distinct()
+    lines = _hopeful_lines(docs, distinct).checkpoint()
+    found = _variants(lines)
+    # Equal keys meet through the earliest line of each kind, so a group never forms pairs.
+    earliest = found.groupBy("variant").agg(*[
+        F.min(F.when(F.col("kind") == kind, F.struct("first", F.col("key").alias("other"), F.col("place").alias("at"))))
+        .alias(kind) for kind in ("whole", "part", "changed")]).filter(
+        "changed IS NOT NULL OR (whole IS NOT NULL AND part IS NOT NULL)")
+    partner = (F.when(F.col("kind") == "whole", F.col("part")).when(F.col("kind") == "part", F.col("whole"))
+               .otherwise(F.col("changed")))
+    pairs = (found.join(earliest, "variant").select("key", "first", "place", partner.alias("p"))
+             .filter(F.col("p.first") < F.col("first")).select("key", "place", "p.other", "p.at"))
+    texts = lines.select("key", "line")
+    mine, other = F.split("line", " "), F.split("other_line", " ")
+    return (pairs.join(texts, "key").join(texts.toDF("other", "other_line"), "other")
+            .filter(_without(mine, F.col("place")) == _without(other, F.col("at"))).select("key").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -84,19 +97,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     A line is taken out if an earlier line equals it or differs from it by one word; this is
     judged on the input, whatever becomes of the earlier line. Lines under ``min_words``
     words always stay. Null texts stay null. Rows that share a doc_id count as one document;
-    those without a doc_id come first.
+    those without a doc_id come first, and only equal lines are sought in them.
     """
+    shared_scratch(docs.sparkSession)
     lines = _lines(docs, min_words)
-    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"),
-                                        F.count(F.lit(1)).alias("times"))
-    near = near_repeats(docs, lines).withColumn("near", F.lit(True))
+    distinct = (lines.select("doc_id", "line_no", "key", _half_keys().alias("halves")).groupBy("key", "halves")
+                .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("times")).checkpoint())
+    near = near_repeats(docs, distinct).withColumn("near", F.lit(True))
     # Only lines that occur again, or are near an earlier one, can lose a place.
-    judged = distinct.join(near, "key", "left").filter("times > 1 OR near")
+    judged = distinct.select("key", "first", "times").join(near, "key", "left").filter("times > 1 OR near")
     removed = (lines.select("doc_id", "line_no", "key").join(judged, "key")
                .filter(F.col("near").isNotNull() | ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    return (docs.join(removed, docs["doc_id"].eqNullSafe(removed["_id"]), "left")
+    return (docs.join(removed.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(removed["_id"]), "left")
             .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
             .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)))
             .drop("_id", "_gone"))
