@@ -46,7 +46,7 @@ def _without(words: Column, i: Column) -> Column:
 
 
 def _hopeful_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``key``, ``first`` and text of the distinct lines that share half their words with another."""
+    """``key``, ``first`` and ``words`` of the distinct lines that share half their words with another."""
     halves = distinct.select("key", "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     hopeful = halves.join(shared, "half").groupBy("key").agg(F.min("first").alias("first"))
@@ -54,7 +54,7 @@ def _hopeful_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     wanted = hopeful.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first", "key")).alias("w"))
     return (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
             .select(F.split("text", "\n").alias("all"), F.explode("w").alias("w"))
-            .select("w.key", "w.first", F.col("all")[F.col("w.first.line_no")].alias("line")))
+            .select("w.key", "w.first", F.split(F.col("all")[F.col("w.first.line_no")], " ").alias("words")))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -63,13 +63,15 @@ def _variants(lines: DataFrame) -> DataFrame:
     A deletion is keyed twice: alone, to meet a line that never had the word, and with its
     position, to meet a line that has another word there.
     """
-    words = F.split("line", " ")
-    rest = F.transform(F.sequence(F.lit(1), F.size(words)), lambda i: F.struct(
-        F.lit("part").alias("kind"), i.alias("place"), F.xxhash64(_without(words, i)).alias("variant")))
-    whole = F.array(F.struct(F.lit("whole").alias("kind"), F.lit(0).alias("place"), F.xxhash64("line").alias("variant")))
-    at_place = F.transform(rest, lambda r: F.struct(F.lit("changed").alias("kind"), r["place"].alias("place"),
-                                                    F.xxhash64(r["variant"], r["place"]).alias("variant")))
-    return lines.select("key", "first", F.explode(F.concat(whole, rest, at_place)).alias("v")).select("key", "first", "v.*")
+    deleted = F.transform(F.sequence(F.lit(0), F.size("words")), lambda i: F.xxhash64(_without(F.col("words"), i)))
+    placed = lines.select("key", "first", F.posexplode(deleted).alias("place", "variant"))
+
+    def kind(name: str, variant: Column) -> Column:
+        return F.struct(F.lit(name).alias("kind"), variant.alias("variant"))
+
+    kinds = F.when(F.col("place") == 0, F.array(kind("whole", F.col("variant")))).otherwise(
+        F.array(kind("part", F.col("variant")), kind("changed", F.xxhash64("variant", "place"))))
+    return placed.select("key", "first", "place", F.explode(kinds).alias("v")).select("key", "first", "place", "v.*")
 
 
 def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -85,10 +87,10 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
                .otherwise(F.col("changed")))
     pairs = (found.join(earliest, "variant").select("key", "first", "place", partner.alias("p"))
              .filter(F.col("p.first") < F.col("first")).select("key", "place", "p.other", "p.at"))
-    texts = lines.select("key", "line")
-    mine, other = F.split("line", " "), F.split("other_line", " ")
-    return (pairs.join(texts, "key").join(texts.toDF("other", "other_line"), "other")
-            .filter(_without(mine, F.col("place")) == _without(other, F.col("at"))).select("key").distinct())
+    texts = lines.select("key", "words")
+    same = _without(F.col("words"), F.col("place")) == _without(F.col("other_words"), F.col("at"))
+    return (pairs.join(texts, "key").join(texts.toDF("other", "other_words"), "other")
+            .filter(same).select("key").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
