@@ -213,6 +213,11 @@ def unsent_files(spark: SparkSession, folder: str) -> DataFrame:
     return D.unsent_files(t.landed_files, t.feeds, t.delivery_log).select(*D.SHARE, "rel_path")
 
 
+def new_files(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return B.new_files(t.landed_files, t.feeds)
+
+
 def delivery_manifests(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return D.delivery_manifests(t.landed_files, t.feeds, t.delivery_log)

@@ -243,17 +243,24 @@ def batch_paths(landed: DataFrame, feeds: DataFrame) -> DataFrame:
         F.when(F.col("listed_at") > earliest + F.expr(GENERATION_GAP), F.lit(2)).otherwise(F.lit(1)))
 
 
-def new_files(classified: DataFrame, stored: DataFrame) -> DataFrame:
-    """Accepted files not yet fetched: no stored file with ``downloaded`` true has the same
-    (feed_id, batch_time, file_type, base_name).
+FILE_KEY = ("feed_id", "batch_time", "file_type", "base_name")
 
-    A stored file that is only half downloaded counts as not fetched; size and
-    modification time are not compared. Both sides are per-file metadata and the join
-    is keyed by file, so no key holds more than a handful of rows.
+
+def new_files(landed: DataFrame, feeds: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
+    """Accepted files still to be fetched, each at its earliest listing.
+
+    A file is known by its feed, batch time, type and base name; its folder, size and
+    modification time play no part. Files in ``fetched`` (those four columns) are left out.
+    The earliest listing is a partial aggregate, so a file that is listed in every poll
+    costs one row per task.
     """
-    key = ["feed_id", "batch_time", "file_type", "base_name"]
-    done = stored.filter(F.col("downloaded")).select(*key).distinct()
-    return classified.filter(F.col("status") == "accepted").join(done, key, "left_anti")
+    listing = F.struct("listed_at", "file_id", "path", "size")
+    found = (classify_files(landed, feeds).filter(F.col("status") == "accepted")
+             .groupBy(*FILE_KEY).agg(F.min(listing).alias("first")))
+    if fetched is not None:
+        found = found.join(fetched.select(*FILE_KEY).distinct(), list(FILE_KEY), "left_anti")
+    return found.select("first.file_id", "feed_id", "batch_time", "file_type", "first.path", "first.size",
+                        "first.listed_at")
 
 
 def register_batches(landed: DataFrame, feeds: DataFrame) -> DataFrame:

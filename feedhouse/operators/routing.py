@@ -85,7 +85,7 @@ def route_tables(payload: DataFrame, landed: DataFrame, feeds: DataFrame) -> Dat
     """How each table of each batch reaches the orgs: ``shared`` (every org gets a copy),
     ``parent`` (rows take their parent row's org), ``split`` (by the row's own org) or
     ``error`` (an EMIS table with neither an org nor a processing-id value, which cannot
-    be split or ordered).
+    be split or ordered). EMIS, TPP and Homerton tables whose rows name no org are shared.
 
     A column counts as present in a table when any of its rows has a value. The counts
     are partial aggregates per (batch, table), so only one row per table and task
@@ -100,6 +100,7 @@ def route_tables(payload: DataFrame, landed: DataFrame, feeds: DataFrame) -> Dat
     route = (F.when(_shared_table(fmt, F.col("table_name")), F.lit("shared"))
               .when((fmt == "ADASTRA") & (F.col("table_name") != "CASE") & (F.col("_parent") > 0), F.lit("parent"))
               .when((fmt == "EMIS") & (F.col("_org") == 0) & (F.col("_pid") == 0), F.lit("error"))
+              .when((F.col("_org") == 0) & fmt.isin("EMIS", "TPP", "HOMERTON"), F.lit("shared"))
               .when((F.col("_org") > 0) | fmt.isin(*NAME_OR_FEED_ORG), F.lit("split"))
               .otherwise(F.lit("error")))
     return per_table.select("feed_id", "batch_time", "table_name", route.alias("route"),

@@ -52,6 +52,8 @@ def rows_in_batches(payload: DataFrame, landed: DataFrame, feeds: DataFrame, *,
     files = batch_files(landed, feeds, accepted_only)
     if formats:
         files = files.filter(F.col("format").isin(list(formats)))
+        # Rows of other formats leave before the de-duplication shuffle, not after it.
+        rows = rows.join(files.select("file_id"), "file_id", "left_semi")
     return distinct_rows(rows).join(files, "file_id")
 
 

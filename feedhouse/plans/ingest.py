@@ -55,13 +55,12 @@ def plan_batches(t: Tables) -> DataFrame:
                 .groupBy(*key).agg(F.array_sort(F.collect_set("p")).alias("problems")))
     blocked = B.blocked_feeds(B.quarantine_unknown_files(t.landed_files, t.feeds)).select(
         "feed_id", F.lit(True).alias("_blocked"))
-    paused = t.feeds.select("feed_id", "paused")
-    plan = (batches.join(problems, key, "left").join(blocked, "feed_id", "left").join(F.broadcast(paused), "feed_id")
+    plan = (batches.join(problems, key, "left").join(blocked, "feed_id", "left")
                    .withColumn("problems", F.coalesce("problems", F.array().cast("array<string>"))))
     bad = (F.size("problems") > 0) & (F.col("generation") == 1)
     order = Window.partitionBy("feed_id").orderBy("seq")
     earlier_bad = F.max(bad.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    state = (F.when(F.coalesce(F.col("_blocked"), F.lit(False)) | F.col("paused"), F.lit("held"))
+    state = (F.when(F.coalesce(F.col("_blocked"), F.lit(False)), F.lit("held"))
               .when(bad, F.lit("failed"))
               .when(F.coalesce(earlier_bad, F.lit(0)) > 0, F.lit("held"))
               .otherwise(F.lit("ready")))

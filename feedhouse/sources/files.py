@@ -211,7 +211,9 @@ def _unpack(dest: str, csv_only: bool):
                     with zipfile.ZipFile(local) as zf:
                         members = [m for m in zf.infolist() if not m.is_dir()]
                         for m in members:
-                            if csv_only and not m.filename.lower().endswith(".csv"):
+                            # A name that climbs out of its folder, or starts at the root, is never written.
+                            unsafe = m.filename.startswith("/") or ".." in m.filename.replace("\\", "/").split("/")
+                            if unsafe or (csv_only and not m.filename.lower().endswith(".csv")):
                                 out.append((archive, m.filename, m.file_size, "rejected", None))
                                 continue
                             target = posixpath.join(dest, posixpath.basename(local), m.filename)
@@ -220,7 +222,7 @@ def _unpack(dest: str, csv_only: bool):
                                 while chunk := src.read(1 << 20):
                                     dst.write(chunk)
                             out.append((archive, m.filename, m.file_size, "ok", target))
-                except (zipfile.BadZipFile, OSError):
+                except zipfile.BadZipFile:
                     out.append((archive, None, None, "invalid_archive", None))
             yield pd.DataFrame(out, columns=["archive", "member", "size", "status", "written"])
     return run
@@ -229,8 +231,9 @@ def _unpack(dest: str, csv_only: bool):
 def unpack_archives(archives: DataFrame, dest: str, csv_only: bool = False, tasks: int | None = None) -> DataFrame:
     """Expand ZIP archives (``path`` column) into ``dest``, one status row per member.
 
-    Invalid archives give one ``invalid_archive`` row and are skipped; with
-    ``csv_only`` non-CSV members are ``rejected``. Archives are spread over ``tasks``
+    Invalid archives give one ``invalid_archive`` row and are skipped; other read or write
+    errors fail the task. Members whose names lead outside their folder are ``rejected``,
+    and with ``csv_only`` so are non-CSV members. Archives are spread over ``tasks``
     tasks and each member is streamed to disk in 1 MiB chunks. ``dest`` must be a
     folder every executor can write (a mounted shared file system).
     """

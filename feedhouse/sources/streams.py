@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """Stream the files of table ``name`` in ``folder`` (``<name>.parquet`` or ``<name>/*.parquet``).
+    """Stream table ``name`` of ``folder``: the part files of ``<name>.parquet``, or that one file.
 
     The schema is taken from the files present now, so later files must share it.
     """
     base = folder.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    table = f"{base}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    if _is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever file system holds it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()

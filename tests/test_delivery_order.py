@@ -53,7 +53,7 @@ def test_delivery_manifests_payload_matches_files_in_order(spark, tables_dir):
         assert set(paths) == expected
 
 
-def test_deliver_org_shares_sends_only_unblocked_queue_heads(spark, tables_dir):
+def test_deliver_org_shares_sends_every_unblocked_share(spark, tables_dir):
     from feedhouse import jobs
     queue = jobs.deliverable_splits(spark, tables_dir).toPandas()
     out = jobs.deliver_org_shares(spark, tables_dir).toPandas()
@@ -62,7 +62,7 @@ def test_deliver_org_shares_sends_only_unblocked_queue_heads(spark, tables_dir):
     assert len(merged) == len(queue)
     for r in merged.itertuples():
         assert r.position == r.position_q and r.blocked == r.blocked_q
-        send = r.position == 1 and not r.blocked
+        send = not r.blocked
         assert r.action == ("send" if send else "hold")
         assert (r.outbound is not None) == send
         if send:

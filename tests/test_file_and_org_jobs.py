@@ -439,6 +439,8 @@ def test_route_tables_brute_force(spark, tables_dir):
             route = "parent"
         elif fmt == "EMIS" and not has("org_ref") and not has("processing_id"):
             route = "error"
+        elif not has("org_ref") and fmt in ("EMIS", "TPP", "HOMERTON"):
+            route = "shared"
         elif has("org_ref") or fmt in ("VISION", "ADASTRA", "BHRUT", "BARTS"):
             route = "split"
         else:
@@ -449,15 +451,14 @@ def test_route_tables_brute_force(spark, tables_dir):
     assert got == expected
 
 
-def test_new_files_skip_only_fully_downloaded(spark):
-    # Made-up listing and download log: one file fully fetched, one half fetched, one
-    # fetched under another batch time, and one never seen.
-    cols = "feed_id string, batch_time string, file_type string, base_name string"
-    classified = spark.createDataFrame(
-        [("f", "t1", "A", "a.csv", "accepted"), ("f", "t1", "B", "b.csv", "accepted"),
-         ("f", "t2", "A", "a.csv", "accepted"), ("f", "t1", "C", "c.csv", "accepted"),
-         ("f", "t1", "D", "d.csv", "invalid")], cols + ", status string")
-    stored = spark.createDataFrame([("f", "t1", "A", "a.csv", True), ("f", "t1", "B", "b.csv", False)],
-                                   cols + ", downloaded boolean")
-    got = {(r.batch_time, r.base_name) for r in B.new_files(classified, stored).collect()}
-    assert got == {("t1", "b.csv"), ("t2", "a.csv"), ("t1", "c.csv")}
+def test_new_files_are_listed_once_at_their_first_sighting(spark, tables_dir):
+    listed = jobs.classify_landed_files(spark, tables_dir).toPandas()
+    landed = spark.read.parquet(f"{tables_dir}/landed_files.parquet").toPandas()
+    files = listed[listed["status"] == "accepted"][["file_id", "batch_time", "file_type"]].merge(landed, on="file_id")
+    files["base_name"] = files["path"].str.rsplit("/", n=1).str[-1]
+    key = ["feed_id", "batch_time", "file_type", "base_name"]
+    first = files.sort_values(["listed_at", "file_id"]).drop_duplicates(key)
+    assert sorted(jobs.new_files(spark, tables_dir).toPandas()["file_id"]) == sorted(first["file_id"])
+    t = Tables(spark, tables_dir)
+    fetched = spark.createDataFrame(first[key].head(3))
+    assert B.new_files(t.landed_files, t.feeds, fetched).count() == len(first) - 3
