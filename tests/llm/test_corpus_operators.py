@@ -158,3 +158,11 @@ def test_best_segmentations_equal_full_enumeration_and_decode(docs):
         assert [c for c, _ in found] == every(" " + text)[:3]
         assert all(pieces.decode(ids.tolist()) == text for _, ids in found)
     assert all(r.round_trip for r in encode_pieces(docs, path, 2).collect())
+
+
+def test_units_learned_together_equal_the_single_search():
+    both, alone = (Pieces(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", 2) for _ in range(2))
+    units = [" the", " anednttion", " ", "\n", ".", " x▁y", " 漢字", " é😀", " " + "ab" * 40, " aaaaaaaaaa", "Nt"]
+    both._learn(units)
+    alone._learn_singly(units)
+    assert both._known == alone._known
