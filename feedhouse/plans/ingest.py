@@ -8,11 +8,11 @@ Outputs below ``out_dir``:
   A feed's batches are taken in sequence: after a failed batch every later batch of
   the feed is held, so an org never receives batches out of order.
 * ``batch_files``: the accepted files of each batch.
-* ``shares``: the rows of ready batches, partitioned by feed, batch, org and table, in
-  file order. Shared tables are written once per batch under org ``_shared`` instead
+* ``shares``: the rows of ready batches, partitioned by feed and batch, sorted by org and
+  table and then in file order. Shared tables are written once per batch under org ``_shared`` instead
   of one copy per org.
 
-Writes overwrite only the partitions they produce, so rerunning a batch replaces its
+Writes overwrite only the batches they produce, so rerunning a batch replaces its whole
 output instead of duplicating it, and batch ids do not change between runs.
 """
 
@@ -25,20 +25,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.operators import batches as B
+from feedhouse.operators import bulk as K
 from feedhouse.operators import routing as R
 from feedhouse.operators import tpp as T
 from feedhouse.operators.rows import PAYLOAD_COLUMNS, activated_agreements, rows_in_batches, share_org
 from feedhouse.sources.tables import Tables
 
 SHARED_ORG = "_shared"
-SHARE_PARTITIONS = ["feed_id", "batch_id", "org_code", "table_name"]
-
-# Rows of one share are written in chunks of this many file positions, so a huge share
-# is written by many tasks while each output file stays in file order.
-WRITE_CHUNK_ROWS = 1_000_000
+SHARE_KEY = ["feed_id", "batch_id", "org_code", "table_name"]
 
 # Schema of the written shares; partition values are read back as text, never inferred.
-SHARES_SCHEMA = ", ".join([f"{c} string" for c in SHARE_PARTITIONS] + ["file_id bigint", "row_ord bigint"]
+SHARES_SCHEMA = ", ".join([f"{c} string" for c in SHARE_KEY] + ["file_id bigint", "row_ord bigint"]
                           + [f"{c} string" for c in PAYLOAD_COLUMNS[3:]])
 
 
@@ -75,47 +72,56 @@ def plan_files(t: Tables) -> DataFrame:
                         .alias("batch_id"), "batch_time", "generation", "file_id", "path", "file_type", "size")
 
 
-def share_rows(t: Tables, files: DataFrame | None = None) -> DataFrame:
-    """Payload rows with their batch id and owning org, after every row filter.
+def share_rows(t: Tables, files: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Payload rows of ``files`` with their batch id and owning org, after every row filter.
 
     Org rules as in the split job (directory GUIDs with an activated agreement for EMIS,
     org refs for TPP, file-name orgs for Vision and Adastra, the feed's org for BHRUT
     and Barts), minus ignored orgs. TPP SRCode rows must be controlled by the receiving
-    org and be new or changed against the previous version. Shared tables keep one
-    copy per batch under the ``_shared`` org.
+    org and be new or changed against what it got from earlier files of ``history``
+    (``files`` by default). Shared tables keep one copy per batch under the ``_shared`` org.
     """
-    files = files if files is not None else plan_files(t)
-    rows = rows_in_batches(t.payload_rows, t.landed_files, t.feeds, columns=PAYLOAD_COLUMNS)
+    rows = rows_in_batches(_rows_of(t, files), t.landed_files, t.feeds, columns=PAYLOAD_COLUMNS)
     rows = rows.join(files.select("file_id", "batch_id", "generation"), "file_id")
     shared = R._shared_table(F.col("format"), F.col("table_name"))
     common = rows.filter(shared).withColumn("org_code", F.lit(SHARED_ORG))
     owned = share_org(rows.filter(~shared), t.organisations, activated_agreements(t.agreements, t.landed_files, t.feeds))
-    # Only SRCode rows are filtered further, so only they meet the two row-key joins;
+    # Only SRCode rows are filtered further, so only they meet the row-key join;
     # every other row passes straight through without another shuffle.
     srcode = (F.col("format") == "TPP") & (F.col("table_name") == "SRCode")
-    controlled = R.filter_controlled_rows(t.payload_rows, t.registrations, t.landed_files, t.feeds).select(
-        "file_id", "row_ord")
-    kept = T.kept_records(t.payload_rows, t.landed_files, t.feeds).select("file_id", "row_ord")
-    codes = (owned.filter(srcode).join(controlled, ["file_id", "row_ord"], "left_semi")
-                  .join(kept, ["file_id", "row_ord"], "left_semi"))
+    unsent = unsent_codes(t, history if history is not None else files)
+    codes = owned.filter(srcode).join(unsent, ["file_id", "row_ord"], "left_semi")
     owned = owned.filter(~srcode).unionByName(codes)
     cols = ["feed_id", "batch_id", "org_code", "table_name", "file_id", "row_ord", *PAYLOAD_COLUMNS[3:]]
     return owned.select(*cols).unionByName(common.select(*cols))
 
 
+def _rows_of(t: Tables, files: DataFrame) -> DataFrame:
+    return t.payload_rows.join(files.select("file_id"), "file_id", "left_semi")
+
+
+def unsent_codes(t: Tables, files: DataFrame) -> DataFrame:
+    """(file_id, row_ord) of the SRCode rows of ``files`` that their org may hold and does not have yet."""
+    payload, feeds = _rows_of(t, files), t.feeds.filter(F.col("format") == "TPP")
+    controlled = R.filter_controlled_rows(payload, t.registrations, t.landed_files, feeds).select("file_id", "row_ord")
+    allowed = T.srcode_rows(payload, t.landed_files, feeds).join(controlled, ["file_id", "row_ord"], "left_semi")
+    content = K.detect_bulk_by_content(payload, t.landed_files, feeds, t.organisations)
+    bulks = (T.detect_bulk_by_manifest(content, t.manifests, t.landed_files, feeds).filter("bypass_filter")
+             .select("feed_id", "batch_time", F.col("org_code").alias("org_ref")))
+    return T.unsent_rows(allowed, bulks).select("file_id", "row_ord")
+
+
 def write_shares(rows: DataFrame, out_dir: str) -> None:
-    """Write share rows partitioned by (feed, batch, org, table), each file in file order.
+    """Write share rows into one folder per batch, in order of org, table, file and row.
 
-    The shuffle before the write has a fixed task count (the session's shuffle
-    partitions): adaptive execution would otherwise merge small inputs into a few
-    tasks that each open thousands of output folders one after another.
+    A batch that is written again is replaced as a whole, so an org that no longer has rows
+    in it leaves none behind. Range partitioning keeps a share together, splits a huge one
+    over several tasks, and lets a reader of one org skip the other files by their statistics.
     """
-    chunk = F.floor(F.col("row_ord") / WRITE_CHUNK_ROWS)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartition(tasks, *[F.col(c) for c in SHARE_PARTITIONS], F.col("file_id"), chunk)
-         .sortWithinPartitions(*SHARE_PARTITIONS, "file_id", "row_ord")
+    order = [*SHARE_KEY, "file_id", "row_ord"]
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*SHARE_PARTITIONS).parquet(os.path.join(out_dir, "shares")))
+         .partitionBy("feed_id", "batch_id").parquet(os.path.join(out_dir, "shares")))
 
 
 @contextmanager
@@ -157,8 +163,9 @@ def write_ingest(t: Tables, out_dir: str) -> None:
     spark = t.spark
     stored_plan = spark.read.parquet(os.path.join(out_dir, "batches"))
     ready = stored_plan.filter(F.col("state") == "ready").select("feed_id", "batch_id")
-    rows = share_rows(t, spark.read.parquet(os.path.join(out_dir, "batch_files"))).join(
-        ready, ["feed_id", "batch_id"], "left_semi")
+    # Only files of batches to be written are looked up in the payload.
+    ready_files = spark.read.parquet(os.path.join(out_dir, "batch_files")).join(ready, ["feed_id", "batch_id"], "left_semi")
+    rows = share_rows(t, ready_files)
     write_shares(rows, out_dir)
 
 
@@ -166,7 +173,7 @@ def share_summary(spark, out_dir: str) -> DataFrame:
     """Rows written per (feed, batch, org, table), with the batch's time and sequence."""
     shares = read_shares(spark, out_dir)
     plan = spark.read.parquet(os.path.join(out_dir, "batches")).select("feed_id", "batch_id", "batch_time", "seq")
-    counts = shares.groupBy(*SHARE_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
+    counts = shares.groupBy(*SHARE_KEY).agg(F.count(F.lit(1)).alias("rows"))
     return counts.join(plan, ["feed_id", "batch_id"]).select(
         "feed_id", "batch_id", "batch_time", "seq", "org_code", "table_name", "rows")
 

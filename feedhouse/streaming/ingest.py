@@ -2,28 +2,33 @@
 
 The stream reads the landed-file listing. Each micro-batch appends the new listing
 rows to ``listings`` and re-plans batches from everything listed so far (metadata, one
-row per file). Batches that are complete (a newer batch of the feed exists, or the
-24-hour window for late files has closed) and ready are written, in sequence, with
-the same code as the batch ingest; their ids are then appended to ``done``.
-
-Restarting with the same ``out_dir`` resumes from the stream checkpoint. Batches in
-``done`` are never written again, and a batch written just before a stop is rewritten
-in place (partition overwrite), so nothing is lost or repeated.
+row per file). A ready batch is complete once its 24-hour window for late files has
+closed, and so have those of all batches before it in the feed. Complete batches are
+written with the same code as the batch ingest and noted in ``done`` with the set of
+files they held.
+
+Restarting with the same ``out_dir`` resumes from the stream checkpoint. A batch is
+written again, in place and as a whole, only if a file was added to it since (listings may
+reach the stream out of order) or if the run stopped before noting it, so nothing is lost
+or repeated.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedhouse.operators.batches import GENERATION_GAP
 from feedhouse.plans import ingest as I
+from feedhouse.session import shared_scratch
 from feedhouse.sources.streams import read_table_stream
 from feedhouse.sources.tables import Tables
 
-DONE_SCHEMA = "feed_id string, batch_id string, seq bigint, epoch bigint"
+DONE_SCHEMA = "feed_id string, batch_id string, seq bigint, file_set bigint, epoch bigint"
+BATCH = ["feed_id", "batch_id"]
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,33 +37,39 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def complete_batches(plan: DataFrame, listings: DataFrame) -> DataFrame:
-    """Ready batches that can no longer change: a newer batch exists in the feed, or the
-    late-file window after the batch's first listing has passed the newest listing."""
-    newest = listings.agg(F.max("listed_at")).first()[0]
-    last_seq = plan.groupBy("feed_id").agg(F.max("seq").alias("_last_seq"))
-    closed = (F.col("seq") < F.col("_last_seq")) | (
-        F.col("first_listed") + F.expr(GENERATION_GAP) < F.lit(newest).cast("timestamp_ntz"))
-    return (plan.join(last_seq, "feed_id")
-                .filter((F.col("state") == "ready") & closed)
-                .select("feed_id", "batch_id", "seq"))
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written by an earlier micro-batch, or no rows if there was none yet."""
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def complete_batches(plan: DataFrame, files: DataFrame, newest: datetime) -> DataFrame:
+    """Ready batches whose late-file window, and that of every earlier batch of the feed, ended
+    before ``newest``, each with a hash of its files."""
+    so_far = Window.partitionBy("feed_id").orderBy("seq")
+    file_sets = files.groupBy(*BATCH).agg(F.xxhash64(F.sort_array(F.collect_list("file_id"))).alias("file_set"))
+    return (plan.withColumn("_last", F.max("first_listed").over(so_far))
+                .filter((F.col("state") == "ready")
+                        & (F.col("_last") + F.expr(GENERATION_GAP) < F.lit(newest).cast("timestamp_ntz")))
+                .join(file_sets, BATCH).select(*BATCH, "seq", "file_set"))
 
 
 def process_listing_batch(spark: SparkSession, folder: str, out_dir: str, listed: DataFrame, epoch: int) -> None:
     """Handle one micro-batch of new listing rows."""
     listed.write.mode("append").parquet(os.path.join(out_dir, "listings"))
     listings = spark.read.parquet(os.path.join(out_dir, "listings")).distinct()
+    newest = listings.agg(F.max("listed_at")).first()[0]
+    if newest is None:
+        return
     t = Tables(spark, folder, overrides={"landed_files": listings})
-    plan = I.plan_batches(t)
-    todo = complete_batches(plan, listings)
     done_path = os.path.join(out_dir, "done")
-    if _path_exists(spark, done_path):
-        todo = todo.join(spark.read.schema(DONE_SCHEMA).parquet(done_path), ["feed_id", "batch_id"], "left_anti")
-    todo = todo.checkpoint(eager=True)
-    if todo.isEmpty():
-        return
-    rows = I.share_rows(t).join(todo.select("feed_id", "batch_id"), ["feed_id", "batch_id"], "left_semi")
-    I.write_shares(rows, out_dir)
+    with I.listing_reused(t):
+        plan, files = I.plan_batches(t).checkpoint(), I.plan_files(t)
+        done = _read_or_empty(spark, done_path, DONE_SCHEMA)
+        todo = complete_batches(plan, files, newest).join(done, [*BATCH, "file_set"], "left_anti").checkpoint()
+        if todo.isEmpty():
+            return
+        ready = files.join(plan.filter("state = 'ready'"), BATCH, "left_semi")
+        I.write_shares(I.share_rows(t, files.join(todo, BATCH, "left_semi"), history=ready), out_dir)
     todo.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(done_path)
 
 
@@ -69,13 +80,14 @@ def run_ingest_stream(spark: SparkSession, folder: str, out_dir: str, max_files_
     Returns the rows written per (feed, batch, org, table) for every completed batch.
     """
     stream = read_table_stream(spark, folder, "landed_files", max_files_per_trigger)
+    shared_scratch(spark)
     query = (stream.writeStream
              .foreachBatch(lambda df, epoch: process_listing_batch(spark, folder, out_dir, df, epoch))
              .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    done = spark.read.schema(DONE_SCHEMA).parquet(os.path.join(out_dir, "done"))
-    shares = I.read_shares(spark, out_dir)
-    counts = shares.groupBy(*I.SHARE_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
-    return done.join(counts, ["feed_id", "batch_id"]).select(
-        "feed_id", "batch_id", "seq", "org_code", "table_name", "rows", "epoch")
+    done = (_read_or_empty(spark, os.path.join(out_dir, "done"), DONE_SCHEMA)
+            .groupBy(*BATCH).agg(F.max_by("seq", "epoch").alias("seq"), F.max("epoch").alias("epoch")))
+    shares = _read_or_empty(spark, os.path.join(out_dir, "shares"), I.SHARES_SCHEMA)
+    counts = shares.groupBy(*I.SHARE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    return done.join(counts, BATCH).select("feed_id", "batch_id", "seq", "org_code", "table_name", "rows", "epoch")

@@ -225,15 +225,6 @@ def test_unsent_files_brute_force(spark, tables_dir):
     assert got == expected
 
 
-def _or(a, b):
-    """SQL OR with unknown (None)."""
-    if a is True or b is True:
-        return True
-    if a is None or b is None:
-        return None
-    return False
-
-
 def test_detect_bulk_by_manifest_brute_force(spark, tables_dir):
     typed = jobs.type_manifests(spark, tables_dir).toPandas().astype(object)
     typed = typed[typed["batch_time"].notna()]
@@ -251,11 +242,11 @@ def test_detect_bulk_by_manifest_brute_force(spark, tables_dir):
     content = jobs.detect_bulk_by_content(spark, tables_dir).toPandas()
     expected = set()
     for r in content[content["feed_id"].isin(tpp)].itertuples():
-        m, full = flags.get((r.feed_id, pd.Timestamp(r.batch_time)), (None, None))
+        if (r.feed_id, pd.Timestamp(r.batch_time)) not in flags:  # a batch without a manifest is never split
+            continue
+        m, full = flags[(r.feed_id, pd.Timestamp(r.batch_time))]
         c = bool(r.is_bulk)
-        bypass = _or(m, c)
-        rebulk = None if bypass is None or full is None else (not bypass and full)
-        expected.add((r.feed_id, pd.Timestamp(r.batch_time), r.org_code, m, None if m is None else m != c, bypass, rebulk))
+        expected.add((r.feed_id, pd.Timestamp(r.batch_time), r.org_code, m, m != c, m or c, not (m or c) and full))
     got = {(r.feed_id, pd.Timestamp(r.batch_time), r.org_code, _nan_to_none(r.is_bulk), _nan_to_none(r.disagree),
             _nan_to_none(r.bypass_filter), _nan_to_none(r.rebulk))
            for r in jobs.detect_bulk_by_manifest(spark, tables_dir).toPandas().astype(object).itertuples()}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from feedhouse import jobs
 from feedhouse.plans import ingest as I
-from feedhouse.sources.tables import Tables
+from feedhouse.sources.tables import TABLES, Tables
 from feedhouse.streaming import changed_records as CR
 from feedhouse.streaming import ingest as IS
 
@@ -35,3 +38,30 @@ def test_ingest_stream_writes_what_the_batch_ingest_writes(spark, tables_dir):
     assert got == want and got
     again = IS.run_ingest_stream(spark, tables_dir, out)
     assert _rows(again.select(*cols)) == got
+
+
+def _folder_with_listing_parts(data_root: str, order: list[int]) -> str:
+    """The small tables with the listing cut by time into part files that arrive in ``order``."""
+    source, folder = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="parts-")
+    for name in TABLES:
+        if name != "landed_files":
+            os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    listing = pq.read_table(f"{source}/landed_files.parquet").sort_by("listed_at")
+    os.mkdir(f"{folder}/landed_files.parquet")
+    size = -(-len(listing) // len(order))
+    for arrival, part in enumerate(order):
+        path = f"{folder}/landed_files.parquet/part-{part}.parquet"
+        pq.write_table(listing.slice(part * size, size), path)
+        os.utime(path, (1_700_000_000 + arrival, 1_700_000_000 + arrival))
+    return folder
+
+
+def test_ingest_stream_loses_no_file_that_arrives_in_a_later_part(spark, data_root):
+    folder = _folder_with_listing_parts(data_root, [0, 2, 1])
+    out = tempfile.mkdtemp(prefix="ingest-parts-")
+    streamed = IS.run_ingest_stream(spark, folder, out, max_files_per_trigger=1)
+    batch = I.ingest_extract_batches(Tables(spark, folder), tempfile.mkdtemp(prefix="ingest-"))
+    assert streamed.select("epoch").distinct().count() > 1
+    cols = ["feed_id", "batch_id", "org_code", "table_name", "rows"]
+    want = batch.join(streamed.select("feed_id", "batch_id").distinct(), ["feed_id", "batch_id"], "left_semi")
+    assert _rows(streamed.select(*cols)) == _rows(want.select(*cols))
