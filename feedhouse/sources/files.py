@@ -17,6 +17,8 @@ import re
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -71,11 +73,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                         F.col("modificationTime").cast("timestamp_ntz").alias("modified"))
 
 
-def _with_file_order(df: DataFrame) -> DataFrame:
-    """Add ``path`` and ``row_ord`` (0-based position of the record in its file)."""
-    keyed = df.select("*", F.col("_metadata.file_path").alias("path"),
-                      F.col("_metadata.file_block_start").alias("_block"),
-                      F.monotonically_increasing_id().alias("_in_split"))
+def _placed(df: DataFrame) -> DataFrame:
+    """Records just read, with their file and what orders them in it."""
+    return df.select("*", F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_in_split"))
+
+
+def _with_file_order(keyed: DataFrame) -> DataFrame:
+    """Add ``row_ord`` (0-based position of the record in its file) to placed records."""
     numbered = positions(keyed, ["path"], [F.col("_block"), F.col("_in_split")], name="row_ord")
     return numbered.withColumn("row_ord", F.col("row_ord") - 1).drop("_block", "_in_split")
 
@@ -104,12 +110,25 @@ def _reader(spark: SparkSession, dialect: Dialect):
 def read_delimited(spark: SparkSession, paths: list[str], dialect: Dialect, schema=None) -> DataFrame:
     """Records of delimited files with their ``path`` and ``row_ord``, all values as text.
 
-    Quoted values may hold separators and line breaks, so each file is parsed whole.
+    Quoted values may hold separators and line breaks, so each file is parsed whole. Without
+    a ``schema``, files are matched by the column names of their headers, whatever the order;
+    a column that a file lacks is null.
     """
     reader = _reader(spark, dialect)
     if schema is not None:
-        reader = reader.schema(schema)
-    return _with_file_order(reader.csv(paths))
+        return _with_file_order(_placed(reader.schema(schema).csv(paths)))
+    groups = _same_header(spark, paths, dialect) if dialect.header and len(paths) > 1 else []
+    frames = [_placed(reader.csv(group)) for group in groups or [paths]]
+    return _with_file_order(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames))
+
+
+def _same_header(spark: SparkSession, paths: list[str], dialect: Dialect) -> list[list[str]]:
+    """The files in groups that begin with the same line; empty files are left out."""
+    lines = spark.read.option("encoding", dialect.encoding).text(paths)
+    first = (_placed(lines).filter("_block = 0").groupBy("path")
+             .agg(F.min_by("value", "_in_split").alias("header")))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("paths")
+    return [[unquote(path) for path in row["paths"]] for row in groups.collect()]
 
 
 def read_headerless(spark: SparkSession, files: DataFrame, dialect: Dialect, layouts: dict[str, list[str]]
@@ -143,7 +162,7 @@ def read_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -
     """Physical lines of text files: ``path``, ``line_no`` (0-based) and ``text``."""
     _allow_charset(spark, encoding)
     df = spark.read.option("encoding", encoding).text(paths)
-    return _with_file_order(df).withColumnRenamed("value", "text").withColumnRenamed("row_ord", "line_no")
+    return _with_file_order(_placed(df)).withColumnRenamed("value", "text").withColumnRenamed("row_ord", "line_no")
 
 
 def field_count(text, sep: str):

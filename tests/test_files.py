@@ -30,6 +30,16 @@ def test_read_delimited_keeps_order_quotes_and_encoding(spark):
     assert [r["text"] for r in got] == ["a, b", "line one\nline two", 'say "hi"', "café"]
 
 
+def test_read_delimited_matches_files_by_column_name(spark):
+    folder = tempfile.mkdtemp()
+    # Made-up files: the same columns in another order, one more column, and an empty file.
+    files = {"a.csv": b"id,org\n1,X\n2,Y\n", "b 50%.csv": b"org,id\nY,3\n", "c.csv": b"id,org,note\n4,Z,n\n", "d.csv": b""}
+    paths = [_write(folder, name, data) for name, data in files.items()]
+    got = FS.read_delimited(spark, paths, FS.Dialect(",", True)).orderBy("id").collect()
+    assert [(r["id"], r["org"], r["note"], r["row_ord"]) for r in got] == [
+        ("1", "X", None, 0), ("2", "Y", None, 1), ("3", "Y", None, 0), ("4", "Z", "n", 0)]
+
+
 def _read_folder_in_name_order(spark, folder, dialect):
     """Every key folder's rows, reading its part files in name order."""
     listing = FS.list_files(spark, folder).filter("path like '%.csv'").collect()
