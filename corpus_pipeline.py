@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out repeated lines, and documents of which nothing is left."""
-    cleaned = drop_repeated_lines(docs).filter((F.col("n_removed_lines") == 0) | (F.trim("text") != ""))
+    cleaned = drop_repeated_lines(docs).filter((F.col("n_removed_lines") == 0) | (F.trim("text", F.lit(" \t\n\r")) != ""))
     return cleaned.withColumn("n_chars", F.when(F.col("n_removed_lines") == 0, F.col("n_chars"))
                               .otherwise(F.length("text"))).select(*docs.columns)
 

@@ -1,7 +1,7 @@
 """Removal of repeated lines, copies with one word changed included.
 
-Lines within one word of each other (changed, added or left out) become equal once that
-word is deleted, so every one-word deletion of a line is emitted as a hashed key and equal
+Equal lines meet by their hash, whatever their length. Lines within one word of each other
+(changed, added or left out) become equal once that word is deleted, so every one-word deletion of a line is emitted as a hashed key and equal
 keys meet. Only lines that share half their words with another line can have such a
 partner, and only those emit keys. The earliest line, by doc_id and position, stays.
 """
@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from feedhouse.session import shared_scratch
 
-# One word in five is the largest share of a line that may differ.
+# One word in five is the largest share of a line that may differ; equal lines need no minimum.
 MIN_WORDS = 5
+_WHITE = " \t\n\x0b\f\r"
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words with its place and a 128-bit key."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that holds a word, with its place, its number of words and a 128-bit key."""
     at = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return (at.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-            .filter(F.col("n") >= min_words)
+    return (at.filter(F.ltrim("line", F.lit(_WHITE)) != "")
+            .withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
             .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))))
 
 
@@ -96,14 +97,16 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed_lines``.
 
-    A line is taken out if an earlier line equals it or differs from it by one word; this is
-    judged on the input, whatever becomes of the earlier line. Lines under ``min_words``
-    words always stay. Null texts stay null. Rows that share a doc_id count as one document;
+    A line is taken out if an earlier line equals it or, from ``min_words`` words on, differs
+    from it by one word; this is judged on the input, whatever becomes of the earlier line.
+    Blank lines always stay. Null texts stay null. Rows that share a doc_id count as one document;
     those without a doc_id come first, and only equal lines are sought in them.
     """
     shared_scratch(docs.sparkSession)
-    lines = _lines(docs, min_words)
-    distinct = (lines.select("doc_id", "line_no", "key", _half_keys().alias("halves")).groupBy("key", "halves")
+    lines = _lines(docs)
+    # A line without halves meets its equals only.
+    halves = F.when(F.col("n") >= min_words, _half_keys()).alias("halves")
+    distinct = (lines.select("doc_id", "line_no", "key", halves).groupBy("key", "halves")
                 .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("times")).checkpoint())
     near = near_repeats(docs, distinct).withColumn("near", F.lit(True))
     # Only lines that occur again, or are near an earlier one, can lose a place.

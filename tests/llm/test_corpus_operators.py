@@ -82,7 +82,15 @@ def test_lines_within_one_word_keep_the_earliest(spark):
             (3, "a b c d e f g\nx y z w v u t s"), (4, None), (5, ""), (6, "b c d e f"), (7, "b a c d e q")]
     found = near_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in found.collect()} == {
-        1: "a b c d e f\nshort\nx y z w v u", 2: "short", 3: "x y z w v u t s", 4: None, 5: "", 6: "", 7: "b a c d e q"}
+        1: "a b c d e f\nshort\nx y z w v u", 2: "", 3: "x y z w v u t s", 4: None, 5: "", 6: "", 7: "b a c d e q"}
+
+
+def test_equal_lines_need_no_minimum_of_words(spark):
+    rows = [(1, "Menu\n\n这是一行没有空格的文字\na\tb\tc\none two three"), (2, "Menu\n\n \nMenu\none two four"),
+            (3, "这是一行没有空格的文字\na\tb\tc\n \nmenu")]
+    found = near_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_removed_lines, r.text) for r in found.collect()} == {
+        1: (0, rows[0][1]), 2: (2, "\n \none two four"), 3: (2, " \nmenu")}
 
 
 def test_near_groups_join_all_chains_of_near_fingerprints(spark, docs):
