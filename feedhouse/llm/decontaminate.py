@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Passages at similarity 0.8 differ in ten of 64 bits on average; sixteen allow for chance.
-MAX_BITS = 16
+# Passages at similarity 0.8 differ in ten of 64 bits on average, by chance in up to twice as many.
+MAX_BITS = 24
 _WHITE = " \t\n\x0b\f\r"
 
 

@@ -120,6 +120,16 @@ def test_benchmark_passages_are_found_and_clean_documents_left(spark):
     assert set(got) == {1, 2} and got[1].start_word == 2 and got[1].similarity == 1.0
 
 
+def test_long_passages_with_one_changed_word_are_all_found(spark):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(9000)}" for _ in range(49)] for _ in range(300)]
+    rows = [(i, " ".join(["before", *words[:24], "changed", *words[25:], "after"])) for i, words in enumerate(items)]
+    found = decontaminate.benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start_word) for r in found.collect()} == {(i, i, 1) for i in range(300)}
+
+
 def test_quality_model_separates_held_out_texts():
     rng = random.Random(1)
     good = [". ".join("the sea was calm and the wind fell " + str(rng.random()) for _ in range(5)) for _ in range(60)]
