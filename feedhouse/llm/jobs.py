@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.llm import (decontaminate, near_fingerprints, near_lines, pieces, quality_model, quality_rules,
+from feedhouse.llm import (decontaminate, near_fingerprints, near_lines, near_sets, pieces, quality_model, quality_rules,
                            repeated_passages, sharding, shared_suffixes, token_counts)
 
 
@@ -76,3 +76,8 @@ def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies it belongs to."""
     return near_fingerprints.near_groups(read(spark, folder, "documents"))
+
+
+def group_similar_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their four-word shingles."""
+    return near_sets.set_groups(read(spark, folder, "documents"))
