@@ -33,7 +33,8 @@ def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
 class StoredVectors:
     """Distinct vectors packed into blocks in the shared folder, with their number and mean."""
 
-    def __init__(self, vectors: DataFrame, width: int):
+    def __init__(self, vectors: DataFrame, width: int, at_most: int):
+        """``at_most`` bounds the number of vectors, from which that of the tasks of a pass follows."""
         rows = max(1, BLOCK_BYTES // (8 * width))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,23 +45,28 @@ class StoredVectors:
 
         distinct = vectors.select("vector").distinct()
         self.width = width
-        self.blocks = distinct.mapInArrow(pack, "block binary").checkpoint().rdd
+        self.tasks = at_most // rows + 1
+        self.blocks = distinct.mapInArrow(pack, "block binary").checkpoint().rdd.coalesce(self.tasks)
         sums = self._sum(lambda x: np.concatenate(([len(x)], x.sum(axis=0))), 1 + width)
         self.n, self.mean = int(sums[0]), sums[1:] / max(sums[0], 1)
         # The mean of large values is rounded; what it is off by is found from the centred vectors.
         self.mean = self.mean + self._centred(lambda x: x.sum(axis=0), width) / max(self.n, 1)
 
-    def _sum(self, part, size: int) -> np.ndarray:
+    def _sum(self, part, size: int, kind: type = np.float64) -> np.ndarray:
         """The sum over all blocks of ``part(block)``, an array of ``size`` numbers; one pass."""
         width = self.width
 
         def run(blocks: Iterator) -> Iterator[np.ndarray]:
-            total = np.zeros(size)
+            total = np.zeros(size, dtype=kind)
             for (block,) in blocks:
                 total += part(np.frombuffer(block, dtype=np.float64).reshape(-1, width)).ravel()
             yield total
 
-        return self.blocks.mapPartitions(run).treeReduce(np.add)
+        return self.blocks.mapPartitions(run).treeReduce(np.add, depth=1 if self.tasks <= 64 else 2)
+
+    def whole_sums(self) -> np.ndarray:
+        """The exact sum of each entry, if all are whole numbers."""
+        return self._sum(lambda x: x.astype(np.int64).sum(axis=0), self.width, np.int64)
 
     def _centred(self, part, size: int) -> np.ndarray:
         mean = self.mean
@@ -123,8 +129,10 @@ def leading_components(multiply, width: int, k: int, degree: int = DEGREE, round
         before = worst
         # Eigenvalues between ``low`` and the smallest of the block are damped.
         half, middle = max((values[-1] - low) / 2, 1e-3 * top), (values[-1] + low) / 2
+        # The top may grow by this much more than the last wanted one before rounding drowns the latter.
+        spread = np.diff(np.arccosh(np.maximum((values[[k - 1, 0]] - middle) / half, 1)))[0]
         older, newer = q, (product - middle * q) / half
-        for _ in range(degree - 1):
+        for _ in range(max(2, min(degree, int(np.log(1e12) / max(spread, 1e-9)))) - 1):
             older, newer = newer, 2 * (multiply(newer) - middle * newer) / half - older
             scale = np.linalg.norm(newer, axis=0).max()
             older, newer = older / scale, newer / scale
@@ -132,12 +140,23 @@ def leading_components(multiply, width: int, k: int, degree: int = DEGREE, round
     raise ArithmeticError(f"residual {worst:.3g} of the components after {rounds} rounds")
 
 
+def exact_deviation(x: np.ndarray, n: int, sums: np.ndarray) -> list[int | None]:
+    """Of each row of whole numbers, the sum of (n * x - sums) squared; None if a long can't hold it."""
+    whole = (x == np.floor(x)).all(axis=1)
+    largest = int(np.abs(x).max(initial=0)) + 1
+    kind = np.int64 if 2 * n * largest < 1 << 62 else object
+    apart = x.astype(np.int64).astype(kind) * n - sums.astype(kind)
+    if kind is object or len(x[0:1]) and int(np.abs(apart).max()) ** 2 * x.shape[1] >= 1 << 63:
+        apart = apart.astype(object)
+    return [int(d) if ok and d < 1 << 63 else None for d, ok in zip((apart * apart).sum(axis=1), whole)]
+
+
 def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
     """``vectors`` (``vec_id``, ``vector``) projected on their leading components at unit variance.
 
     The components are fitted to the distinct vectors, so copies do not weigh more. Returns one
     row per vector and component, numbered from 1: ``n`` distinct vectors, ``deviation`` (the
-    exact sum of (n * x - sum of all x) squared, for whole numbers; null where it exceeds a long),
+    exact sum of (n * x - sum of all x) squared; null if the vectors aren't whole numbers or it exceeds a long),
     ``whitened``, ``explained`` (the component's share of all variance) and ``identity_error``
     (how far the covariance of the result is from the identity). Vectors that are null, hold a
     null or a number that is not finite, or are shorter than the others are left out. Components
@@ -148,14 +167,13 @@ def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
     finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
     usable = (vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
               .filter(F.col("vector").isNotNull() & F.forall("vector", finite)))
-    width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
-    result = ("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+    width, rows = usable.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
     schema = "component int, n long, deviation long, whitened double, explained double, identity_error double"
     nothing = vectors.limit(0).selectExpr("vec_id", *[f"cast(null as {c.split()[1]}) {c.split()[0]}" for c in schema.split(", ")])
     if not width:
         return nothing
     usable = usable.filter(F.size("vector") == width)
-    stored = StoredVectors(usable, width)
+    stored = StoredVectors(usable, width, rows)
     total = stored.variance()
     if total <= 0:
         return nothing
@@ -163,20 +181,15 @@ def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
     kept = values > 1e-12 * values[0]
     values, scaled = values[kept], q[:, kept] / np.sqrt(values[kept])
     error = float(np.abs(stored.covariance_of(scaled) - np.eye(len(values))).max())
-    mean = stored.mean
-
-    @F.pandas_udf("array<double>")
-    def project(column: pd.Series) -> pd.Series:
-        return pd.Series(list((np.stack(column.to_numpy()) - mean) @ scaled)) if len(column) else column
-
-    sums = [r[1] for r in usable.select("vector").distinct().select(F.posexplode("vector").alias("at", "x"))
-            .groupBy("at").agg(F.sum(F.col("x").cast("decimal(18,0)"))).orderBy("at").collect()]
-    n = F.lit(stored.n).cast("decimal(19,0)")
-    apart = F.zip_with("vector", F.array(*[F.lit(str(s)).cast("decimal(28,0)") for s in sums]),
-                       lambda x, s: (n * x.cast("decimal(18,0)") - s).cast("decimal(19,0)"))
-    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, x: (a + x * x).cast("decimal(38,0)"))
+    mean, n, sums = stored.mean, stored.n, stored.whole_sums()
+
+    @F.pandas_udf("deviation long, whitened array<double>")
+    def project(column: pd.Series) -> pd.DataFrame:
+        x = np.stack(column.to_numpy()) if len(column) else np.zeros((0, width))
+        return pd.DataFrame({"deviation": pd.array(exact_deviation(x, n, sums), dtype="Int64"),
+                             "whitened": list((x - mean) @ scaled)})
+
     shares = F.array(*[F.lit(float(v / total)) for v in values])
-    rows = usable.select("vec_id", deviation.try_cast("long").alias("deviation"),
-                         F.posexplode(project("vector")).alias("at", "whitened"))
-    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(stored.n).cast("long").alias("n"), "deviation",
-                       "whitened", shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error")).select(*result)
+    rows = usable.select("vec_id", project("vector").alias("p")).select("vec_id", "p.deviation", F.posexplode("p.whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
