@@ -7,14 +7,15 @@ value by value, a batch at a time: a pair is dropped as soon as the chance that
 enough, given the agreeing values so far, falls below ``miss``. What survives is confirmed on
 the full sets.
 
-Members of a band are first compared with one of them only, which ties a large group of copies
-together at the cost of one pair each. Only members that are still apart are then compared
-with each other.
+Each document is first compared with the few others that most of its bands name as their first
+member, which ties a large group of copies together at the cost of a few pairs each. Only
+members of a band that are still apart are then compared with each other, in blocks where
+there are many.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 from hashlib import blake2b
 from math import comb
 
@@ -30,6 +31,12 @@ from feedhouse.session import shared_scratch
 BANDS, ROWS = 48, 6
 # Values compared before a pair is judged again.
 BATCH = 32
+# First members of bands that a document is compared with at first.
+LEADERS = 3
+# A band with more members that are apart is compared in blocks of up to so many.
+CROWDED, BLOCK = 40, 1000
+# Ids that are sent to every task, 8 bytes each; more of them are joined by a shuffle.
+SENT_TO_ALL = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,6 +64,7 @@ def minhash(hashes: np.ndarray) -> np.ndarray:
     return reduce(np.minimum, parts)
 
 
+@lru_cache
 def least_agreement(compared: int, similarity: float, miss: float) -> int:
     """The fewest agreeing values of ``compared`` with which a pair stays a candidate.
 
@@ -71,19 +79,23 @@ def least_agreement(compared: int, similarity: float, miss: float) -> int:
     return compared
 
 
-def still_possible(left: list[bytes], right: list[bytes], similarity: float, miss: float) -> np.ndarray:
-    """Which pairs of signatures may belong to sets of ``similarity`` or more."""
-    a, b = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(len(x), BANDS * ROWS) for x in (left, right))
-    agreed, alive = np.zeros(len(a), dtype=np.int64), np.arange(len(a))
+def still_possible(a: np.ndarray, b: np.ndarray, similarity: float, miss: float) -> np.ndarray:
+    """Which rows of signatures may belong to sets of ``similarity`` or more; ``a`` may be a single row."""
+    a = np.broadcast_to(a, b.shape)
+    agreed, alive = np.zeros(len(b), dtype=np.int64), np.arange(len(b))
     for done in range(0, BANDS * ROWS, BATCH):
         batch = slice(done, done + BATCH)
         agreed[alive] += (a[alive, batch] == b[alive, batch]).sum(axis=1)
         alive = alive[agreed[alive] >= least_agreement(done + BATCH, similarity, miss)]
-    possible = np.zeros(len(a), dtype=bool)
+    possible = np.zeros(len(b), dtype=bool)
     possible[alive] = True
     return possible
 
 
+def _signatures(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=np.uint8).reshape(len(column), BANDS * ROWS)
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -128,7 +140,7 @@ def _likely(pairs: DataFrame, points: DataFrame, percent: int, miss: float) -> D
     """Pairs (a, b) that their sizes and signatures leave possible."""
     @F.pandas_udf("boolean")
     def possible(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(still_possible(list(left), list(right), percent / 100, miss))
+        return pd.Series(still_possible(_signatures(left), _signatures(right), percent / 100, miss))
 
     for side in ("a", "b"):
         pairs = pairs.join(points.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
@@ -141,7 +153,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, printed: DataFrame, shingle: i
     """Pairs whose full sets are similar enough. Only texts that stand in a pair are read again."""
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    holders = printed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_holder")).select("_holder").distinct()
+    holders = (printed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_holder"))
+               .select("_holder").distinct().checkpoint())
+    if holders.count() <= SENT_TO_ALL:
+        holders = F.broadcast(holders)
     texts = docs.join(holders, docs["doc_id"].eqNullSafe(holders["_holder"]), "left_semi")
     sets = texts.select(_full_sets(F.col("text"), shingle).alias("s")).select("s.*").dropDuplicates(["node"])
     for side in ("a", "b"):
@@ -150,6 +165,34 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, printed: DataFrame, shingle: i
     return pairs.filter(100 * shared >= percent * (both - shared)).select("a", "b")
 
 
+def _across(members: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Likely pairs (a, b) of ``members`` (band, node, root, n_shingles, signature) of one band with different roots.
+
+    Each member of a crowded band goes to as many groups as the band has blocks, so that every
+    two blocks meet in one group of bounded size.
+    """
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        prints, sizes = _signatures(group["signature"]), group["n_shingles"].to_numpy()
+        nodes, roots, blocks = (group[c].to_numpy() for c in ("node", "root", "block"))
+        found = []
+        for i in np.flatnonzero(blocks == blocks.min()):
+            # Two different blocks meet here, or one block meets itself.
+            other = (blocks != blocks[i]) if blocks.min() < blocks.max() else np.arange(len(nodes)) > i
+            fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+            near = np.flatnonzero(other & fits & (roots != roots[i]))
+            near = near[still_possible(prints[i:i + 1], prints[near], percent / 100, miss)]
+            found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[near]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+             .withColumn("meets", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    # A block that meets another one is not needed where the other meets it.
+    groups = dealt.groupBy("band", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
+    return groups.applyInPandas(lambda key, group: compare(group) if key[1] == key[2] or group["block"].nunique() > 1
+                                else pd.DataFrame({"a": [], "b": []}, dtype="int64"), "a long, b long").distinct()
+
+
 def set_groups(docs: DataFrame, shingle: int = 4, percent: int = 80, miss: float = 1e-7) -> DataFrame:
     """Per document: the size of its shingle set and the smallest doc_id of its group.
 
@@ -167,16 +210,22 @@ def set_groups(docs: DataFrame, shingle: int = 4, percent: int = 80, miss: float
     members = points.select("node", F.explode("bands").alias("band"))
     first = members.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = members.join(first.drop("n"), "band").checkpoint()
-    stars = met.filter("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    named = met.filter("node <> first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("n"))
+    most = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("n"), "first"))), 1, LEADERS)
+    stars = named.groupBy("node").agg(most.alias("most")).select(F.col("node").alias("a"), F.explode("most.first").alias("b"))
     links = _confirmed(_likely(stars, points, percent, miss), docs, printed, shingle, percent).checkpoint()
 
     placed = (met.join(connected_components(links), "node", "left")
               .select("band", "node", F.coalesce("root", "node").alias("root")))
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    open_members = placed.join(apart.select("band"), "band").checkpoint()
-    across = (open_members.alias("x").join(open_members.alias("y"), "band").filter("x.root < y.root")
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    links = links.unionByName(_confirmed(_likely(across, points, percent, miss), docs, printed, shingle, percent))
+    apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+             .filter("low < high").select("band", "n"))
+    split = placed.join(apart, "band").checkpoint()
+    few = split.filter(F.col("n") <= CROWDED)
+    pairs = (few.alias("x").join(few.alias("y"), "band").filter("x.root < y.root")
+             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    many = split.filter(F.col("n") > CROWDED).join(points.drop("bands"), "node")
+    across = _likely(pairs, points, percent, miss).unionByName(_across(many, percent, miss)).distinct()
+    links = links.unionByName(_confirmed(across, docs, printed, shingle, percent))
 
     roots = connected_components(links)
     lowest = printed.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("low"))

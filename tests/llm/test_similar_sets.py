@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from feedhouse.llm import near_sets
 from feedhouse.llm.near_sets import BANDS, ROWS, least_agreement, set_groups, still_possible
 
 
@@ -39,7 +40,10 @@ def brute_force(texts: list[str | None], ids: list[int], percent: int = 80) -> d
     return {ids[i]: (len(sets[i]), min(ids[j] for j in range(len(texts)) if group[j] == group[i])) for i in range(len(texts))}
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("crowded, block", [(near_sets.CROWDED, near_sets.BLOCK), (1, 3)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, crowded, block):
+    monkeypatch.setattr(near_sets, "CROWDED", crowded)
+    monkeypatch.setattr(near_sets, "BLOCK", block)
     texts = made_up_texts()
     ids = random.Random(1).sample(range(1000), len(texts))
     # ``node`` and ``band`` clash with names used inside the operator.
@@ -62,7 +66,7 @@ def test_signatures_rule_out_dissimilar_pairs_only(similarity, least_kept, most_
     rng = np.random.default_rng(4)
     a = rng.integers(0, 256, (20_000, BANDS * ROWS), dtype=np.uint8)
     b = np.where(rng.random(a.shape) < similarity, a, rng.integers(0, 256, a.shape, dtype=np.uint8))
-    kept = still_possible([r.tobytes() for r in a], [r.tobytes() for r in b], 0.8, 1e-7).mean()
+    kept = still_possible(a, b, 0.8, 1e-7).mean()
     assert least_kept <= kept <= most_kept
 
 
