@@ -1,88 +1,44 @@
-"""The resent-record filter as a stream: SRCode rows in, one verdict per record and batch out.
+"""The resent-record filter as a stream: SRCode rows in, the verdict of every record in every batch out.
 
-State is kept per (feed, org, record) key and never expires: the digest of the record's
-last stored content, the batch date it came from, and the last batch already decided.
-Content digests are SHA-256 of the record's canonical JSON, computed on the JVM.
+Each micro-batch is applied to the stored state of the filter (``operators.changes``). The state
+works out again what new rows affect, so it does not matter how the rows of a batch are split
+over micro-batches, or in which order batches come. State never expires.
 
-Rows are grouped by key, so the state of a very active org is spread over all its
-records; each group holds only one key's rows of one micro-batch.
+A micro-batch names itself when it writes, so one that is run again after a stop counts once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from feedhouse.functions.shipping import ship_module
-from feedhouse.operators.rows import batch_files
-from feedhouse.operators.tpp import CONTENT_COLUMNS
+from feedhouse.operators.changes import apply_rows, change_state
+from feedhouse.operators.tpp import srcode_rows
+from feedhouse.session import shared_scratch
 from feedhouse.sources.streams import read_table_stream
-
-VERDICT_SCHEMA = "feed_id string, batch_time timestamp_ntz, org_ref string, record_id string, verdict string"
-STATE_SCHEMA = "digest string, state_us long, decided_us long"
-
-
-def _decide(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply one key's rows of a micro-batch to its state, oldest batch first."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    rows = rows.sort_values(["batch_us", "file_id", "row_ord"], kind="mergesort")
-    firsts = rows.drop_duplicates("batch_us", keep="first")
-    digest, state_us, decided_us = state.get if state.exists else (None, None, None)
-    out = []
-    for batch_us, new_digest, batch_time in zip(firsts["batch_us"], firsts["digest"], firsts["batch_time"]):
-        if decided_us is not None and batch_us == decided_us:
-            continue
-        if state_us is None:
-            verdict = "new"
-        elif batch_us == state_us:
-            verdict = "retry"
-        elif batch_us > state_us:
-            verdict = "unchanged" if new_digest == digest else "changed"
-        else:
-            verdict = "stale"
-        if verdict in ("new", "retry", "changed"):
-            digest, state_us = new_digest, batch_us
-        decided_us = batch_us
-        out.append((key[0], batch_time, key[1], key[2], verdict))
-    state.update((digest, int(state_us) if state_us is not None else None, int(decided_us)))
-    yield pd.DataFrame(out, columns=["feed_id", "batch_time", "org_ref", "record_id", "verdict"])
-
-
-def verdict_stream(payload_stream: DataFrame, landed: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Streaming verdicts for SRCode rows of TPP feeds (append mode)."""
-    files = batch_files(landed, feeds).filter(F.col("format") == "TPP").select("file_id", "feed_id", "batch_time")
-    content = F.to_json(F.struct(*[F.col(c) for c in CONTENT_COLUMNS]))
-    rows = (payload_stream.filter(F.col("table_name") == "SRCode")
-                          .join(files, "file_id")
-                          .select("feed_id", "org_ref", "record_id", "file_id", "row_ord", "batch_time",
-                                  F.unix_micros(F.col("batch_time").cast("timestamp")).alias("batch_us"),
-                                  F.sha2(content, 256).alias("digest")))
-    return (rows.groupBy("feed_id", "org_ref", "record_id")
-                .applyInPandasWithState(_decide, VERDICT_SCHEMA, STATE_SCHEMA, "append",
-                                        GroupStateTimeout.NoTimeout))
+from feedhouse.sources.tables import Tables
 
 
 def run_changed_records_stream(spark: SparkSession, folder: str, out_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over every payload file in ``folder`` until caught up; return the verdicts.
 
-    ``out_dir`` holds the verdict table and the stream checkpoint, so a rerun with the
-    same ``out_dir`` resumes where the last run stopped and writes nothing twice.
+    ``out_dir`` holds the state and the stream checkpoint, so a rerun with the same ``out_dir``
+    resumes where the last run stopped and counts nothing twice.
     """
-    from feedhouse.sources.tables import Tables
+    shared_scratch(spark)
     t = Tables(spark, folder)
+    state = change_state(spark, os.path.join(out_dir, "state"))
+
+    def apply(rows: DataFrame, epoch: int) -> None:
+        if not state.has_run(f"epoch-{epoch}"):
+            apply_rows(state, srcode_rows(rows, t.landed_files, t.feeds), f"epoch-{epoch}")
+
     stream = read_table_stream(spark, folder, "payload_rows", max_files_per_trigger)
-    verdicts = verdict_stream(stream, t.landed_files, t.feeds)
-    query = (verdicts.writeStream.format("parquet").outputMode("append")
+    query = (stream.filter(F.col("table_name") == "SRCode").writeStream.foreachBatch(apply)
              .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-             .trigger(availableNow=True).start(os.path.join(out_dir, "verdicts")))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(VERDICT_SCHEMA).parquet(os.path.join(out_dir, "verdicts"))
-
-
-ship_module(__name__)
+    return state.read().select("feed_id", "batch_time", "org_ref", "record_id", "verdict")
