@@ -9,20 +9,27 @@ in ``feedhouse.operators`` and pick defaults for parameters; parameters that dep
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.operators import barts as BA
 from feedhouse.operators import batches as B
 from feedhouse.operators import bulk as K
+from feedhouse.operators import changes as C
 from feedhouse.operators import emis as E
 from feedhouse.operators import extracts as X
 from feedhouse.operators import tpp as T
 from feedhouse.operators import delivery as D
 from feedhouse.operators import monitoring as M
+from feedhouse.operators import records as RC
 from feedhouse.operators import routing as R
+from feedhouse.operators import splits as S
+from feedhouse.operators.ordering import running_positions
+from feedhouse.operators.rows import PAYLOAD_COLUMNS, rows_in_batches
 from feedhouse.session import run_folder, shared_scratch
 from feedhouse.plans import ingest as I
 from feedhouse.streaming import changed_records as CR
 from feedhouse.streaming import ingest as IS
+from feedhouse.sources.files import write_joined
 from feedhouse.sources.tables import Tables
 
 
@@ -191,8 +198,16 @@ def run_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- delivery downstream ----------------------------------------------------------------
 
-def record_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return D.record_deliveries(Tables(spark, folder).delivery_log)
+def record_deliveries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Append the attempts to the stored log below ``out_dir`` and return the state of each share."""
+    log, shares = S.delivery_tables(spark, out_dir or run_folder(spark, "deliveries"))
+    S.log_attempts(log, shares, Tables(spark, folder).delivery_log, f"attempts-{log.version()}")
+    return shares.read()
+
+
+def reconcile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return D.reconcile_deliveries(t.landed_files, t.feeds, t.delivery_log)
 
 
 def delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,8 +280,45 @@ def infer_outage_deletes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_emis_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store what orgs with a mass-delete outage were sent, correct it, and return the deletes written."""
     t = Tables(spark, folder)
-    return E.repair_emis_outages(t.agreements, t.payload_rows, t.landed_files, t.feeds, t.organisations)
+    shared_scratch(spark)
+    outages = (E.classify_outages(t.agreements, t.payload_rows, t.landed_files, t.feeds)
+               .filter("kind = 'mass_delete' and enabled_since is not null").checkpoint())
+    splits = S.split_table(spark, run_folder(spark, "repaired-splits"))
+    splits.replace(E.org_rows(t.payload_rows, t.landed_files, t.feeds).join(outages, ["feed_id", "org_guid"], "left_semi"), "received")
+    S.write_outage_deletes(splits, outages, E.infer_outage_deletes(t.agreements, t.payload_rows, t.landed_files, t.feeds), "repaired")
+    return E.with_org_codes(splits.read().filter("file_id is null"), t.organisations)
+
+
+# --- records over all extracts ------------------------------------------------------------
+
+def _record_states(spark: SparkSession, folder: str, out_dir: str | None) -> DataFrame:
+    """The last row of each record in each batch, stored below ``out_dir``."""
+    shared_scratch(spark)
+    table = RC.record_table(spark, out_dir or run_folder(spark, "records"))
+    RC.update_records(table, RC.org_records(Tables(spark, folder)), f"rows-{table.version()}")
+    return table.read()
+
+
+def build_current_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The newest row of every record that isn't deleted."""
+    return RC.current_records(_record_states(spark, folder, out_dir)).select(
+        *RC.RECORD, "file_id", "row_ord", "batch_time", "first_batch")
+
+
+def build_record_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The versions every record has had."""
+    return RC.record_history(_record_states(spark, folder, out_dir))
+
+
+def concat_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of a feed's table as one table, written with one header; the place of each row in it."""
+    t, out_dir = Tables(spark, folder), run_folder(spark, "joined-tables")
+    rows = rows_in_batches(t.payload_rows, t.landed_files, t.feeds).select("feed_id", "batch_time", *PAYLOAD_COLUMNS)
+    placed = running_positions(rows, ["feed_id", "table_name"], ["batch_time", "file_id"], "row_ord")
+    write_joined(placed.drop("batch_time"), ["feed_id", "table_name"], "pos", out_dir)
+    return placed.select("feed_id", "table_name", "file_id", "row_ord", "pos")
 
 
 # --- snapshot detection and per-share flags -------------------------------------------------
@@ -319,14 +371,26 @@ def carry_forward_orgs(spark: SparkSession, folder: str) -> DataFrame:
     return T.carry_forward_orgs(t.payload_rows, t.manifests, t.landed_files, t.feeds)
 
 
-def filter_resent_records(spark: SparkSession, folder: str) -> DataFrame:
+def filter_resent_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The verdict of every record, and below ``out_dir`` the rows to pass on and the filter's state.
+
+    With the ``out_dir`` of an earlier run, only files that came since are read.
+    """
     t = Tables(spark, folder)
-    return T.filter_resent_records(t.payload_rows, t.landed_files, t.feeds)
+    shared_scratch(spark)
+    state = C.update_filter(T.srcode_rows(t.payload_rows, t.landed_files, t.feeds),
+                            out_dir or run_folder(spark, "resent-records"))
+    return state.read().select("feed_id", "batch_time", "org_ref", "record_id", "verdict")
 
 
 def seed_hash_state(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return T.seed_hash_state(t.payload_rows, t.landed_files, t.feeds)
+    """The newest version of every record, written with one folder per org."""
+    t, out_dir = Tables(spark, folder), run_folder(spark, "seed-state")
+    seed = T.seed_hash_state(t.payload_rows, t.landed_files, t.feeds)
+    # The folders are named after a copy, as a blank org would be read back as null.
+    (seed.withColumn("org", F.col("org_ref")).repartitionByRange("org", "record_id")
+     .write.partitionBy("org").parquet(out_dir))
+    return spark.read.schema(seed.schema).parquet(out_dir)
 
 
 # --- extract dates and cutoffs -------------------------------------------------------------

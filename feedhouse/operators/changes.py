@@ -42,9 +42,9 @@ def apply_rows(state: VersionedTable, rows: DataFrame, run: str, since: int | No
     """Bring ``state`` up to date with SRCode ``rows``; the batches (feed_id, batch_time) with other verdicts now.
 
     Only records that ``rows`` name are read from the state and written to it. Verdicts are
-    compared with those of version ``since``, by default the one before this call.
+    compared with those of version ``since``, by default the one that ``run`` started from.
     """
-    before = state.version() if since is None else since
+    before = state.version_before(run) if since is None else since
     received = received_versions(rows).checkpoint()
     touched = received.select(*RECORD).distinct()
     stored = state.read().alias("s").join(touched.alias("t"), same_key("s", "t", RECORD), "left_semi")
@@ -58,9 +58,14 @@ def apply_rows(state: VersionedTable, rows: DataFrame, run: str, since: int | No
     return changed.select(*BATCH).distinct()
 
 
-def kept_rows(rows: DataFrame, state: VersionedTable) -> DataFrame:
-    """SRCode ``rows`` of records that were new or changed in their batch, repeats within the batch included."""
+def kept_rows(rows: DataFrame, state: VersionedTable, bulks: DataFrame | None = None) -> DataFrame:
+    """SRCode ``rows`` of records that were new or changed in their batch, repeats within the batch included.
+
+    Shares in ``bulks`` (feed_id, batch_time, org_ref) are full snapshots and stay whole.
+    """
     known = state.read().filter("verdict = 'unchanged'")
+    if bulks is not None:
+        known = known.join(bulks, ["feed_id", "batch_time", "org_ref"], "left_anti")
     return rows.alias("r").join(known.alias("k"), same_key("r", "k", [*RECORD, "batch_time"]), "left_anti")
 
 

@@ -47,3 +47,21 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | st
     joined = keyed.join(offsets, same).drop(offsets["_part"]).drop(*[f"_g_{c}" for c in group_cols])
     pos = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
     return joined.withColumn(name, pos).drop("_mid", "_part", "_first", "_before")
+
+
+def running_positions(df: DataFrame, group_cols: list[str], parts: list[str], place: str, name: str = "pos",
+                      block: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in its group, by ``parts`` and then ``place``.
+
+    For rows that already know their place in a part, such as a file; places may have gaps but
+    don't repeat. Nothing is sorted globally: rows are counted in blocks of ``block`` places, the
+    counts are summed up over the blocks of a group, and each block is numbered by itself.
+    """
+    blocks = df.withColumn("_block", F.floor(F.col(place) / block))
+    key = [*group_cols, *parts, "_block"]
+    earlier = Window.partitionBy(*group_cols).orderBy(*parts, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (blocks.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    within = F.row_number().over(Window.partitionBy(*key).orderBy(place))
+    return (blocks.withColumn("_within", within).join(counts, key)
+            .withColumn(name, (F.col("_before") + F.col("_within")).cast("long")).drop("_block", "_before", "_within"))

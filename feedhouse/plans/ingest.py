@@ -72,14 +72,15 @@ def plan_files(t: Tables) -> DataFrame:
                         .alias("batch_id"), "batch_time", "generation", "file_id", "path", "file_type", "size")
 
 
-def share_rows(t: Tables, files: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def share_rows(t: Tables, files: DataFrame, unsent: DataFrame | None = None) -> DataFrame:
     """Payload rows of ``files`` with their batch id and owning org, after every row filter.
 
     Org rules as in the split job (directory GUIDs with an activated agreement for EMIS,
     org refs for TPP, file-name orgs for Vision and Adastra, the feed's org for BHRUT
     and Barts), minus ignored orgs. TPP SRCode rows must be controlled by the receiving
-    org and be new or changed against what it got from earlier files of ``history``
-    (``files`` by default). Shared tables keep one copy per batch under the ``_shared`` org.
+    org and be new or changed against what it got before: ``unsent`` lists them (file_id,
+    row_ord); without it, they are found by comparing ``files`` with each other. Shared tables
+    keep one copy per batch under the ``_shared`` org.
     """
     rows = rows_in_batches(_rows_of(t, files), t.landed_files, t.feeds, columns=PAYLOAD_COLUMNS)
     rows = rows.join(files.select("file_id", "batch_id", "generation"), "file_id")
@@ -89,8 +90,9 @@ def share_rows(t: Tables, files: DataFrame, history: DataFrame | None = None) ->
     # Only SRCode rows are filtered further, so only they meet the row-key join;
     # every other row passes straight through without another shuffle.
     srcode = (F.col("format") == "TPP") & (F.col("table_name") == "SRCode")
-    unsent = unsent_codes(t, history if history is not None else files)
-    codes = owned.filter(srcode).join(unsent, ["file_id", "row_ord"], "left_semi")
+    if unsent is None:
+        unsent = T.unsent_rows(*allowed_codes(t, files))
+    codes = owned.filter(srcode).join(unsent.select("file_id", "row_ord"), ["file_id", "row_ord"], "left_semi")
     owned = owned.filter(~srcode).unionByName(codes)
     cols = ["feed_id", "batch_id", "org_code", "table_name", "file_id", "row_ord", *PAYLOAD_COLUMNS[3:]]
     return owned.select(*cols).unionByName(common.select(*cols))
@@ -100,15 +102,15 @@ def _rows_of(t: Tables, files: DataFrame) -> DataFrame:
     return t.payload_rows.join(files.select("file_id"), "file_id", "left_semi")
 
 
-def unsent_codes(t: Tables, files: DataFrame) -> DataFrame:
-    """(file_id, row_ord) of the SRCode rows of ``files`` that their org may hold and does not have yet."""
+def allowed_codes(t: Tables, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The SRCode rows of ``files`` that their org may hold, and the shares that are full snapshots."""
     payload, feeds = _rows_of(t, files), t.feeds.filter(F.col("format") == "TPP")
     controlled = R.filter_controlled_rows(payload, t.registrations, t.landed_files, feeds).select("file_id", "row_ord")
     allowed = T.srcode_rows(payload, t.landed_files, feeds).join(controlled, ["file_id", "row_ord"], "left_semi")
     content = K.detect_bulk_by_content(payload, t.landed_files, feeds, t.organisations)
     bulks = (T.detect_bulk_by_manifest(content, t.manifests, t.landed_files, feeds).filter("bypass_filter")
              .select("feed_id", "batch_time", F.col("org_code").alias("org_ref")))
-    return T.unsent_rows(allowed, bulks).select("file_id", "row_ord")
+    return allowed, bulks
 
 
 def write_shares(rows: DataFrame, out_dir: str) -> None:

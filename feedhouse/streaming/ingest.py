@@ -9,8 +9,11 @@ files they held.
 
 Restarting with the same ``out_dir`` resumes from the stream checkpoint. A batch is
 written again, in place and as a whole, only if a file was added to it since (listings may
-reach the stream out of order) or if the run stopped before noting it, so nothing is lost
-or repeated.
+reach the stream out of order), if such a file changed what counts as already sent in it, or
+if the run stopped before noting it, so nothing is lost or repeated.
+
+Which SRCode records an org already has is kept as stored state (``operators.changes``), so a
+micro-batch reads the codes of its own batches and not the history.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedhouse.operators import changes as C
 from feedhouse.operators.batches import GENERATION_GAP
 from feedhouse.plans import ingest as I
 from feedhouse.session import shared_scratch
@@ -68,8 +72,14 @@ def process_listing_batch(spark: SparkSession, folder: str, out_dir: str, listed
         todo = complete_batches(plan, files, newest).join(done, [*BATCH, "file_set"], "left_anti").checkpoint()
         if todo.isEmpty():
             return
-        ready = files.join(plan.filter("state = 'ready'"), BATCH, "left_semi")
-        I.write_shares(I.share_rows(t, files.join(todo, BATCH, "left_semi"), history=ready), out_dir)
+        state = C.change_state(spark, os.path.join(out_dir, "sent_codes"))
+        received, _ = I.allowed_codes(t, files.join(todo, BATCH, "left_semi"))
+        moved = C.apply_rows(state, received, f"epoch-{epoch}")
+        written = done.select(*BATCH).distinct().join(todo, BATCH, "left_anti")
+        again = plan.join(moved, ["feed_id", "batch_time"], "left_semi").join(written, BATCH, "left_semi").select(*BATCH)
+        due = files.join(todo.select(*BATCH).unionByName(again), BATCH, "left_semi").checkpoint()
+        allowed, bulks = I.allowed_codes(t, due)
+        I.write_shares(I.share_rows(t, due, C.kept_rows(allowed, state, bulks)), out_dir)
     todo.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(done_path)
 
 

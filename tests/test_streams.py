@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from feedhouse import jobs
@@ -65,3 +67,38 @@ def test_ingest_stream_loses_no_file_that_arrives_in_a_later_part(spark, data_ro
     cols = ["feed_id", "batch_id", "org_code", "table_name", "rows"]
     want = batch.join(streamed.select("feed_id", "batch_id").distinct(), ["feed_id", "batch_id"], "left_semi")
     assert _rows(streamed.select(*cols)) == _rows(want.select(*cols))
+
+
+def test_a_late_code_file_changes_what_later_batches_pass_on(spark, data_root):
+    """Made-up re-sends: each SRCode file comes again, unchanged, in the place of the feed's next one."""
+    source, folder = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="late-")
+    for name in TABLES:
+        if name not in ("landed_files", "payload_rows"):
+            os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    listing = pq.read_table(f"{source}/landed_files.parquet").to_pandas()
+    codes = listing[listing["path"].str.endswith("/SRCode.csv")].drop_duplicates("path").sort_values("path")
+    following = codes.groupby("feed_id")["file_id"].shift(-1)
+    payload = pq.read_table(f"{source}/payload_rows.parquet").to_pandas()
+    first = payload[payload["file_id"].isin(codes["file_id"])]
+    resent = first.assign(file_id=first["file_id"].map(dict(zip(codes["file_id"], following))),
+                          row_ord=first["row_ord"] + 1_000_000).dropna(subset=["file_id"])
+    schema = pq.read_schema(f"{source}/payload_rows.parquet")
+    both = pd.concat([payload, resent]).astype({"file_id": "int64"})
+    pq.write_table(pa.Table.from_pandas(both, schema, preserve_index=False), f"{folder}/payload_rows.parquet")
+
+    late = listing["file_id"].isin(codes["file_id"].iloc[::3])
+    os.mkdir(f"{folder}/landed_files.parquet")
+    schema = pq.read_schema(f"{source}/landed_files.parquet")
+    for arrival, part in enumerate((listing[~late], listing[late])):
+        path = f"{folder}/landed_files.parquet/part-{arrival}.parquet"
+        pq.write_table(pa.Table.from_pandas(part, schema, preserve_index=False), path)
+        os.utime(path, (1_700_000_000 + arrival, 1_700_000_000 + arrival))
+    out = tempfile.mkdtemp(prefix="ingest-late-")
+    streamed = IS.run_ingest_stream(spark, folder, out, max_files_per_trigger=1)
+    fresh = tempfile.mkdtemp(prefix="ingest-")
+    I.ingest_extract_batches(Tables(spark, folder), fresh)
+    key = ["feed_id", "batch_id", "org_code", "table_name", "file_id", "row_ord"]
+    done = streamed.select("feed_id", "batch_id").distinct()
+    want = I.read_shares(spark, fresh).join(done, ["feed_id", "batch_id"], "left_semi").filter("table_name = 'SRCode'")
+    got = I.read_shares(spark, out).filter("table_name = 'SRCode'")
+    assert _rows(got.select(*key)) == _rows(want.select(*key)) and got.count()
