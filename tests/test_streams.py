@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from feedhouse import jobs
 from feedhouse.plans import ingest as I
@@ -69,8 +70,13 @@ def test_ingest_stream_loses_no_file_that_arrives_in_a_later_part(spark, data_ro
     assert _rows(streamed.select(*cols)) == _rows(want.select(*cols))
 
 
-def test_a_late_code_file_changes_what_later_batches_pass_on(spark, data_root):
-    """Made-up re-sends: each SRCode file comes again, unchanged, in the place of the feed's next one."""
+def test_a_late_code_file_changes_what_later_batches_pass_on(spark, data_root, monkeypatch):
+    """Made-up re-sends: each SRCode file comes again, unchanged, with the feed's next one.
+
+    Batches of the test tables that checks would hold back are let through, as few hold codes.
+    """
+    plan = I.plan_batches
+    monkeypatch.setattr(I, "plan_batches", lambda t: plan(t).withColumn("state", F.lit("ready")))
     source, folder = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="late-")
     for name in TABLES:
         if name not in ("landed_files", "payload_rows"):
@@ -99,6 +105,7 @@ def test_a_late_code_file_changes_what_later_batches_pass_on(spark, data_root):
     I.ingest_extract_batches(Tables(spark, folder), fresh)
     key = ["feed_id", "batch_id", "org_code", "table_name", "file_id", "row_ord"]
     done = streamed.select("feed_id", "batch_id").distinct()
+    assert streamed.select("epoch").distinct().count() > 1
     want = I.read_shares(spark, fresh).join(done, ["feed_id", "batch_id"], "left_semi").filter("table_name = 'SRCode'")
     got = I.read_shares(spark, out).filter("table_name = 'SRCode'")
     assert _rows(got.select(*key)) == _rows(want.select(*key)) and got.count()
