@@ -8,9 +8,10 @@ enough, given the agreeing values so far, falls below ``miss``. What survives is
 the full sets.
 
 Each document is first compared with the few others that most of its bands name as their first
-member, which ties a large group of copies together at the cost of a few pairs each. Only
-members of a band that are still apart are then compared with each other, in blocks where
-there are many.
+member, which ties a large group of copies together at the cost of a few pairs each. In crowded
+bands, what is left over is then compared with the members it agrees with most. Only members
+of a band that are still apart after that are compared with each other, in blocks where there
+are many.
 """
 
 from __future__ import annotations
@@ -165,22 +166,30 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, printed: DataFrame, shingle: i
     return pairs.filter(100 * shared >= percent * (both - shared)).select("a", "b")
 
 
-def _across(members: DataFrame, percent: int, miss: float) -> DataFrame:
+def _across(members: DataFrame, percent: int, miss: float, nearest: int | None = None) -> DataFrame:
     """Likely pairs (a, b) of ``members`` (band, node, root, n_shingles, signature) of one band with different roots.
 
-    Each member of a crowded band goes to as many groups as the band has blocks, so that every
+    With ``nearest``, only members outside a group's largest root are paired, each with so many
+    of those that agree with it most. Each member of a crowded band goes to as many groups as the band has blocks, so that every
     two blocks meet in one group of bounded size.
     """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         prints, sizes = _signatures(group["signature"]), group["n_shingles"].to_numpy()
         nodes, roots, blocks = (group[c].to_numpy() for c in ("node", "root", "block"))
-        found = []
-        for i in np.flatnonzero(blocks == blocks.min()):
+        two, found = blocks.min() < blocks.max(), []
+        if nearest:
+            names, which, times = np.unique(roots, return_inverse=True, return_counts=True)
+            asking = np.flatnonzero(which != times.argmax())
+        else:
+            asking = np.flatnonzero(blocks == blocks.min())
+        for i in asking:
             # Two different blocks meet here, or one block meets itself.
-            other = (blocks != blocks[i]) if blocks.min() < blocks.max() else np.arange(len(nodes)) > i
+            other = blocks != blocks[i] if two else np.full(len(nodes), True) if nearest else np.arange(len(nodes)) > i
             fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
             near = np.flatnonzero(other & fits & (roots != roots[i]))
             near = near[still_possible(prints[i:i + 1], prints[near], percent / 100, miss)]
+            if nearest:
+                near = near[np.argsort((prints[near] != prints[i]).sum(axis=1), kind="stable")[:nearest]]
             found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[near]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
@@ -215,11 +224,17 @@ def set_groups(docs: DataFrame, shingle: int = 4, percent: int = 80, miss: float
     stars = named.groupBy("node").agg(most.alias("most")).select(F.col("node").alias("a"), F.explode("most.first").alias("b"))
     links = _confirmed(_likely(stars, points, percent, miss), docs, printed, shingle, percent).checkpoint()
 
-    placed = (met.join(connected_components(links), "node", "left")
-              .select("band", "node", F.coalesce("root", "node").alias("root")))
-    apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
-             .filter("low < high").select("band", "n"))
-    split = placed.join(apart, "band").checkpoint()
+    def still_apart(crowded: bool) -> DataFrame:
+        """Members of bands in which not all are linked yet: of those with many members, or all."""
+        placed = (met.join(connected_components(links), "node", "left")
+                  .select("band", "node", F.coalesce("root", "node").alias("root")))
+        apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+                 .filter("low < high").filter(F.col("n") > (CROWDED if crowded else 0)).select("band", "n"))
+        return placed.join(apart, "band").checkpoint()
+
+    strays = _across(still_apart(True).join(points.drop("bands"), "node"), percent, miss, LEADERS)
+    links = links.unionByName(_confirmed(strays, docs, printed, shingle, percent)).checkpoint()
+    split = still_apart(False)
     few = split.filter(F.col("n") <= CROWDED)
     pairs = (few.alias("x").join(few.alias("y"), "band").filter("x.root < y.root")
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
