@@ -1,9 +1,10 @@
 """Removal of repeated lines, copies with one word changed included.
 
 Equal lines meet by their hash, whatever their length. Lines within one word of each other
-(changed, added or left out) become equal once that word is deleted, so every one-word deletion of a line is emitted as a hashed key and equal
-keys meet. Only lines that share half their words with another line can have such a
-partner, and only those emit keys. The earliest line, by doc_id and position, stays.
+(changed, added or left out) become equal once that word is deleted, so one-word deletions
+are emitted as hashed keys and equal keys meet. Only lines that share half their words with
+another line can have such a partner; only those emit keys, and only for words outside the
+shared half. The earliest line, by doc_id and position, stays.
 """
 
 from __future__ import annotations
@@ -11,87 +12,115 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.session import shared_scratch
+from feedhouse.session import run_folder
 
 # One word in five is the largest share of a line that may differ; equal lines need no minimum.
 MIN_WORDS = 5
 _WHITE = " \t\n\x0b\f\r"
 
 
+def _key() -> Column:
+    """A 128-bit key of ``line``."""
+    return F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that holds a word, with its place, its number of words and a 128-bit key."""
-    at = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """Every line that holds a word, with its place, its number of words and a 128-bit key.
+
+    ``whole`` is a hash of the text, which tells apart rows that share a doc_id.
+    """
+    at = docs.select("doc_id", F.xxhash64("text").alias("whole"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (at.filter(F.ltrim("line", F.lit(_WHITE)) != "")
             .withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-            .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))))
+            .withColumn("key", _key()))
 
 
 def _half_keys() -> Column:
     """Hashes of the first and last half of a line, for its own length and for one word less.
 
-    If one word differs, one of the halves does not hold it.
+    If one word differs, one of the halves does not hold it. The lowest bit tells the last half
+    from the first.
     """
     halves = [F.floor(F.col("n") / 2).cast("int"), F.floor((F.col("n") - 1) / 2).cast("int")]
     keys = []
     for h in halves:
-        first = F.call_function("substring_index", F.col("line"), F.lit(" "), h)
-        last = F.call_function("substring_index", F.col("line"), F.lit(" "), -h)
-        keys += [F.xxhash64(F.lit("first"), first), F.xxhash64(F.lit("last"), last)]
+        for last, side in enumerate((h, -h)):
+            half = F.xxhash64(F.call_function("substring_index", F.col("line"), F.lit(" "), side))
+            keys.append(half.bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(last)))
     return F.array_distinct(F.array(*keys))
 
 
-def _without(words: Column, i: Column) -> Column:
-    """The line with its ``i``-th word (from 1) left out; all of it for 0."""
-    rest = F.concat(F.slice(words, F.lit(1), F.greatest(i - 1, F.lit(0))), F.slice(words, i + 1, F.size(words)))
-    return F.array_join(rest, " ")
-
+def _hopeful_lines(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFrame:
+    """The distinct lines that share half their words with another, numbered in order of their places.
 
-def _hopeful_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``key``, ``first`` and ``words`` of the distinct lines that share half their words with another."""
-    halves = distinct.select("key", "first", F.explode("halves").alias("half"))
+    ``front`` and ``back`` tell which half is shared.
+    """
+    halves = distinct.select("first.doc_id", "first.line_no", "key.a", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    hopeful = halves.join(shared, "half").groupBy("key").agg(F.min("first").alias("first"))
-    # Each line is fetched once, from the document that has it first.
-    wanted = hopeful.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first", "key")).alias("w"))
-    return (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
-            .select(F.split("text", "\n").alias("all"), F.explode("w").alias("w"))
-            .select("w.key", "w.first", F.split(F.col("all")[F.col("w.first.line_no")], " ").alias("words")))
+    hopeful = halves.join(shared, "half").groupBy("doc_id", "line_no", "a").agg(
+        F.bool_or(F.col("half") % 2 == 0).alias("front"), F.bool_or(F.col("half") % 2 != 0).alias("back"))
+    # Each line is fetched once, from the document that has it first. The table is stored before
+    # the join, so that Spark knows its size and sends texts around only if it is large.
+    wanted = hopeful.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "a", "front", "back")).alias("w"))
+    fetched = (docs.select("doc_id", "text").join(_stored(wanted, f"{folder}/wanted"), "doc_id")
+               .select("doc_id", F.split("text", "\n").alias("all"), F.explode("w").alias("w"))
+               .select("doc_id", "w.*", F.get("all", F.col("w.line_no")).alias("line"))
+               .filter(F.xxhash64("line") == F.col("a")))
+    numbered = fetched.drop("a").orderBy("doc_id", "line_no").withColumn("id", F.monotonically_increasing_id())
+    return _stored(numbered, f"{folder}/lines")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """The hashed keys of each line: itself, and for each word the line without it.
+    """The hashed keys of each line: itself, and for words outside its shared half the line without it.
 
     A deletion is keyed twice: alone, to meet a line that never had the word, and with its
-    position, to meet a line that has another word there.
+    position, to meet a line that has another word there. ``kind`` is 0 for a whole line, 1 for
+    a deletion and 2 for one with its position.
     """
-    deleted = F.transform(F.sequence(F.lit(0), F.size("words")), lambda i: F.xxhash64(_without(F.col("words"), i)))
-    placed = lines.select("key", "first", F.posexplode(deleted).alias("place", "variant"))
+    words = lines.select("id", "front", "back", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words"))
+    n = F.size("words")
+    half = F.floor((n - 1) / 2).cast("int")
+    places = F.sequence(F.when(F.col("back"), 1).otherwise(half + 1), F.when(F.col("front"), n).otherwise(n - half))
+
+    def without(i: Column) -> Column:
+        return F.xxhash64(F.concat(F.slice("words", F.lit(1), i - 1), F.slice("words", i + 1, n)))
+
+    parts = words.select("id", F.explode(F.transform(places, lambda i: F.struct(i.alias("place"), without(i).alias("v")))).alias("p"))
+    keyed = parts.select("id", F.explode(F.array(
+        F.struct(F.lit(1).alias("kind"), F.col("p.v").alias("variant")),
+        F.struct(F.lit(2).alias("kind"), F.xxhash64("p.v", "p.place").alias("variant")))).alias("k")).select("id", "k.*")
+    return keyed.unionByName(words.select("id", F.lit(0).alias("kind"), F.xxhash64("words").alias("variant")))
 
-    def kind(name: str, variant: Column) -> Column:
-        return F.struct(F.lit(name).alias("kind"), variant.alias("variant"))
 
-    kinds = F.when(F.col("place") == 0, F.array(kind("whole", F.col("variant")))).otherwise(
-        F.array(kind("part", F.col("variant")), kind("changed", F.xxhash64("variant", "place"))))
-    return placed.select("key", "first", "place", F.explode(kinds).alias("v")).select("key", "first", "place", "v.*")
+def _one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two different arrays of words are equal but for one word changed, added or left out."""
+    at = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+    rest = [F.slice(x, at + F.when(F.size(x) >= F.size(y), 1).otherwise(0), F.size(x)) for x, y in ((a, b), (b, a))]
+    return F.when(at > 0, (F.abs(F.size(a) - F.size(b)) <= 1) & (rest[0] == rest[1])).otherwise(False)
 
 
-def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def near_repeats(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFrame:
     """Keys of distinct lines that have an earlier line within one word of them."""
-    lines = _hopeful_lines(docs, distinct).checkpoint()
+    lines = _hopeful_lines(docs, distinct, folder)
     found = _variants(lines)
     # Equal keys meet through the earliest line of each kind, so a group never forms pairs.
-    earliest = found.groupBy("variant").agg(*[
-        F.min(F.when(F.col("kind") == kind, F.struct("first", F.col("key").alias("other"), F.col("place").alias("at"))))
-        .alias(kind) for kind in ("whole", "part", "changed")]).filter(
-        "changed IS NOT NULL OR (whole IS NOT NULL AND part IS NOT NULL)")
-    partner = (F.when(F.col("kind") == "whole", F.col("part")).when(F.col("kind") == "part", F.col("whole"))
-               .otherwise(F.col("changed")))
-    pairs = (found.join(earliest, "variant").select("key", "first", "place", partner.alias("p"))
-             .filter(F.col("p.first") < F.col("first")).select("key", "place", "p.other", "p.at"))
-    texts = lines.select("key", "words")
-    same = _without(F.col("words"), F.col("place")) == _without(F.col("other_words"), F.col("at"))
-    return (pairs.join(texts, "key").join(texts.toDF("other", "other_words"), "other")
-            .filter(same).select("key").distinct())
+    of_kind = [F.when(F.col("kind") == kind, F.col("id")) for kind in range(3)]
+    earliest = found.groupBy("variant").agg(
+        *[F.min(ids).alias(name) for ids, name in zip(of_kind, ("whole", "part", "changed"))],
+        F.max(of_kind[2]).alias("last_changed")).filter("changed < last_changed OR (whole IS NOT NULL AND part IS NOT NULL)")
+    partner = F.when(F.col("kind") == 0, F.col("part")).when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("changed"))
+    pairs = (found.join(earliest.drop("last_changed"), "variant").select("id", partner.alias("other"))
+             .filter("other < id").distinct())
+    place, words = F.struct("doc_id", "line_no").alias("place"), F.split("line", " ").alias("words")
+    texts = lines.select("id", place, words, _key().alias("key"))
+    others = lines.select(F.col("id").alias("other"), place.alias("other_place"), words.alias("other_words"))
+    return (pairs.join(texts, "id").join(others, "other").filter(F.col("other_place") < F.col("place"))
+            .filter(_one_word_apart(F.col("words"), F.col("other_words"))).select("key").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -99,23 +128,31 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     A line is taken out if an earlier line equals it or, from ``min_words`` words on, differs
     from it by one word; this is judged on the input, whatever becomes of the earlier line.
-    Blank lines always stay. Null texts stay null. Rows that share a doc_id count as one document;
-    those without a doc_id come first, and only equal lines are sought in them.
+    Blank lines always stay. Null texts stay null. Rows that share a doc_id count as one document,
+    so lines at the same place of theirs are not compared; those without a doc_id come first, and only equal lines are sought in them. A column named
+    ``n_removed_lines`` is replaced; other columns stay as they are, whatever their names.
     """
-    shared_scratch(docs.sparkSession)
+    folder = run_folder(docs.sparkSession, "lines")
     lines = _lines(docs)
     # A line without halves meets its equals only.
     halves = F.when(F.col("n") >= min_words, _half_keys()).alias("halves")
-    distinct = (lines.select("doc_id", "line_no", "key", halves).groupBy("key", "halves")
-                .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("times")).checkpoint())
-    near = near_repeats(docs, distinct).withColumn("near", F.lit(True))
+    distinct = _stored(lines.select("doc_id", "line_no", "key", halves).groupBy("key").agg(
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("times"),
+        F.first("halves").alias("halves")), f"{folder}/distinct")
+    near = near_repeats(docs, distinct, folder).withColumn("near", F.lit(True))
     # Only lines that occur again, or are near an earlier one, can lose a place.
     judged = distinct.select("key", "first", "times").join(near, "key", "left").filter("times > 1 OR near")
-    removed = (lines.select("doc_id", "line_no", "key").join(judged, "key")
+    removed = (lines.select("doc_id", "whole", "line_no", "key").join(judged, "key")
                .filter(F.col("near").isNotNull() | ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    return (docs.join(removed.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(removed["_id"]), "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)))
-            .drop("_id", "_gone"))
+               .groupBy("doc_id", "whole").agg(F.collect_set("line_no").alias("gone")))
+    rows = docs.select(F.struct("*").alias("doc"))
+    joined = rows.join(removed, rows["doc.doc_id"].eqNullSafe(removed["doc_id"])
+                       & (F.xxhash64(rows["doc.text"]) == removed["whole"]), "left").select(
+        "doc", "gone", F.when(F.col("gone").isNotNull(), F.split("doc.text", "\n")).alias("all"))
+    # Line numbers are subtracted as sets, which takes linear time in texts of any length.
+    left = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), F.col("gone"))
+    kept = F.array_join(F.transform(left, lambda i: F.get("all", i)), "\n")
+    columns = {c: F.col("doc")[c] for c in docs.columns}
+    columns["text"] = F.when(F.col("gone").isNull(), columns["text"]).otherwise(kept)
+    columns["n_removed_lines"] = F.coalesce(F.size("gone"), F.lit(0))
+    return joined.select(*[value.alias(c) for c, value in columns.items()])
