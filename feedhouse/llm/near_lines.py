@@ -59,10 +59,10 @@ def _hopeful_lines(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFra
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     hopeful = halves.join(shared, "half").groupBy("doc_id", "line_no", "a").agg(
         F.bool_or(F.col("half") % 2 == 0).alias("front"), F.bool_or(F.col("half") % 2 != 0).alias("back"))
-    # Each line is fetched once, from the document that has it first. The table is stored before
-    # the join, so that Spark knows its size and sends texts around only if it is large.
+    # Each line is fetched once, from the document that has it first. The join is a merge at every
+    # size, so that disk and time grow in step with the input.
     wanted = hopeful.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "a", "front", "back")).alias("w"))
-    fetched = (docs.select("doc_id", "text").join(_stored(wanted, f"{folder}/wanted"), "doc_id")
+    fetched = (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
                .select("doc_id", F.split("text", "\n").alias("all"), F.explode("w").alias("w"))
                .select("doc_id", "w.*", F.get("all", F.col("w.line_no")).alias("line"))
                .filter(F.xxhash64("line") == F.col("a")))
