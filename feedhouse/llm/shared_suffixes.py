@@ -176,17 +176,19 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
         cuts = np.searchsorted(bucket[order], np.arange(len(splitters) + 2))
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order))
-        note = np.stack([grams.doc, grams.at, rank[which]]).astype(np.int64).tobytes()
-        note += np.ascontiguousarray(earliest[which]).tobytes()
+        note = np.stack([grams.doc, grams.at, rank[which]]).astype(np.int32).tobytes() + earliest[order].tobytes()
         return messages([(own(block), block, note),
                          *((i, block, body[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)])
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         ids, texts = block_documents(table)
         note, answers = notes(replies)
-        doc, at, which, earliest = np.frombuffer(note, dtype=np.int64).reshape(4, -1)
         bits = np.unpackbits(np.frombuffer(b"".join(answers), dtype=np.uint8).reshape(-1, -(-(before + 1) // 8)),
                              axis=1, count=before + 1).astype(bool)
+        # Three numbers for each gram, then the first document of each surrounding.
+        numbers = len(note) - 8 * len(bits)
+        doc, at, which = np.frombuffer(note[:numbers], dtype=np.int32).reshape(3, -1).astype(np.int64)
+        earliest = np.frombuffer(note[numbers:], dtype=np.int64)[which]
         edges, rows = np.searchsorted(doc, np.arange(len(texts) + 1)), []
         for i, (text, a, b) in enumerate(zip(texts, edges, edges[1:])):
             # A later document of the same block has the whole surroundings in common.
