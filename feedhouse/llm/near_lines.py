@@ -107,7 +107,7 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 def near_repeats(docs: DataFrame, distinct: DataFrame, folder: str) -> DataFrame:
     """Keys of distinct lines that have an earlier line within one word of them."""
     lines = _hopeful_lines(docs, distinct, folder)
-    found = _variants(lines)
+    found = _stored(_variants(lines), f"{folder}/variants")  # read twice, and costly to hash
     # Equal keys meet through the earliest line of each kind, so a group never forms pairs.
     of_kind = [F.when(F.col("kind") == kind, F.col("id")) for kind in range(3)]
     earliest = found.groupBy("variant").agg(
