@@ -16,6 +16,7 @@ are many.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import blake2b
 from math import comb
@@ -36,6 +37,8 @@ BATCH = 32
 LEADERS = 3
 # A band with more members that are apart is compared in blocks of up to so many.
 CROWDED, BLOCK = 40, 1000
+# Full sets that a Python worker holds at once.
+HANDED_ON = 500
 # Ids that are sent to every task, 8 bytes each; more of them are joined by a shuffle.
 SENT_TO_ALL = 1_000_000
 
@@ -130,9 +133,12 @@ def _full_sets(text: Column, shingle: int) -> Column:
     """The name and the shingles of each text."""
 
     @F.pandas_udf("node long, shingles array<long>")
-    def compute(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_hashes(t, shingle) for t in texts]
-        return pd.DataFrame({"node": [_set_name(s) for s in sets], "shingles": [_signed(s) for s in sets]})
+    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Sets are larger than their texts, so they are handed on a few at a time.
+        for texts in batches:
+            for i in range(0, len(texts), HANDED_ON):
+                sets = [shingle_hashes(t, shingle) for t in texts.iloc[i:i + HANDED_ON]]
+                yield pd.DataFrame({"node": [_set_name(s) for s in sets], "shingles": [_signed(s) for s in sets]})
 
     return compute(text)
 
