@@ -29,6 +29,7 @@ from feedhouse.session import run_folder, shared_scratch
 from feedhouse.plans import ingest as I
 from feedhouse.streaming import changed_records as CR
 from feedhouse.streaming import ingest as IS
+from feedhouse.sources import raw_text as RT
 from feedhouse.sources.files import write_joined
 from feedhouse.sources.tables import Tables
 
@@ -321,6 +322,15 @@ def concat_tables(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("feed_id", "table_name", "file_id", "row_ord", "pos")
 
 
+def load_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The records in the text lines of all suppliers' files, written as one table per format and file type.
+
+    Records that fit no layout go to a quarantine table with their text.
+    """
+    t = Tables(spark, folder)
+    return RT.load_extracts(t.raw_lines, t.raw_files, t.layouts, t.feeds, run_folder(spark, "raw-extracts"))
+
+
 # --- snapshot detection and per-share flags -------------------------------------------------
 
 def detect_bulk_by_content(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,6 +365,12 @@ def missing_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
     return T.missing_manifest_files(t.manifests, t.landed_files, t.feeds)
 
 
+def find_unsent_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that vanished from a full TPP table without a delete."""
+    t = Tables(spark, folder)
+    return T.find_unsent_deletes(t.payload_rows, t.manifests, t.landed_files, t.feeds, t.organisations)
+
+
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return T.coverage_gaps(t.manifests, t.landed_files, t.feeds)

@@ -65,3 +65,21 @@ def running_positions(df: DataFrame, group_cols: list[str], parts: list[str], pl
     within = F.row_number().over(Window.partitionBy(*key).orderBy(place))
     return (blocks.withColumn("_within", within).join(counts, key)
             .withColumn(name, (F.col("_before") + F.col("_within")).cast("long")).drop("_block", "_before", "_within"))
+
+
+def running(df: DataFrame, group_cols: list[str], place: str, name: str, value: Column, how: str = "sum",
+            block: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the sum or (``how="max"``) the greatest ``value`` of its group's rows up to each row, by ``place``.
+
+    Null values don't count. As in ``running_positions``, only one value per block of places is summed
+    up over a whole group, so many tasks share one large group.
+    """
+    total, both = {"sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))), "max": (F.max, F.greatest)}[how]
+    blocks = df.withColumn("_value", value).withColumn("_block", F.floor(F.col(place) / block))
+    key = [*group_cols, "_block"]
+    earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (blocks.groupBy(*key).agg(total("_value").alias("_own"))
+              .withColumn("_before", total("_own").over(earlier)).drop("_own"))
+    within = Window.partitionBy(*key).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    return (blocks.withColumn("_within", total("_value").over(within)).join(before, key)
+            .withColumn(name, both(F.col("_before"), F.col("_within"))).drop("_value", "_block", "_before", "_within"))

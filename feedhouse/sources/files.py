@@ -36,12 +36,13 @@ class Dialect:
     quote: str | None = '"'
     quote_all: bool = False
     encoding: str = "UTF-8"
+    padded: bool = False  # spaces around a value don't belong to it
 
 
 # Each format's dialect: separator, header row, quoting and encoding.
 DIALECTS = {
     "EMIS": Dialect(",", True),
-    "EMISCUSTOM": Dialect("\t", False, quote=None),
+    "EMISCUSTOM": Dialect("\t", False, quote=None, padded=True),
     "TPP": Dialect(",", True, quote_all=True, encoding="windows-1252"),
     "VISION": Dialect(",", False),
     "ADASTRA": Dialect("|", False, quote_all=True),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "feeds", "organisations", "landed_files", "payload_rows", "agreements", "manifests",
-    "registrations", "delivery_log", "poll_runs", "error_log",
+    "registrations", "delivery_log", "poll_runs", "error_log", "raw_files", "raw_lines", "layouts",
 )
 
 
