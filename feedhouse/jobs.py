@@ -21,6 +21,7 @@ from feedhouse.operators import tpp as T
 from feedhouse.operators import delivery as D
 from feedhouse.operators import monitoring as M
 from feedhouse.operators import records as RC
+from feedhouse.operators import registers as G
 from feedhouse.operators import routing as R
 from feedhouse.operators import splits as S
 from feedhouse.operators.ordering import running_positions
@@ -30,7 +31,7 @@ from feedhouse.plans import ingest as I
 from feedhouse.streaming import changed_records as CR
 from feedhouse.streaming import ingest as IS
 from feedhouse.sources import raw_text as RT
-from feedhouse.sources.files import write_joined
+from feedhouse.sources.files import create_files, write_joined
 from feedhouse.sources.tables import Tables
 
 
@@ -50,9 +51,12 @@ def current_listing(spark: SparkSession, folder: str) -> DataFrame:
     return B.current_listing(Tables(spark, folder).landed_files)
 
 
-def quarantine_unknown_files(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_unknown_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All unknown files recorded below ``out_dir``; each name raises one alert there."""
     t = Tables(spark, folder)
-    return B.quarantine_unknown_files(t.landed_files, t.feeds)
+    sightings, alerts = G.unknown_file_tables(spark, out_dir or run_folder(spark, "unknown-files"))
+    G.record_unknown_files(sightings, alerts, B.unknown_sightings(t.landed_files, t.feeds), f"listing-{sightings.version()}")
+    return B.quarantine_unknown_files(sightings.read())
 
 
 def expire_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +132,12 @@ def route_tables(spark: SparkSession, folder: str) -> DataFrame:
     return R.route_tables(t.payload_rows, t.landed_files, t.feeds)
 
 
-def route_via_parent(spark: SparkSession, folder: str) -> DataFrame:
+def route_via_parent(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The org of each child row; rows without a parent are errors, written below ``out_dir``, a new folder."""
     t = Tables(spark, folder)
-    return R.route_via_parent(t.payload_rows, t.landed_files, t.feeds)
+    routed = R.route_via_parent(t.payload_rows, t.landed_files, t.feeds)
+    R.parent_route_findings(routed).write.parquet(f"{out_dir or run_folder(spark, 'parent-routes')}/errors")
+    return routed
 
 
 def replicate_shared_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +145,13 @@ def replicate_shared_tables(spark: SparkSession, folder: str) -> DataFrame:
     return R.replicate_shared_tables(t.payload_rows, t.landed_files, t.feeds, t.organisations)
 
 
-def pad_empty_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return R.pad_empty_outputs(t.payload_rows, t.landed_files, t.feeds, t.organisations)
+def pad_empty_outputs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The tables that orgs lack in a batch; a file for each is created below ``out_dir``."""
+    shared_scratch(spark)
+    t, out_dir = Tables(spark, folder), out_dir or run_folder(spark, "padded-files")
+    padded = R.pad_empty_outputs(t.payload_rows, t.landed_files, t.feeds, t.organisations).checkpoint()
+    create_files(R.padding_files(padded, [c for c in PAYLOAD_COLUMNS if c not in ("file_id", "row_ord", "table_name")]), out_dir)
+    return padded
 
 
 def check_split_uniformity(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,9 +179,15 @@ def filter_controlled_rows(spark: SparkSession, folder: str) -> DataFrame:
     return R.filter_controlled_rows(t.payload_rows, t.registrations, t.landed_files, t.feeds)
 
 
-def upsert_org_directory(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_org_directory(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The org directory after all extracts, stored below ``out_dir`` with the code changes that are errors."""
     t = Tables(spark, folder)
-    return R.upsert_org_directory(t.organisations, t.payload_rows, t.landed_files, t.feeds)
+    directory, errors = G.directory_tables(spark, out_dir or run_folder(spark, "org-directory"))
+    before = directory.version()
+    current = G.stored_directory(directory, t.organisations, before)
+    new = R.upsert_org_directory(current, t.payload_rows, t.landed_files, t.feeds)
+    G.write_directory(directory, errors, new, current, G.activated_orgs(t.agreements, t.landed_files, t.feeds), f"extracts-{before}")
+    return directory.read()
 
 
 def preferred_org_names(spark: SparkSession, folder: str) -> DataFrame:

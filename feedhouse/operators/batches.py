@@ -297,13 +297,18 @@ FROM landed_files GROUP BY 1, 2
 """
 
 
-def quarantine_unknown_files(landed: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Invalid names of strict feeds, once per path with the first sighting.
+def unknown_sightings(landed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Every listing of an invalid name of a strict feed."""
+    return (classify_files(landed, feeds).filter((F.col("status") == "invalid") & F.col("strict"))
+            .select("feed_id", "path", "file_id", "size", "listed_at"))
+
+
+def quarantine_unknown_files(sightings: DataFrame) -> DataFrame:
+    """Unknown files, once per path with the first sighting.
 
     A feed is blocked exactly when it has a row here.
     """
-    bad = classify_files(landed, feeds).filter((F.col("status") == "invalid") & F.col("strict"))
-    return (bad.groupBy("feed_id", "path")
+    return (sightings.groupBy("feed_id", "path")
                .agg(F.min_by("size", F.struct("listed_at", "file_id")).alias("size"),
                     F.min("listed_at").alias("first_seen"), F.count(F.lit(1)).alias("sightings")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.times import identifier_text
 from feedhouse.operators.batches import CLASSIFY_LANDED_FILES_SQL
 from feedhouse.operators.rows import (activated_agreements, batch_files, blank, drop_ignored, resolve_org,
                                       rows_in_batches, share_org)
@@ -258,6 +259,14 @@ def pad_empty_outputs(payload: DataFrame, landed: DataFrame, feeds: DataFrame,
     return missing.select("feed_id", "batch_time", "org_code", "table_name", fill.alias("fill"))
 
 
+def padding_files(padded: DataFrame, header: list[str]) -> DataFrame:
+    """Path and text of the file for each missing table: the header alone, or nothing."""
+    parts = {"feed_id": F.col("feed_id"), "batch_time": identifier_text(F.col("batch_time")), "org_code": F.url_encode("org_code")}
+    place = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in parts.items()], F.url_encode("table_name"))
+    text = F.when(F.col("fill") == "header", ",".join(header) + "\n").otherwise("")
+    return padded.select(F.concat(place, F.lit(".csv")).alias("path"), text.alias("text"))
+
+
 def check_split_uniformity(payload: DataFrame, landed: DataFrame, feeds: DataFrame,
                            organisations: DataFrame) -> DataFrame:
     """EMIS batches whose orgs hold different numbers of tables after splitting and padding."""

@@ -50,7 +50,7 @@ def plan_batches(t: Tables) -> DataFrame:
                 .select(*key, F.col("kind").alias("p")))
     problems = (composition.unionByName(consistency).unionByName(manifest)
                 .groupBy(*key).agg(F.array_sort(F.collect_set("p")).alias("problems")))
-    blocked = B.blocked_feeds(B.quarantine_unknown_files(t.landed_files, t.feeds)).select(
+    blocked = B.blocked_feeds(B.quarantine_unknown_files(B.unknown_sightings(t.landed_files, t.feeds))).select(
         "feed_id", F.lit(True).alias("_blocked"))
     plan = (batches.join(problems, key, "left").join(blocked, "feed_id", "left")
                    .withColumn("problems", F.coalesce("problems", F.array().cast("array<string>"))))

@@ -21,6 +21,8 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -333,4 +335,21 @@ def write_joined(rows: DataFrame, keys: list[str], place: str, dest: str) -> Non
      .write.partitionBy(*keys).text(dest))
 
 
+def create_files(files: DataFrame, root: str) -> int:
+    """Create a file below ``root`` for each row's ``path``, holding its ``text``; the number of files.
+
+    For files that Spark's writers can't make, such as empty ones. They are made by the executors on
+    the file system that ``root`` names, and a task that runs again makes the same files again.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = FileSystem.from_uri(root)
+        for batch in batches:
+            for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
+                store.create_dir(posixpath.dirname(f"{top}/{path}"), recursive=True)
+                with store.open_output_stream(f"{top}/{path}") as out:
+                    out.write(text.encode())
+            yield pa.RecordBatch.from_pydict({"made": pa.array([batch.num_rows], pa.int64())})
+    return files.select("path", "text").mapInArrow(write, "made long").agg(F.coalesce(F.sum("made"), F.lit(0))).first()[0]
+
+
 ship_module(__name__)
