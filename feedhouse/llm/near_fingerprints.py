@@ -66,9 +66,13 @@ def _cells(points: DataFrame, max_bits: int, blocks: int) -> DataFrame:
 
 
 def _crowded_and_rest(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Cells with two members or more, apart by whether they exceed ``limit``."""
+    """Cells with two members or more, apart by whether they exceed ``limit``.
+
+    There are many cells to a fingerprint, which Spark doesn't foresee; without the hint it would
+    judge them by the size of the fingerprints and broadcast them all.
+    """
     sizes = members.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    met = members.join(sizes, "cell")
+    met = members.join(sizes.hint("merge"), "cell")
     return met.filter(F.col("n") > limit).drop("n"), met.filter(F.col("n") <= limit).drop("n")
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedhouse.llm import decontaminate, near_fingerprints, near_lines, quality_model, quality_rules, sharding
 from feedhouse.llm.components import connected_components
@@ -108,6 +109,12 @@ def test_near_groups_join_all_chains_of_near_fingerprints(spark, docs):
     assert {r.component_id for r in groups if r.doc_id < 3} == {0}
 
 
+def test_cells_of_fingerprints_are_not_broadcast(spark):
+    links = near_fingerprints.fingerprint_links(spark.range(200).select((F.col("id") * 977).alias("fp")))
+    assert links.collect()
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_benchmark_passages_are_found_and_clean_documents_left(spark):
     rng = random.Random(8)
     item = " ".join(f"w{rng.randrange(9000)}" for _ in range(50))
