@@ -105,7 +105,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, cell_limit: in
         return pd.Series([[{"a": a, "b": b} for a, b in _forest(np.asarray(c, dtype=np.int64), max_bits)]
                           for c in cells])
 
-    points = fingerprints.select("fp").distinct().withColumn("cell", F.lit(0).cast("long"))
+    # A fixed number of partitions: joined to few, they would put all cells into a handful of tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = fingerprints.select("fp").repartition(tasks, "fp").distinct().withColumn("cell", F.lit(0).cast("long"))
     crowded, rest = _crowded_and_rest(_cells(points, max_bits, 8), cell_limit)
     # Sixteen blocks of two segments: members of one cell and sub-cell differ in few places.
     finer, _ = _crowded_and_rest(_cells(crowded, max_bits, 16), 1)
