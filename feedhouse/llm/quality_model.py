@@ -2,25 +2,31 @@
 
 A Bradley-Terry model says that document a is preferred to b with the probability
 sigmoid(s(a) - s(b)). With s linear in features of the text, that is logistic regression on
-feature differences, over pairs of a good and a poor document. The scores are then placed
-so that the chosen quantile of the labelled documents falls on the decision threshold.
+feature differences, over all pairs of a good and a poor document. How much a document weighs
+in it depends only on its score and on how the scores of the other kind are spread, so a step
+of the fit takes two passes over the labelled documents, not one over the pairs. The scores are
+then placed so that the chosen quantile of these documents falls on the decision threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.tokens import WORDS, word_hashes, word_spans
+from feedhouse.session import shared_scratch
 
 THRESHOLD = 0.7
-# At most this many labelled documents are used to fit; enough for two dozen weights.
-FIT_ROWS = 8_000
-PAIRS_PER_ROW = 8
+# While fitting, scores are counted in bins: 80 to a unit near the mean, wider ones further out.
+BINS, BINS_A_UNIT = 2_048, 80
+# Labelled documents that one task passes over.
+TASK_ROWS = 50_000
 
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b".", b",;:", b"!?", b"|",
             b"#*$%&", b"<>{}[]()\\/=_+~^@", b"'\"-", b"\n", bytes(range(0x80, 0x100))]
@@ -72,49 +78,106 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_preferences(rows: np.ndarray, labels: np.ndarray, seed: int = 0, penalty: float = 1e-3) -> QualityModel:
-    """Fit the pairwise model on feature rows and 0/1 labels.
+def _value_at(reduce: Callable, w: np.ndarray, rank: int) -> float:
+    """The score at place ``rank``, from 0, when the scores of all documents are put in rising order."""
+    low, high = reduce(lambda x, y: np.array([(x @ w).min(), -(x @ w).max()]), np.minimum) * [1, -1]
+    while high - low > 1e-9 * max(1.0, abs(low), abs(high)):
+        edges = np.linspace(low, high, 4_097)
+        upto = reduce(lambda x, y: np.searchsorted(np.sort(x @ w), edges, side="right"), np.add)
+        i = int(np.searchsorted(upto, rank, side="right"))  # the first edge that more than ``rank`` scores reach
+        if i == 0:
+            return float(low)
+        low, high = edges[i - 1], edges[min(i, len(edges) - 1)]
+    return float(high)
+
+
+def _fit(reduce: Callable, penalty: float) -> QualityModel:
+    """Fit the model; ``reduce(part, how)`` joins ``part(rows, labels)`` of all blocks of documents."""
+    sums = reduce(lambda x, y: np.concatenate(([len(y), (y == 1).sum()], x.sum(axis=0))), np.add)
+    n, n_good, mean = int(sums[0]), int(sums[1]), sums[2:] / max(sums[0], 1)
+    n_poor, w = n - n_good, np.zeros(len(mean))
+    if not n_good or not n_poor:
+        return QualityModel(w, -1.0 if n_good else 1.0, 1.0)
+
+    def placed(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores around their mean and the bin of each; the bins of good documents come last."""
+        z = (x - mean) @ w
+        return z, np.clip(np.arcsinh(z) * BINS_A_UNIT + BINS // 2, 0, BINS - 1).astype(np.int64) + BINS * (y == 1)
 
-    With only one kind of label there is no pair to learn from: every score is then the
-    same, on the side of that label.
-    """
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(poor):
-        return QualityModel(np.zeros(rows.shape[1]), -1.0 if len(good) else 1.0, 1.0)
-    rng = np.random.default_rng(seed)
-    n = PAIRS_PER_ROW * len(rows)
-    diff = rows[rng.choice(good, n)] - rows[rng.choice(poor, n)]
-    w = np.zeros(rows.shape[1])
     for _ in range(25):  # Newton steps on the convex logistic loss
-        p = 1 / (1 + np.exp(np.clip(diff @ w, -30, 30)))
-        gradient = diff.T @ p / n - penalty * w
-        curve = (diff * (p * (1 - p))[:, None]).T @ diff / n + penalty * np.eye(len(w))
+        def spread(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            z, at = placed(x, y, w)
+            return np.stack([np.bincount(at, c, 2 * BINS) for c in (np.ones(len(z)), z, *(x - mean).T)])
+
+        counts, scores, *columns = reduce(spread, np.add)
+        (poor, good), (at_poor, at_good) = counts.reshape(2, -1), (scores / np.maximum(counts, 1)).reshape(2, -1)
+        x_poor, x_good = np.stack(columns, axis=1).reshape(2, BINS, -1)
+        p = 1 / (1 + np.exp(np.clip(at_good[:, None] - at_poor, -30, 30)))  # good bins by poor bins
+        q = p * (1 - p)
+        weights = np.concatenate((good @ q, q @ poor))
+
+        def curved(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            return ((x - mean) * weights[placed(x, y, w)[1]][:, None]).T @ (x - mean)
+
+        pairs, mixed = n_good * n_poor, x_good.T @ q @ x_poor
+        gradient = ((p @ poor) @ x_good - (good @ p) @ x_poor) / pairs - penalty * w
+        curve = (reduce(curved, np.add) - mixed - mixed.T) / pairs + penalty * np.eye(len(w))
         step = np.linalg.solve(curve, gradient)
-        w += step
+        w = w + step
         if np.abs(step).max() < 1e-6:
             break
-    raw = rows @ w
     # The share of poor documents is the quantile; the cut lies between its two neighbours.
-    ordered = np.sort(raw)
-    at = min(max(len(poor), 1), len(rows) - 1)
-    return QualityModel(w, float((ordered[at - 1] + ordered[at]) / 2), 1.0)
+    at = min(max(n_poor, 1), n - 1)
+    return QualityModel(w, (_value_at(reduce, w, at - 1) + _value_at(reduce, w, at)) / 2, 1.0)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column,
-                    limit: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of up to ``limit`` labelled documents that satisfy ``usable``.
+def fit_preferences(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> QualityModel:
+    """Fit the pairwise model on feature rows and 0/1 labels.
 
-    Rows are picked by a hash of their id, so the sample does not depend on how the tables
-    are stored. Unlabelled rows and null labels are never picked.
+    With only one kind of label there is no pair to learn from: every score is then the
+    same, on the side of that label.
     """
-    picked = (labels.filter(usable & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("quality", feature_column()("text").alias("features")).toPandas())
-    if rows.empty:
-        return np.zeros((0, N_FEATURES)), np.zeros(0)
-    return np.stack(rows["features"].to_numpy()), rows["quality"].to_numpy()
+    return _fit(lambda part, how: part(rows, labels), penalty)
+
+
+def labelled_features(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
+    """``quality`` and ``features`` of all labelled documents that satisfy ``usable``.
+
+    Documents without a label, or with a null one, are left out. Only features are joined, not texts.
+    """
+    known = (labels.filter(usable & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    return (docs.filter(usable).select("doc_id", feature_column()("text").alias("features")).join(known, "doc_id")
+            .select("quality", "features"))
+
+
+def fit_table(labelled: DataFrame, tasks: int, penalty: float = 1e-3) -> QualityModel:
+    """``fit_preferences`` on a table of any size with ``quality`` and ``features``, in ``tasks`` tasks a pass."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
+                body = np.column_stack((batch["quality"].to_numpy(zero_copy_only=False), rows)).astype(np.float64).tobytes()
+                yield pa.RecordBatch.from_pydict({"block": pa.array([body], pa.binary())})
+
+    shared_scratch(labelled.sparkSession)
+    blocks = labelled.mapInArrow(pack, "block binary").checkpoint().rdd.coalesce(tasks)
+    if blocks.isEmpty():
+        return fit_preferences(np.zeros((0, N_FEATURES)), np.zeros(0))
+
+    def reduce(part: Callable, how: Callable) -> np.ndarray:
+        def run(rows: Iterator) -> Iterator[np.ndarray]:
+            total = None
+            for (block,) in rows:
+                table = np.frombuffer(block).reshape(-1, 1 + N_FEATURES)
+                own = part(table[:, 1:], table[:, 0])
+                total = own if total is None else how(total, own)
+            if total is not None:
+                yield total
+
+        return blocks.mapPartitions(run).treeReduce(how, depth=1 if tasks <= 64 else 2)
+
+    return _fit(reduce, penalty)
 
 
 def feature_column():
@@ -142,9 +205,9 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = FIT_ROWS) -> QualityModel:
-    """Fit on labelled documents outside the held-out quarter."""
-    return fit_preferences(*labelled_sample(docs, labels, ~held_out("doc_id"), limit))
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled documents outside the held-out quarter."""
+    return fit_table(labelled_features(docs, labels, ~held_out("doc_id")), labels.count() // TASK_ROWS + 1)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

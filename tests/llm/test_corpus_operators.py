@@ -147,6 +147,22 @@ def test_quality_model_separates_held_out_texts():
     assert 0 <= model.score(quality_model.features(None)[None])[0] <= 1
 
 
+def test_quality_model_is_fitted_on_all_pairs_of_labelled_documents(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(300, quality_model.N_FEATURES))
+    labels = (rows.sum(axis=1) + rng.normal(size=300) * 5 > 2).astype(int)
+    pairs = (rows[labels == 1][:, None] - rows[labels == 0][None]).reshape(-1, rows.shape[1])
+    weights = np.zeros(rows.shape[1])
+    for _ in range(12):
+        p = 1 / (1 + np.exp(pairs @ weights))
+        curve = (pairs * (p * (1 - p))[:, None]).T @ pairs / len(pairs) + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(curve, pairs.T @ p / len(pairs) - 1e-3 * weights)
+    table = spark.createDataFrame([(int(y), x.tolist()) for x, y in zip(rows, labels)], "quality int, features array<double>")
+    model = quality_model.fit_table(table, 3)
+    assert np.abs(model.weights - weights).max() < 1e-3
+    assert (rows @ model.weights < model.cut).sum() == (labels == 0).sum()
+
+
 def test_quality_rules_count_and_judge():
     good = "The river ran past the old mill and on.\n" * 2 + "Nobody had seen it so high since the spring of that year."
     columns = list(quality_rules.COLUMNS)
