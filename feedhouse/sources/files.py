@@ -1,9 +1,9 @@
 """Raw landed files: listing, reading in each supplier's dialect, layouts, raw lines and archives.
 
 Every reader keeps record order: each record gets ``row_ord``, its 0-based position in
-its file. Positions come from the record's split (``_metadata.file_block_start``) and
-its place inside that split, numbered per file with ``operators.ordering.positions``,
-so even a very large file is numbered by many tasks.
+its file. A task counts the records of each split as it reads them; only the counts of the
+splits before (``_metadata.file_block_start``) are added, so records are neither sorted nor
+shuffled, and even a very large file is numbered by many tasks.
 
 Archives are expanded on the executors, one task per group of archives, streaming each
 member to the destination folder; the driver only sees the status rows.
@@ -20,14 +20,16 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedhouse.functions.shipping import ship_module
-from feedhouse.operators.ordering import positions
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,37 @@ def _placed(df: DataFrame) -> DataFrame:
                      F.monotonically_increasing_id().alias("_in_split"))
 
 
-def _with_file_order(keyed: DataFrame) -> DataFrame:
-    """Add ``row_ord`` (0-based position of the record in its file) to placed records."""
-    numbered = positions(keyed, ["path"], [F.col("_block"), F.col("_in_split")], name="row_ord")
-    return numbered.withColumn("row_ord", F.col("row_ord") - 1).drop("_block", "_in_split")
+def _count_in_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill ``row_ord`` with the position of each record in its split; a task reads one split after the other."""
+    last, n = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        path, block = batch["path"], batch["_block"]
+        new = pc.or_(pc.not_equal(path[1:], path[:-1]), pc.not_equal(block[1:], block[:-1])).to_numpy(zero_copy_only=False)
+        starts = np.concatenate(([0], np.flatnonzero(new) + 1))
+        place = np.arange(batch.num_rows) - np.repeat(starts, np.diff(np.append(starts, batch.num_rows)))
+        if (path[0].as_py(), block[0].as_py()) == last:
+            place[:starts[1] if len(starts) > 1 else None] += n
+        last, n = (path[-1].as_py(), block[-1].as_py()), int(place[-1]) + 1
+        yield batch.set_column(batch.schema.get_field_index("row_ord"), "row_ord", pa.array(place, pa.int64()))
+
+
+def _with_file_order(placed: DataFrame, whole: bool) -> DataFrame:
+    """Add ``row_ord`` (0-based position of the record in its file) to placed records, straight from the reader.
+
+    ``whole`` tells that no file is split among tasks.
+    """
+    rows = placed.drop("_in_split").withColumn("row_ord", F.lit(0).cast("long"))
+    counted = rows.mapInArrow(_count_in_splits, StructType([StructField(f.name, f.dataType) for f in rows.schema]))
+    if whole:
+        return counted.drop("_block")
+    sizes = placed.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.withColumn("_before", F.sum("_n").over(earlier)).filter("_before > 0").drop("_n")
+    return (counted.join(before, ["path", "_block"], "left")
+            .withColumn("row_ord", F.col("row_ord") + F.coalesce("_before", F.lit(0)))
+            .select(*[c for c in counted.columns if c != "_block"]))
 
 
 # Charsets Spark's text sources accept without the legacy switch.
@@ -119,10 +148,10 @@ def read_delimited(spark: SparkSession, paths: list[str], dialect: Dialect, sche
     """
     reader = _reader(spark, dialect)
     if schema is not None:
-        return _with_file_order(_placed(reader.schema(schema).csv(paths)))
+        return _with_file_order(_placed(reader.schema(schema).csv(paths)), whole=True)
     groups = _same_header(spark, paths, dialect) if dialect.header and len(paths) > 1 else []
     frames = [_placed(reader.csv(group)) for group in groups or [paths]]
-    return _with_file_order(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames))
+    return _with_file_order(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames), whole=True)
 
 
 def _same_header(spark: SparkSession, paths: list[str], dialect: Dialect) -> list[list[str]]:
@@ -165,7 +194,7 @@ def read_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -
     """Physical lines of text files: ``path``, ``line_no`` (0-based) and ``text``."""
     _allow_charset(spark, encoding)
     df = spark.read.option("encoding", encoding).text(paths)
-    return _with_file_order(_placed(df)).withColumnRenamed("value", "text").withColumnRenamed("row_ord", "line_no")
+    return _with_file_order(_placed(df), whole=False).withColumnRenamed("value", "text").withColumnRenamed("row_ord", "line_no")
 
 
 def field_count(text, sep: str):

@@ -150,3 +150,17 @@ def test_unpack_archives_statuses(spark):
     assert open(got[("good.zip", "data.csv")]["written"]).read() == "a,b\n1,2\n"
     assert got[("good.zip", "readme.txt")]["status"] == "rejected"
     assert got[("bad.zip", None)]["status"] == "invalid_archive"
+
+
+def test_records_are_numbered_across_splits_without_a_sort(spark, tmp_path):
+    for name, n in (("a", 900), ("b", 5)):
+        (tmp_path / f"{name}.txt").write_text("".join(f"{name}{i}\n" for i in range(n)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        lines = FS.read_lines(spark, [f"{tmp_path}/a.txt", f"{tmp_path}/b.txt"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(lines) == 905 and all(r.text[1:] == str(r.line_no) for r in lines)
+    records = FS.read_delimited(spark, [f"{tmp_path}/a.txt"], FS.Dialect(",", False), schema="value string")
+    assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
