@@ -355,12 +355,13 @@ def write_joined(rows: DataFrame, keys: list[str], place: str, dest: str) -> Non
 
     There is one folder per value of ``keys``. Its part files, joined in name order, are the table:
     the header line stands at the start of the first one only, however many tasks write the table.
+    Equal rows at the same place are copies and are written once.
     """
     columns = [c for c in rows.columns if c not in (*keys, place)]
     lines = rows.select(*keys, F.col(place).alias("_place"), F.to_csv(F.struct(*columns), {"escape": '"'}).alias("value"))
-    headers = rows.select(*keys).distinct().select("*", F.lit(0).cast("long").alias("_place"), F.lit(",".join(columns)).alias("value"))
+    headers = rows.select(*keys).distinct().select("*", F.lit(None).cast(rows.schema[place].dataType).alias("_place"), F.lit(",".join(columns)).alias("value"))
     order = [*keys, "_place"]
-    (headers.unionByName(lines).repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
+    (headers.unionByName(lines).repartitionByRange(*order).distinct().sortWithinPartitions(*order).drop("_place")
      .write.partitionBy(*keys).text(dest))
 
 

@@ -64,6 +64,13 @@ def test_joined_tables_have_one_header_and_rows_in_order(spark, tmp_path):
     assert text.splitlines()[:2] == ["file_id,row_ord,label", '1,0,"a ""1"",0"'] and len(text.splitlines()) == 9
 
 
+def test_joined_tables_hold_copies_of_a_row_once(spark, tmp_path):
+    df = spark.createDataFrame([("f", 2, "b"), ("f", 1, "a"), ("f", 2, "b")], "feed_id string, pos long, label string")
+    write_joined(df, ["feed_id"], "pos", f"{tmp_path}/out")
+    text = "".join(open(p).read() for p in sorted(glob.glob(f"{tmp_path}/out/feed_id=f/*.txt")))
+    assert text.splitlines() == ["label", "a", "b"]
+
+
 def test_every_row_has_its_place_in_the_joined_table(spark, data_root):
     places = jobs.concat_tables(spark, os.path.join(data_root, "odd")).toPandas()
     for _, table in places.groupby(["feed_id", "table_name"]):
