@@ -71,6 +71,12 @@ def test_joined_tables_hold_copies_of_a_row_once(spark, tmp_path):
     assert text.splitlines() == ["label", "a", "b"]
 
 
+def test_rows_are_not_shuffled_to_find_copies_or_files(spark, data_root):
+    """Only the agreements are matched after a shuffle of the rows."""
+    plan = records.org_records(Tables(spark, os.path.join(data_root, "odd")))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(file_id" in line]
+
+
 def test_every_row_has_its_place_in_the_joined_table(spark, data_root):
     places = jobs.concat_tables(spark, os.path.join(data_root, "odd")).toPandas()
     for _, table in places.groupby(["feed_id", "table_name"]):
