@@ -34,10 +34,11 @@ def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentation of each text into vocabulary pieces, and the costs of the best two."""
+    """The best two segmentations of each text into vocabulary pieces, with their costs."""
     encoded = pieces.encode_pieces(read(spark, folder, "documents").select("doc_id", "text"),
                                    tokenizer_file("piece_bpe_32k.model"), n_best=2)
-    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "piece_costs", "round_trip")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "other_piece_ids",
+                          "piece_costs", "round_trip")
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ REMEMBERED = 150_000
 # New units are learned together, and results handed on, for so many characters of text; longer
 # units than BULK_LENGTH are learned singly.
 TOGETHER = 2_000_000
-BULK_LENGTH, BULK_UNITS = 32, 20_000
+BULK_LENGTH, BULK_CELLS = 32, 1_000_000
 FAR = 1 << 60
 # A unit ends before a space, around a line end, and between a Latin letter and a mark that
 # follows it: no piece of the vocabulary spans those places, which is checked on loading.
@@ -105,9 +105,8 @@ class Pieces:
     def _learn(self, units: list[str]) -> None:
         """Remember of each unit its best ids, their cost and the gap to the next best.
 
-        The first path that the search returns only follows best scores backward, and the
-        cheapest entry it leaves in the queue is the cost of the second. Both follow from the
-        forward pass, which is done here for all units of one length together.
+        The cheapest entry that the search leaves in its queue is the cost of the second
+        segmentation. All units of one length are searched together.
         """
         by_length: dict[int, list[str]] = {}
         for unit in units:
@@ -116,8 +115,9 @@ class Pieces:
             if length > BULK_LENGTH:
                 self._learn_singly(same)
                 continue
-            for i in range(0, len(same), BULK_UNITS):
-                self._learn_together(same[i:i + BULK_UNITS], length)
+            together = BULK_CELLS // length ** 2
+            for i in range(0, len(same), together):
+                self._learn_together(same[i:i + together], length)
 
     def _learn_singly(self, units: list[str]) -> None:
         for unit in units:
@@ -132,10 +132,10 @@ class Pieces:
         if not spelled.all():  # characters that fall back to bytes
             self._learn_singly([u for u, ok in zip(units, spelled) if not ok])
             units, chars = [u for u, ok in zip(units, spelled) if ok], chars[spelled]
-        shape = (len(units), length + 1)
-        best, second = np.full(shape, FAR), np.full(shape, FAR)
-        piece, origin = np.zeros(shape, dtype=np.int32), np.zeros(shape, dtype=np.int64)
+        best = np.full((len(units), length + 1), FAR)
         best[:, 0] = 0
+        # The piece of each unit between two positions, by its end and its start.
+        pieces = np.full((len(units), length + 1, length), -1, dtype=np.int32)
         for start in range(length):
             rows, node = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
             for end in range(start + 1, length + 1):
@@ -144,24 +144,54 @@ class Pieces:
                 if not len(rows):
                     break
                 at, ids = rows[ids >= 0], ids[ids >= 0]
-                cost, low = best[at, start] + self._costs[ids], best[at, end]
-                second[at, end] = np.minimum(second[at, end], np.maximum(cost, low))
-                better = cost <= low  # of equal costs the shorter last piece, as in the search
-                at, ids = at[better], ids[better]
-                best[at, end], piece[at, end], origin[at, end] = cost[better], ids, start
-        rows, at = np.arange(len(units)), np.full(len(units), length)
-        gap, used = np.full(len(units), FAR), np.zeros(shape, dtype=bool)
-        while len(rows):
-            used[rows, at] = True
-            gap[rows] = np.minimum(gap[rows], second[rows, at] - best[rows, at])
-            at = origin[rows, at]
-            rows, at = rows[at > 0], at[at > 0]
-        raw, stops = piece[used].tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
+                best[at, end] = np.minimum(best[at, end], best[at, start] + self._costs[ids])
+                pieces[at, end, start] = ids
+        path, gap = self._search_together(best, pieces)
+        used = path >= 0
+        raw, stops = path[used].tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
         begin = 0
         for unit, stop, cost, more in zip(units, stops, best[:, length].tolist(), gap.tolist()):
             self._known[unit] = (raw[begin:stop], cost, more if more < FAR // 2 else math.inf)
             begin = stop
 
+    def _search_together(self, best: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``search`` for many units of one length, each with a queue of its own, up to its first segmentation.
+
+        Returns the piece that begins at each position, or -1, and the gap to the second segmentation.
+        """
+        units, length = len(best), best.shape[1] - 1
+        path, gap = np.full((units, length), -1, dtype=np.int32), np.full(units, FAR)
+        # Units still searched, their queues, and the entry, position and cost taken from each last.
+        live, queue = np.arange(units), np.zeros((units, 0), dtype=np.int64)
+        at, cost, taken = np.full(units, length), np.zeros(units, dtype=np.int64), [np.full(units, length)]
+        while len(live):
+            # Each step adds an entry for every start, so an entry's number tells its position and its step.
+            ids = pieces[live, at]
+            estimate = np.where(ids >= 0, cost[:, None] + self._costs[ids] + best[live, :length], FAR)
+            queue, row = np.hstack([queue, estimate]), np.arange(len(live))
+            entry = queue.shape[1] - 1 - queue[:, ::-1].argmin(axis=1)  # of equal ones the newest
+            at = entry % length
+            cost = queue[row, entry] - best[live, at]
+            queue[row, entry] = FAR
+            taken.append(np.zeros(units, dtype=np.int64))
+            taken[-1][live] = entry
+            ended = at == 0
+            done, last = live[ended], entry[ended]
+            gap[done] = queue[ended].min(axis=1) - cost[ended]
+            steps = np.stack(taken)
+            while len(done):
+                step, start = last // length, last % length
+                before = steps[step, done]
+                end = np.where(step > 0, before % length, length)
+                path[done, start] = pieces[done, end, start]
+                done, last = done[step > 0], before[step > 0]
+            live, queue, at, cost = live[~ended], queue[~ended], at[~ended], cost[~ended]
+        return path, gap
+
+    def forget(self) -> None:
+        """Free the memory that the units of former texts take."""
+        self._known.clear()
+
     def _step(self, node: np.ndarray, char: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow one character in the tree of pieces: the next node and the piece that ends there, or -1."""
         edges, targets, ends = self._tree
@@ -261,29 +291,33 @@ def _pieces(path: str, n_best: int) -> Pieces:
 
 
 def encode_pieces(docs: DataFrame, path: str, n_best: int = 1) -> DataFrame:
-    """Add ``piece_ids``, ``piece_costs`` and ``round_trip`` to ``docs``.
+    """Add ``piece_ids``, ``other_piece_ids``, ``piece_costs`` and ``round_trip`` to ``docs``.
 
-    ``piece_ids`` is the best segmentation, ``piece_costs`` the costs of the ``n_best`` best
-    ones (fewer if there are no more), and ``round_trip`` tells whether the ids decode to the
-    text. A null text counts as empty. Columns of these names are replaced.
+    ``piece_ids`` is the best segmentation, ``other_piece_ids`` the next best ones up to
+    ``n_best`` in all (fewer if there are no more), ``piece_costs`` the costs of all of them, and
+    ``round_trip`` tells whether each decodes to the text. A null text counts as empty. Columns
+    of these names are replaced.
     """
 
-    names = ["piece_ids", "piece_costs", "round_trip"]
+    names = ["piece_ids", "other_piece_ids", "piece_costs", "round_trip"]
 
-    @F.pandas_udf("piece_ids array<int>, piece_costs array<double>, round_trip boolean")
+    @F.pandas_udf("piece_ids array<int>, other_piece_ids array<array<int>>, piece_costs array<double>, round_trip boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(path, n_best)
         for batch in batches:
             texts, rows, size = [text or "" for text in batch], [], 0
             for text, found in zip(texts, pieces.encode_all(texts)):
-                ids = found[0][1]
-                rows.append((ids, [cost / 1e6 for cost, _ in found], pieces.decode(ids.tolist()) == text))
+                ways = [ids for _, ids in found]
+                rows.append((ways[0], ways[1:], [cost / 1e6 for cost, _ in found],
+                             all(pieces.decode(ids.tolist()) == text for ids in ways)))
                 size += len(text)
                 if size > TOGETHER:
                     yield pd.DataFrame(rows, columns=names)
                     rows, size = [], 0
             if rows:
                 yield pd.DataFrame(rows, columns=names)
+        # The worker lives on and may next do something else that needs the memory.
+        pieces.forget()
 
     found = docs.select(F.struct("*").alias("doc"), encode("text").alias("found"))
     columns = {c: F.col("doc")[c] for c in docs.columns} | {c: F.col("found")[c] for c in names}

@@ -9,10 +9,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedhouse.llm import decontaminate, near_fingerprints, near_lines, quality_model, quality_rules, sharding
+from feedhouse.llm import decontaminate, near_fingerprints, near_lines, quality_model, quality_rules, sharding, shared_suffixes
 from feedhouse.llm.components import connected_components
 from feedhouse.llm.pieces import Pieces, encode_pieces
 from feedhouse.llm.repeated_passages import remove_repeated_passages
@@ -207,3 +208,27 @@ def test_units_learned_together_equal_the_single_search():
     both._learn(units)
     alone._learn_singly(units)
     assert both._known == alone._known
+
+
+def test_all_segmentations_are_returned_as_the_search_finds_them(docs):
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    pieces = Pieces(path, 2)
+    for row in encode_pieces(docs, path, 3).filter("length(text) < 400").collect():
+        ways = [row.piece_ids, *row.other_piece_ids]
+        assert len(ways) == len(row.piece_costs) == len(set(map(tuple, ways)))
+        assert all(pieces.decode(ids) == (row.text or "") for ids in ways)
+    units = [" the", " anednttion", " onesn", "Nt", " a"]
+    pieces._learn(units)
+    for unit in units:
+        best, *others = pieces.search(unit, 2)
+        ids, cost, gap = pieces._known[unit]
+        assert (tuple(np.frombuffer(ids, dtype=np.int32)), cost) == (best[1], best[0])
+        assert gap == (others[0][0] - cost if others else float("inf"))
+
+
+def test_passages_are_sent_between_blocks_in_less_room(docs):
+    grams = shared_suffixes._Grams(pa.table({"doc_id": [1, 2], "text": [" ".join(map(str, range(i, 3000 + i))) for i in (0, 9)]}))
+    rows, earliest, _ = grams.surroundings()
+    packed = shared_suffixes._packed(rows, earliest)
+    assert all((a == b).all() for a, b in zip(shared_suffixes._unpacked(packed), (rows, earliest)))
+    assert 2 * len(packed) < rows.nbytes + earliest.nbytes
