@@ -36,6 +36,19 @@ def messages(rows: list[tuple[int, int, bytes]]) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else ([], [], []), _ARROW)], schema=_ARROW)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Whole numbers by bytes: the lowest byte of each number, then the next one of each, and so on.
+
+    Bytes that hardly change lie together this way, and the compression of a shuffle takes them away.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def from_planes(raw: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``planes`` wrote."""
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def own(block: int) -> int:
     """The bucket in which a block leaves a note for itself."""
     return -1 - block
@@ -57,7 +70,7 @@ def _cuts(hashes: np.ndarray, n: int) -> np.ndarray:
 def ask_shared(block: int, hashes: np.ndarray, already: np.ndarray, n: int) -> list[tuple[int, int, bytes]]:
     """Questions about sorted distinct ``hashes``; ``already`` marks those shared inside the block."""
     cuts = _cuts(hashes, n)
-    return [(int(i), block, np.packbits(already[a:b]).tobytes() + hashes[a:b].tobytes())
+    return [(int(i), block, np.packbits(already[a:b]).tobytes() + planes(hashes[a:b]))
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
 
@@ -69,7 +82,7 @@ def answer_shared(table: pa.Table) -> pa.Table:
     for body in table["body"].to_pylist():
         n = len(body) * 8 // 65  # a bit and eight bytes each
         head = len(body) - 8 * n
-        hashes.append(np.frombuffer(body, dtype=np.uint64, offset=head) if n else np.zeros(0, np.uint64))
+        hashes.append(from_planes(body[head:], np.uint64))
         marks.append(np.unpackbits(np.frombuffer(body, dtype=np.uint8, count=head), count=n))
         sizes.append(n)
     _, which, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)

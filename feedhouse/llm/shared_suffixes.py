@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.blocks import (MESSAGE, answer_shared, ask_shared, block_documents, messages, notes, own,
-                                  shared_bits, text_blocks)
+from feedhouse.llm.blocks import (MESSAGE, answer_shared, ask_shared, block_documents, from_planes, messages, notes,
+                                  own, planes, shared_bits, text_blocks)
 from feedhouse.llm.repeated_passages import covered
 from feedhouse.llm.tokens import BYTES, byte_values, chosen_grams
 
@@ -111,16 +111,30 @@ def _smallest(values: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _packed(rows: np.ndarray, earliest: np.ndarray) -> bytes:
+    """Surroundings and the first document of each, compressed, as one bucket gets them."""
+    reach = rows.shape[1] - 2
+    return (len(rows).to_bytes(4, "little") + planes(earliest) + rows[:, reach:].T.tobytes()
+            + pa.compress(rows[:, :reach].tobytes(), codec="zstd", asbytes=True))
+
+
+def _unpacked(body: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The surroundings and first documents that ``_packed`` wrote."""
+    n, reach = int.from_bytes(body[:4], "little"), 2 * WIDTH - GRAM
+    text = pa.decompress(body[4 + 10 * n:], decompressed_size=n * reach, codec="zstd", asbytes=True)
+    lengths = np.frombuffer(body, dtype=np.uint8, offset=4 + 8 * n, count=2 * n).reshape(2, n).T
+    return np.hstack([np.frombuffer(text, dtype=np.uint8).reshape(n, reach), lengths]), from_planes(body[4:4 + 8 * n], np.int64)
+
+
 def _match_bucket(table: pa.Table) -> pa.Table:
     """For each surrounding of one bucket, a bit per window that an earlier document holds."""
     if table["bucket"][0].as_py() < 0:
         return table.select(["bucket", "block", "body"])
     before, reach = WIDTH - GRAM, 2 * WIDTH - GRAM
-    bodies = [np.frombuffer(b, dtype=np.uint8).reshape(-1, reach + 10) for b in table["body"].to_pylist()]
-    sent = np.concatenate(bodies)
-    docs = np.ascontiguousarray(sent[:, reach + 2:]).view(np.int64).ravel()
+    bodies, firsts = zip(*(_unpacked(b) for b in table["body"].to_pylist()))
+    sent, docs = np.concatenate(bodies), np.concatenate(firsts)
     # Surroundings that several blocks sent are sorted once, with their earliest document.
-    _, first, which = np.unique(suffix_classes(sent[:, :reach + 2]), return_index=True, return_inverse=True)
+    _, first, which = np.unique(suffix_classes(sent), return_index=True, return_inverse=True)
     rows, earliest = sent[first], _smallest(docs, which, len(first))
     grams = suffix_classes(rows[:, before:before + GRAM])
     varied = np.flatnonzero(np.bincount(grams)[grams] > 1)
@@ -172,23 +186,23 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
         rows, earliest, which = grams.surroundings()
         bucket = np.searchsorted(splitters, _leading(rows[:, before:before + 8]), side="right")
         order = np.argsort(bucket, kind="stable")
-        body = np.hstack([rows, earliest[:, None].view(np.uint8).reshape(len(rows), 8)])[order]
+        rows, earliest = rows[order], earliest[order]
         cuts = np.searchsorted(bucket[order], np.arange(len(splitters) + 2))
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order))
-        note = np.stack([grams.doc, grams.at, rank[which]]).astype(np.int32).tobytes() + earliest[order].tobytes()
+        # Documents and places as steps from the gram before, most of which are small.
+        note = planes(np.concatenate([np.diff(grams.doc, prepend=0), np.diff(grams.at, prepend=0), rank[which]]).astype(np.int32))
         return messages([(own(block), block, note),
-                         *((i, block, body[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)])
+                         *((i, block, _packed(rows[a:b], earliest[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)])
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         ids, texts = block_documents(table)
         note, answers = notes(replies)
         bits = np.unpackbits(np.frombuffer(b"".join(answers), dtype=np.uint8).reshape(-1, -(-(before + 1) // 8)),
                              axis=1, count=before + 1).astype(bool)
-        # Three numbers for each gram, then the first document of each surrounding.
-        numbers = len(note) - 8 * len(bits)
-        doc, at, which = np.frombuffer(note[:numbers], dtype=np.int32).reshape(3, -1).astype(np.int64)
-        earliest = np.frombuffer(note[numbers:], dtype=np.int64)[which]
+        doc, at, which = from_planes(note, np.int32).reshape(3, -1).astype(np.int64)
+        doc, at = np.cumsum(doc), np.cumsum(at)
+        earliest = _smallest(ids[doc], which, len(bits))[which]
         edges, rows = np.searchsorted(doc, np.arange(len(texts) + 1)), []
         for i, (text, a, b) in enumerate(zip(texts, edges, edges[1:])):
             # A later document of the same block has the whole surroundings in common.
