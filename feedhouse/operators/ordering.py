@@ -3,50 +3,68 @@
 A window ``row_number()`` over one group runs in one task, so a group holding a third
 of the data would be processed by a single core. ``positions`` instead sorts globally:
 the range partitioner samples the sort keys and splits a large group over many
-partitions. Each row's position is then its offset inside its partition plus the
-number of rows of the same group in earlier partitions, which comes from a small
-per-(partition, group) count table.
+partitions. Each task counts the rows of a group as they pass. Only a group that began in
+an earlier partition, at most one in each, needs the number of its rows there.
 
-The sorted, numbered rows are checkpointed to the shared checkpoint folder before they
-are counted and joined back, so both uses read the same materialised numbering and an
-executor loss cannot renumber rows between the two.
+The numbered rows are stored in the shared folder before they are counted, so an executor
+loss cannot renumber rows in between.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.session import shared_scratch
+from feedhouse.functions.shipping import ship_module
+from feedhouse.session import run_folder
+
 
-# monotonically_increasing_id puts the partition index in the bits above 33.
-_PARTITION_SHIFT = 33
+def _count_in_groups(group_cols: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fill ``_place`` with the 1-based position of each row among those of its group in the partition."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, n = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = np.zeros(batch.num_rows - 1, dtype=bool)
+            for column in (batch[c] for c in group_cols):
+                differs = pc.fill_null(pc.not_equal(column[1:], column[:-1]), False)
+                one_null = pc.xor(pc.is_null(column[1:]), pc.is_null(column[:-1]))
+                new |= pc.or_(differs, one_null).to_numpy(zero_copy_only=False)
+            starts = np.concatenate(([0], np.flatnonzero(new) + 1))
+            place = np.arange(batch.num_rows) - np.repeat(starts, np.diff(np.append(starts, batch.num_rows))) + 1
+            if [batch[c][0].as_py() for c in group_cols] == last:
+                place[:starts[1] if len(starts) > 1 else None] += n
+            last, n = [batch[c][-1].as_py() for c in group_cols], int(place[-1])
+            yield batch.set_column(batch.schema.get_field_index("_place"), "_place", pa.array(place, pa.int64()))
+    return count
 
 
-def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], name: str = "pos",
-              checkpoint: bool = True) -> DataFrame:
+def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], name: str = "pos") -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ``order_cols`` order.
 
     ``order_cols`` must order the rows of a group totally (end with a unique key).
     """
-    keyed = (df.orderBy(*[F.col(c) for c in group_cols], *order_cols)
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    if checkpoint:
-        shared_scratch(df.sparkSession)
-        keyed = keyed.checkpoint(eager=True)
-    keyed = keyed.withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
-    per_part = (keyed.groupBy("_part", *group_cols)
-                     .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    ordered = (df.orderBy(*[F.col(c) for c in group_cols], *order_cols)
+               .withColumn("_part", F.spark_partition_id()).withColumn("_place", F.lit(0).cast("long")))
+    path = run_folder(df.sparkSession, "positions")
+    ordered.mapInArrow(_count_in_groups(group_cols), ordered.schema).write.parquet(path)
+    placed = df.sparkSession.read.schema(ordered.schema).parquet(path)
+    counts = placed.groupBy("_part", *group_cols).agg(F.max("_place").alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    offsets = offsets.select("_part", "_first", "_before", *[F.col(c).alias(f"_g_{c}") for c in group_cols])
+    begun = (counts.withColumn("_before", F.sum("_n").over(earlier)).filter("_before > 0")
+             .select(F.col("_part").alias("_p"), "_before", *[F.col(c).alias(f"_g_{c}") for c in group_cols]))
     # Group keys may be null (rows without an owner), so they are matched null-safely.
-    same = keyed["_part"] == offsets["_part"]
+    same = placed["_part"] == begun["_p"]
     for c in group_cols:
-        same = same & keyed[c].eqNullSafe(offsets[f"_g_{c}"])
-    joined = keyed.join(offsets, same).drop(offsets["_part"]).drop(*[f"_g_{c}" for c in group_cols])
-    pos = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    return joined.withColumn(name, pos).drop("_mid", "_part", "_first", "_before")
+        same = same & placed[c].eqNullSafe(begun[f"_g_{c}"])
+    return (placed.join(F.broadcast(begun), same, "left").drop("_p", *[f"_g_{c}" for c in group_cols])
+            .withColumn(name, F.col("_place") + F.coalesce("_before", F.lit(0))).drop("_part", "_place", "_before"))
 
 
 def running_positions(df: DataFrame, group_cols: list[str], parts: list[str], place: str, name: str = "pos",
@@ -83,3 +101,6 @@ def running(df: DataFrame, group_cols: list[str], place: str, name: str, value:
     within = Window.partitionBy(*key).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
     return (blocks.withColumn("_within", total("_value").over(within)).join(before, key)
             .withColumn(name, both(F.col("_before"), F.col("_within"))).drop("_value", "_block", "_before", "_within"))
+
+
+ship_module(__name__)
