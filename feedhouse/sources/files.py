@@ -16,8 +16,10 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from urllib.parse import unquote
 
 import numpy as np
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedhouse.functions.shipping import ship_module
+from feedhouse.session import shared_scratch
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,8 @@ def _with_file_order(placed: DataFrame, whole: bool) -> DataFrame:
     sizes = placed.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.withColumn("_before", F.sum("_n").over(earlier)).filter("_before > 0").drop("_n")
-    return (counted.join(before, ["path", "_block"], "left")
+    # Only the later splits of files that have several are listed here, whatever Spark expects.
+    return (counted.join(F.broadcast(before), ["path", "_block"], "left")
             .withColumn("row_ord", F.col("row_ord") + F.coalesce("_before", F.lit(0)))
             .select(*[c for c in counted.columns if c != "_block"]))
 
@@ -329,6 +333,53 @@ def write_delimited(rows: DataFrame, keys: list[str], order: list[str], dialect:
     writer.csv(dest)
 
 
+def write_single_files(rows: DataFrame, key: str, place: str, dialect: Dialect, dest: str,
+                       archived: bool = False) -> DataFrame:
+    """Write the rows of each ``key`` as one file below ``dest``, by ``place``; returns ``key`` and ``path``.
+
+    For outputs that must look like one supplier file each, of which there may be very many: the tasks
+    write them where they belong, so nothing is left for the driver to move or list. A task that runs
+    again writes the same files again. With ``archived``, each file stands in a ZIP archive of its own. Equal places are copies, of which one is written. Each row
+    is shuffled once, as text. The result is stored, so the files are written when this returns.
+    """
+    spark = rows.sparkSession
+    shared_scratch(spark)
+    columns = [c for c in rows.columns if c not in (key, place)]
+    options = {"sep": dialect.sep, "quote": dialect.quote or "", "quoteAll": str(dialect.quote_all).lower(),
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if dialect.quote:
+        options["escape"] = dialect.quote
+    names = spark.range(1).select(F.to_csv(F.struct(*[F.lit(c).alias(c) for c in columns]), options)).first()[0]
+    header, ending = f"{names}\n" if dialect.header else "", "zip" if archived else "csv"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = FileSystem.from_uri(dest)
+        last, out = object(), None
+        with ExitStack() as opened:
+            for batch in batches:
+                keys, lines = batch[key].to_pylist(), batch["line"].to_pylist()
+                starts = [i for i in range(len(keys)) if keys[i] != (keys[i - 1] if i else last)]
+                for a, b in pairwise(sorted({0, *starts, len(keys)})):
+                    if a or keys[0] != last:
+                        opened.close()
+                        folder, name = f"{top}/{key}={keys[a]}", f"{keys[a]}.csv"
+                        store.create_dir(folder, recursive=True)
+                        out = opened.enter_context(store.open_output_stream(f"{folder}/{keys[a]}.{ending}"))
+                        if archived:
+                            archive = opened.enter_context(zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED))
+                            out = opened.enter_context(archive.open(name, "w", force_zip64=True))
+                        out.write(header.encode(dialect.encoding))
+                    out.write("".join(f"{line}\n" for line in lines[a:b]).encode(dialect.encoding))
+                last = keys[-1] if keys else last
+                yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in starts], batch[key].type)], [key])
+
+    lines = (rows.select(key, place, F.to_csv(F.struct(*columns), options).alias("line")).repartition(key)
+             .dropDuplicates([key, place]).sortWithinPartitions(key, place).select(key, "line"))
+    written = lines.mapInArrow(write, StructType([rows.schema[key]])).checkpoint()
+    name = F.col(key).cast("string")
+    return written.select(key, F.concat(F.lit(f"{dest}/{key}="), name, F.lit("/"), name, F.lit(f".{ending}")).alias("path"))
+
+
 def concat_tables(parts: list[DataFrame]) -> DataFrame:
     """Ordered union of parts of one table: every row of part 0, then part 1, and so on.
 

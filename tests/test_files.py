@@ -164,3 +164,19 @@ def test_records_are_numbered_across_splits_without_a_sort(spark, tmp_path):
     assert len(lines) == 905 and all(r.text[1:] == str(r.line_no) for r in lines)
     records = FS.read_delimited(spark, [f"{tmp_path}/a.txt"], FS.Dialect(",", False), schema="value string")
     assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_file_is_written_whole_by_a_task(spark, tmp_path):
+    # Made-up rows: file 1 is longer than an Arrow batch, one row is repeated, one value needs quotes.
+    rows = (spark.range(12_000).selectExpr("if(id < 11000, 1L, id) AS file_id", "12000 - id AS row_ord",
+                                           "if(id = 3, 'a,\"b\"', string(id)) AS code", "string(null) AS label"))
+    rows = rows.unionByName(rows.filter("row_ord = 7"))
+    dialect = FS.Dialect(",", True)
+    plain = FS.write_single_files(rows, "file_id", "row_ord", dialect, f"{tmp_path}/plain").collect()
+    assert len(plain) == len({r.path for r in plain}) == 1001
+    lines = open(next(r.path for r in plain if r.file_id == 1)).read().splitlines()
+    assert lines == ["code,label", *('"a,""b""",' if i == 3 else f"{i}," for i in reversed(range(11_000)))]
+    zips = FS.write_single_files(rows, "file_id", "row_ord", dialect, f"{tmp_path}/zips", archived=True)
+    unpacked = FS.unpack_archives(zips, f"{tmp_path}/unpacked").collect()
+    assert {r.status for r in unpacked} == {"ok"} and len(unpacked) == 1001
+    assert open(next(r.written for r in unpacked if r.member == "1.csv")).read().splitlines() == lines
