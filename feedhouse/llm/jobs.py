@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm import (decontaminate, near_fingerprints, near_lines, near_sets, pieces, quality_model, quality_rules,
                            repeated_passages, sharding, shared_suffixes, token_counts)
+from feedhouse.session import send_small_batches
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    send_small_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
