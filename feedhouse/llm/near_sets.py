@@ -8,10 +8,10 @@ enough, given the agreeing values so far, falls below ``miss``. What survives is
 the full sets.
 
 Each document is first compared with the few others that most of its bands name as their first
-member, which ties a large group of copies together at the cost of a few pairs each. In crowded
-bands, what is left over is then compared with the members it agrees with most. Only members
-of a band that are still apart after that are compared with each other, in blocks where there
-are many.
+member, which ties a large group of copies together at the cost of a few pairs each. Only
+members of a band that are still apart after that are compared with each other. Where there are
+many, that happens in blocks that hold their full sets and give back no more links than it takes
+to tie the block together, so a large group of loosely similar texts never becomes a list of pairs.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ BANDS, ROWS = 48, 6
 BATCH = 32
 # First members of bands that a document is compared with at first.
 LEADERS = 3
-# A band with more members that are apart is compared in blocks of up to so many.
-CROWDED, BLOCK = 40, 1000
+# A band with more members that are apart is compared in blocks of about so many, with so many shingles in all.
+CROWDED, BLOCK, BLOCK_SHINGLES = 40, 1000, 2_000_000
 # Full sets that a Python worker holds at once.
 HANDED_ON = 500
 # Ids that are sent to every task, 8 bytes each; more of them are joined by a shuffle.
@@ -129,18 +129,23 @@ def _prints(text: Column, shingle: int) -> Column:
     return compute(text)
 
 
-def _full_sets(text: Column, shingle: int) -> Column:
-    """The name and the shingles of each text."""
+def _full_sets(nodes: DataFrame, docs: DataFrame, printed: DataFrame, shingle: int) -> DataFrame:
+    """``node`` and ``shingles`` of the sets that ``nodes`` names. Of each, one text is read again."""
+    holders = (printed.join(nodes.distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("_holder"))
+               .select("_holder").distinct().checkpoint())
+    if holders.count() <= SENT_TO_ALL:
+        holders = F.broadcast(holders)
 
-    @F.pandas_udf("node long, shingles array<long>")
-    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Sets are larger than their texts, so they are handed on a few at a time.
-        for texts in batches:
-            for i in range(0, len(texts), HANDED_ON):
-                sets = [shingle_hashes(t, shingle) for t in texts.iloc[i:i + HANDED_ON]]
+        for batch in batches:
+            for i in range(0, len(batch), HANDED_ON):
+                sets = [shingle_hashes(t, shingle) for t in batch["text"].iloc[i:i + HANDED_ON]]
                 yield pd.DataFrame({"node": [_set_name(s) for s in sets], "shingles": [_signed(s) for s in sets]})
 
-    return compute(text)
+    # Not a column function: Spark would also call that on all other texts, to filter out null names early.
+    texts = docs.join(holders, docs["doc_id"].eqNullSafe(holders["_holder"]), "left_semi").select("text")
+    return texts.mapInPandas(compute, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def _likely(pairs: DataFrame, points: DataFrame, percent: int, miss: float) -> DataFrame:
@@ -157,55 +162,59 @@ def _likely(pairs: DataFrame, points: DataFrame, percent: int, miss: float) -> D
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, printed: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs whose full sets are similar enough. Only texts that stand in a pair are read again."""
+    """Pairs whose full sets are similar enough."""
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    holders = (printed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_holder"))
-               .select("_holder").distinct().checkpoint())
-    if holders.count() <= SENT_TO_ALL:
-        holders = F.broadcast(holders)
-    texts = docs.join(holders, docs["doc_id"].eqNullSafe(holders["_holder"]), "left_semi")
-    sets = texts.select(_full_sets(F.col("text"), shingle).alias("s")).select("s.*").dropDuplicates(["node"])
+    sets = _full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), docs, printed, shingle)
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared, both = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
     return pairs.filter(100 * shared >= percent * (both - shared)).select("a", "b")
 
 
-def _across(members: DataFrame, percent: int, miss: float, nearest: int | None = None) -> DataFrame:
-    """Likely pairs (a, b) of ``members`` (band, node, root, n_shingles, signature) of one band with different roots.
+def tie_together(nodes: np.ndarray, roots: np.ndarray, blocks: np.ndarray, prints: np.ndarray, sets: list[np.ndarray],
+                 percent: int, miss: float) -> list[tuple[int, int]]:
+    """Links between similar sets with different roots, as few as tie together all that such links reach.
 
-    With ``nearest``, only members outside a group's largest root are paired, each with so many
-    of those that agree with it most. Each member of a crowded band goes to as many groups as the band has blocks, so that every
-    two blocks meet in one group of bounded size.
+    With two different ``blocks``, only sets of one are compared with those of the other.
+    """
+    roots, sizes = roots.copy(), np.array([len(s) for s in sets])
+    places = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    held, two, found = np.zeros(sizes.sum(), dtype=bool), blocks.min() < blocks.max(), []
+    for i in np.flatnonzero(blocks == blocks.min()):
+        other = blocks != blocks[i] if two else np.arange(len(nodes)) > i
+        fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        near = np.flatnonzero(other & fits & (roots != roots[i]))
+        near = near[still_possible(prints[i:i + 1], prints[near], percent / 100, miss)]
+        held[places[i]] = True
+        # The most similar ones first, as they make most of the others needless.
+        for j in near[np.argsort((prints[near] != prints[i]).sum(axis=1), kind="stable")]:
+            if roots[i] != roots[j]:
+                shared = np.count_nonzero(held[places[j]])
+                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    found.append((nodes[i], nodes[j]))
+                    roots[roots == roots[j]] = roots[i]
+        held[places[i]] = False
+    return found
+
+
+def _across(members: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) that tie together similar ``members`` of one band with different roots.
+
+    ``members`` has band, blocks, node, root, signature and shingles. Each member goes to as many groups as
+    its band has blocks, so that every two blocks meet in one group of bounded size.
     """
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        prints, sizes = _signatures(group["signature"]), group["n_shingles"].to_numpy()
-        nodes, roots, blocks = (group[c].to_numpy() for c in ("node", "root", "block"))
-        two, found = blocks.min() < blocks.max(), []
-        if nearest:
-            names, which, times = np.unique(roots, return_inverse=True, return_counts=True)
-            asking = np.flatnonzero(which != times.argmax())
-        else:
-            asking = np.flatnonzero(blocks == blocks.min())
-        for i in asking:
-            # Two different blocks meet here, or one block meets itself.
-            other = blocks != blocks[i] if two else np.full(len(nodes), True) if nearest else np.arange(len(nodes)) > i
-            fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
-            near = np.flatnonzero(other & fits & (roots != roots[i]))
-            near = near[still_possible(prints[i:i + 1], prints[near], percent / 100, miss)]
-            if nearest:
-                near = near[np.argsort((prints[near] != prints[i]).sum(axis=1), kind="stable")[:nearest]]
-            found += [(min(nodes[i], x), max(nodes[i], x)) for x in nodes[near]]
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        # A block that meets another one is not needed where the other has no members.
+        if key[1] == key[2] or group["block"].nunique() > 1:
+            nodes, roots, blocks = (group[c].to_numpy() for c in ("node", "root", "block"))
+            found = tie_together(nodes, roots, blocks, _signatures(group["signature"]), list(group["shingles"]), percent, miss)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-             .withColumn("meets", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    # A block that meets another one is not needed where the other meets it.
+    dealt = (members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     groups = dealt.groupBy("band", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
-    return groups.applyInPandas(lambda key, group: compare(group) if key[1] == key[2] or group["block"].nunique() > 1
-                                else pd.DataFrame({"a": [], "b": []}, dtype="int64"), "a long, b long").distinct()
+    return groups.applyInPandas(compare, "a long, b long").distinct()
 
 
 def set_groups(docs: DataFrame, shingle: int = 4, percent: int = 80, miss: float = 1e-7) -> DataFrame:
@@ -222,7 +231,7 @@ def set_groups(docs: DataFrame, shingle: int = 4, percent: int = 80, miss: float
     printed = docs.select("doc_id", _prints(F.col("text"), shingle).alias("p")).select("doc_id", "p.*").checkpoint()
     points = printed.drop("doc_id").filter("n_shingles > 0").dropDuplicates(["node"]).checkpoint()
 
-    members = points.select("node", F.explode("bands").alias("band"))
+    members = points.select("node", "n_shingles", F.explode("bands").alias("band"))
     first = members.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = members.join(first.drop("n"), "band").checkpoint()
     named = met.filter("node <> first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("n"))
@@ -230,23 +239,21 @@ def set_groups(docs: DataFrame, shingle: int = 4, percent: int = 80, miss: float
     stars = named.groupBy("node").agg(most.alias("most")).select(F.col("node").alias("a"), F.explode("most.first").alias("b"))
     links = _confirmed(_likely(stars, points, percent, miss), docs, printed, shingle, percent).checkpoint()
 
-    def still_apart(crowded: bool) -> DataFrame:
-        """Members of bands in which not all are linked yet: of those with many members, or all."""
-        placed = (met.join(connected_components(links), "node", "left")
-                  .select("band", "node", F.coalesce("root", "node").alias("root")))
-        apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
-                 .filter("low < high").filter(F.col("n") > (CROWDED if crowded else 0)).select("band", "n"))
-        return placed.join(apart, "band").checkpoint()
-
-    strays = _across(still_apart(True).join(points.drop("bands"), "node"), percent, miss, LEADERS)
-    links = links.unionByName(_confirmed(strays, docs, printed, shingle, percent)).checkpoint()
-    split = still_apart(False)
+    # Members of bands in which not all are linked yet.
+    placed = (met.join(connected_components(links), "node", "left")
+              .select("band", "node", "n_shingles", F.coalesce("root", "node").alias("root")))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                        F.count(F.lit(1)).alias("n"), blocks.alias("blocks"))
+             .filter("low < high").drop("low", "high"))
+    split = placed.drop("n_shingles").join(apart, "band").checkpoint()
     few = split.filter(F.col("n") <= CROWDED)
     pairs = (few.alias("x").join(few.alias("y"), "band").filter("x.root < y.root")
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    many = split.filter(F.col("n") > CROWDED).join(points.drop("bands"), "node")
-    across = _likely(pairs, points, percent, miss).unionByName(_across(many, percent, miss)).distinct()
-    links = links.unionByName(_confirmed(across, docs, printed, shingle, percent))
+    many = split.filter(F.col("n") > CROWDED)
+    sets = _full_sets(many.select("node"), docs, printed, shingle).join(points.select("node", "signature"), "node")
+    links = (links.unionByName(_confirmed(_likely(pairs, points, percent, miss), docs, printed, shingle, percent))
+             .unionByName(_across(many.join(sets, "node"), percent, miss)))
 
     roots = connected_components(links)
     lowest = printed.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("low"))

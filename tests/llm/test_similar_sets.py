@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from feedhouse.llm import near_sets
-from feedhouse.llm.near_sets import BANDS, ROWS, least_agreement, set_groups, still_possible
+from feedhouse.llm.near_sets import BANDS, ROWS, least_agreement, set_groups, still_possible, tie_together
 
 
 def made_up_texts() -> list[str | None]:
@@ -75,3 +75,16 @@ def test_the_bound_is_the_posterior_of_the_agreements():
     for k in (least_agreement(32, 0.8, 1e-4), least_agreement(32, 0.8, 1e-4) - 1):
         weight = grid ** k * (1 - grid) ** (32 - k)
         assert (weight[grid >= 0.8].sum() / weight.sum() >= 1e-4) == (k == least_agreement(32, 0.8, 1e-4))
+
+
+@pytest.mark.parametrize("own, groups", [(10, 1), (30, 100)])
+def test_a_crowd_gives_no_more_links_than_tie_it_together(own, groups):
+    # A hundred made-up sets of 110 or 130 members, of which they all share 100.
+    sets = [np.concatenate([np.arange(100), 1000 * (i + 1) + np.arange(own)]) for i in range(100)]
+    nodes, same = np.arange(100), np.zeros((100, BANDS * ROWS), dtype=np.uint8)
+    for blocks in (np.zeros(100, dtype=int), nodes % 2):
+        links = tie_together(nodes, nodes, blocks, same, sets, 80, 1e-7)
+        group = list(range(100))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        assert (len(links), len(set(group))) == (100 - groups, groups)
