@@ -27,6 +27,8 @@ REMEMBERED = 150_000
 TOGETHER = 2_000_000
 BULK_LENGTH, BULK_CELLS = 32, 1_000_000
 FAR = 1 << 60
+# Characters whose steps in the tree of pieces stand in a table; those of others are searched.
+COMMON = 256
 # A unit ends before a space, around a line end, and between a Latin letter and a mark that
 # follows it: no piece of the vocabulary spans those places, which is checked on loading.
 _LATIN = "A-Za-z\u00c0-\u024f"
@@ -62,6 +64,7 @@ class Pieces:
         if any(SPACE in p.lstrip(SPACE) or _SPANNING.search(p) for p in self._ids):
             raise ValueError("a piece of this vocabulary spans several words")
         self._known: dict[str, tuple[bytes, int, float]] = {}
+        self._searched: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
 
     def lattice(self, unit: str) -> tuple[list[int], list[list[tuple[int, int, tuple[int, ...]]]]]:
         """Best costs from the start to each position, and the pieces that end there."""
@@ -126,26 +129,25 @@ class Pieces:
             self._known[unit] = (np.array(found[0][1], dtype=np.int32).tobytes(), found[0][0], gap)
 
     def _learn_together(self, units: list[str], length: int) -> None:
-        shown = "".join(units).replace(SPACE, "\0").replace(" ", SPACE)
-        chars = np.frombuffer(shown.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).reshape(-1, length)
+        chars = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).reshape(-1, length)
         spelled = (self._step(np.zeros(chars.size, dtype=np.int64), chars.ravel())[1] >= 0).reshape(chars.shape).all(axis=1)
         if not spelled.all():  # characters that fall back to bytes
             self._learn_singly([u for u, ok in zip(units, spelled) if not ok])
             units, chars = [u for u, ok in zip(units, spelled) if ok], chars[spelled]
+        # The piece of each unit between two positions, by its end and its start; all are read on side by side.
+        pieces = np.full((len(units), length + 1, length), -1, dtype=np.int32)
+        rows, starts = (x.ravel() for x in np.indices(chars.shape))
+        node = np.zeros(chars.size, dtype=np.int64)
+        for size in range(1, length + 1):
+            node, ids = self._step(node, chars[rows, starts + size - 1])
+            ends = ids >= 0
+            pieces[rows[ends], starts[ends] + size, starts[ends]] = ids[ends]
+            on = (node >= 0) & (starts + size < length)
+            rows, starts, node = rows[on], starts[on], node[on]
         best = np.full((len(units), length + 1), FAR)
         best[:, 0] = 0
-        # The piece of each unit between two positions, by its end and its start.
-        pieces = np.full((len(units), length + 1, length), -1, dtype=np.int32)
-        for start in range(length):
-            rows, node = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
-            for end in range(start + 1, length + 1):
-                node, ids = self._step(node, chars[rows, end - 1])
-                rows, node, ids = rows[node >= 0], node[node >= 0], ids[node >= 0]
-                if not len(rows):
-                    break
-                at, ids = rows[ids >= 0], ids[ids >= 0]
-                best[at, end] = np.minimum(best[at, end], best[at, start] + self._costs[ids])
-                pieces[at, end, start] = ids
+        for end in range(1, length + 1):
+            best[:, end] = (best[:, :end] + self._costs[pieces[:, end, :end]]).min(axis=1)
         path, gap = self._search_together(best, pieces)
         used = path >= 0
         raw, stops = path[used].tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
@@ -191,33 +193,46 @@ class Pieces:
     def forget(self) -> None:
         """Free the memory that the units of former texts take."""
         self._known.clear()
+        self._searched.clear()
 
     def _step(self, node: np.ndarray, char: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow one character in the tree of pieces: the next node and the piece that ends there, or -1."""
-        edges, targets, ends = self._tree
-        key = (node << 21) | char
-        at = np.minimum(np.searchsorted(edges, key), len(edges) - 1)
-        found = edges[at] == key
-        return np.where(found, targets[at], -1), np.where(found, ends[at], -1)
+        edges, targets, ends, table = self._tree
+        after = table[node, np.minimum(char, COMMON)]
+        rare = np.flatnonzero(char >= COMMON)
+        if len(rare):
+            key = (node[rare] << 21) | char[rare]
+            at = np.minimum(np.searchsorted(edges, key), len(edges) - 1)
+            after[rare] = np.where(edges[at] == key, targets[at], -1)
+        return after, ends[after]
 
     @cached_property
-    def _tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Edges of the tree as sorted (node, character) keys, with their targets and pieces."""
+    def _tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tree of pieces, spaces written as such.
+
+        Its edges as sorted (node, character) keys with their targets, the piece that ends at each
+        node, and the targets of common characters by node. The last entries stand for no node.
+        """
         nodes: dict[int, int] = {}
-        ends: dict[int, int] = {}
+        ended: dict[int, int] = {}
         for name, (i, _) in self._ids.items():
             node = 0
-            for char in name:
-                key = (node << 21) | ord(char)
-                node = nodes.setdefault(key, len(nodes) + 1)
-            ends[key] = i
-        edges = sorted(nodes)
-        return (np.array(edges, dtype=np.int64), np.array([nodes[k] for k in edges], dtype=np.int64),
-                np.array([ends.get(k, -1) for k in edges], dtype=np.int32))
+            for char in name.replace(SPACE, " "):
+                node = nodes.setdefault((node << 21) | ord(char), len(nodes) + 1)
+            ended[node] = i
+        edges = np.array(sorted(nodes), dtype=np.int64)
+        targets = np.array([nodes[k] for k in edges.tolist()], dtype=np.int64)
+        ends = np.full(len(nodes) + 2, -1, dtype=np.int32)
+        ends[list(ended)] = list(ended.values())
+        table = np.full((len(nodes) + 1, COMMON + 1), -1, dtype=np.int32)
+        common = edges & ((1 << 21) - 1) < COMMON
+        table[edges[common] >> 21, edges[common] & ((1 << 21) - 1)] = targets[common]
+        return edges, targets, ends, table
 
     @cached_property
     def _costs(self) -> np.ndarray:
-        costs = np.full(len(self.names), FAR)
+        """The cost of each piece; the last entry stands for no piece."""
+        costs = np.full(len(self.names) + 1, FAR)
         for i, cost in self._ids.values():
             costs[i] = cost
         return costs
@@ -243,7 +258,7 @@ class Pieces:
 
     def _encode_units(self, texts: list[list[str]]) -> Iterator[list[tuple[int, np.ndarray]]]:
         if len(self._known) > REMEMBERED:
-            self._known.clear()
+            self.forget()
         self._learn(list(set().union(*texts).difference(self._known)))
         for names in texts:
             units = [self._known[u] for u in names]
@@ -262,7 +277,9 @@ class Pieces:
             near = heapq.nsmallest(self._n_best - 1, range(len(gaps)), key=gaps.__getitem__)
         ways = [(0, ())]
         for i in near:
-            choices = [(c - costs[i], ids) for c, ids in self.search(names[i], self._n_best)]
+            if names[i] not in self._searched:
+                self._searched[names[i]] = self.search(names[i], self._n_best)
+            choices = [(c - costs[i], ids) for c, ids in self._searched[names[i]]]
             ways = heapq.nsmallest(self._n_best, ((a + b, way + (((i, ids),) if k else ()))
                                                   for a, way in ways for k, (b, ids) in enumerate(choices)),
                                    key=lambda w: w[0])
@@ -276,13 +293,13 @@ class Pieces:
 
     def decode(self, ids) -> str:
         """The text of a segmentation; ``decode(encode(text))`` is the text itself."""
-        raw = b"".join(map(self._piece_bytes.__getitem__, ids))
+        raw = b"".join(self._piece_bytes[np.asarray(ids, dtype=np.int64)].tolist())
         return raw.decode("utf-8", "surrogatepass")[1:]
 
     @cached_property
-    def _piece_bytes(self) -> list[bytes]:
+    def _piece_bytes(self) -> np.ndarray:
         value = {i: bytes([b]) for b, i in self._bytes.items()}
-        return [value.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.names)]
+        return np.array([value.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.names)], dtype=object)
 
 
 @lru_cache(maxsize=2)
@@ -309,7 +326,7 @@ def encode_pieces(docs: DataFrame, path: str, n_best: int = 1) -> DataFrame:
             for text, found in zip(texts, pieces.encode_all(texts)):
                 ways = [ids for _, ids in found]
                 rows.append((ways[0], ways[1:], [cost / 1e6 for cost, _ in found],
-                             all(pieces.decode(ids.tolist()) == text for ids in ways)))
+                             all(pieces.decode(ids) == text for ids in ways)))
                 size += len(text)
                 if size > TOGETHER:
                     yield pd.DataFrame(rows, columns=names)
@@ -330,6 +347,6 @@ def decode_pieces(ids: Column, path: str) -> Column:
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
         pieces = _pieces(path, 1)
-        return pd.Series([None if r is None else pieces.decode(r.tolist()) for r in rows], dtype="object")
+        return pd.Series([None if r is None else pieces.decode(r) for r in rows], dtype="object")
 
     return decode(ids)
