@@ -19,7 +19,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import unquote
 
 import numpy as np
@@ -29,7 +30,7 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from feedhouse.functions.shipping import ship_module
 from feedhouse.session import shared_scratch
@@ -64,6 +65,9 @@ LAYOUT_WIDTHS = {
     "journal_data_extract": {23: "v1", 42: "v2"},
 }
 
+# Places of a file whose lines a task holds at once when it writes the file.
+STRETCH = 20_000
+
 # Field count of a raw registration-status record.
 REGISTRATION_WIDTH = 6
 
@@ -333,14 +337,41 @@ def write_delimited(rows: DataFrame, keys: list[str], order: list[str], dialect:
     writer.csv(dest)
 
 
+def _pack(key: str):
+    """Lines of each ``key`` and ``part`` in a batch, by ``place``, as one compressed table."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            batch = batch.take(pc.sort_indices(batch, [(c, "ascending") for c in (key, "part", "place")]))
+            owners = list(zip(batch[key].to_pylist(), batch["part"].to_pylist()))
+            starts = [i for i in range(len(owners)) if not i or owners[i] != owners[i - 1]]
+            bodies = []
+            for a, b in pairwise([*starts, len(owners)]):
+                body = pa.BufferOutputStream()
+                with pa.ipc.new_stream(body, pa.schema([batch.schema.field("place"), batch.schema.field("line")]), options=options) as out:
+                    out.write_batch(batch.select(["place", "line"]).slice(a, b - a))
+                bodies.append(body.getvalue().to_pybytes())
+            first = batch.select([key, "part"]).take(pa.array(starts, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*first.columns, pa.array(bodies, pa.binary())], [key, "part", "body"])
+    return run
+
+
+def _unpacked(bodies: list[bytes]) -> list[str]:
+    """The lines of packed tables by their place, null first; of several at one place, one."""
+    tables = [pa.ipc.open_stream(body).read_all() for body in bodies]
+    lines = {place: line for t in tables for place, line in zip(t["place"].to_pylist(), t["line"].to_pylist())}
+    return [lines[place] for place in sorted(lines, key=lambda p: (p is not None, p))]
+
+
 def write_single_files(rows: DataFrame, key: str, place: str, dialect: Dialect, dest: str,
                        archived: bool = False) -> DataFrame:
     """Write the rows of each ``key`` as one file below ``dest``, by ``place``; returns ``key`` and ``path``.
 
     For outputs that must look like one supplier file each, of which there may be very many: the tasks
     write them where they belong, so nothing is left for the driver to move or list. A task that runs
-    again writes the same files again. With ``archived``, each file stands in a ZIP archive of its own. Equal places are copies, of which one is written. Each row
-    is shuffled once, as text. The result is stored, so the files are written when this returns.
+    again writes the same files again. With ``archived``, each file stands in a ZIP archive of its own. Equal places (whole numbers) are copies, of which one is
+    written. Rows are shuffled once, as compressed stretches of text, of which a task unpacks ``STRETCH`` places at a time. The
+    result is stored, so the files are written when this returns.
     """
     spark = rows.sparkSession
     shared_scratch(spark)
@@ -354,28 +385,26 @@ def write_single_files(rows: DataFrame, key: str, place: str, dialect: Dialect,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = FileSystem.from_uri(dest)
-        last, out = object(), None
-        with ExitStack() as opened:
-            for batch in batches:
-                keys, lines = batch[key].to_pylist(), batch["line"].to_pylist()
-                starts = [i for i in range(len(keys)) if keys[i] != (keys[i - 1] if i else last)]
-                for a, b in pairwise(sorted({0, *starts, len(keys)})):
-                    if a or keys[0] != last:
-                        opened.close()
-                        folder, name = f"{top}/{key}={keys[a]}", f"{keys[a]}.csv"
-                        store.create_dir(folder, recursive=True)
-                        out = opened.enter_context(store.open_output_stream(f"{folder}/{keys[a]}.{ending}"))
-                        if archived:
-                            archive = opened.enter_context(zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED))
-                            out = opened.enter_context(archive.open(name, "w", force_zip64=True))
-                        out.write(header.encode(dialect.encoding))
-                    out.write("".join(f"{line}\n" for line in lines[a:b]).encode(dialect.encoding))
-                last = keys[-1] if keys else last
-                yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in starts], batch[key].type)], [key])
-
-    lines = (rows.select(key, place, F.to_csv(F.struct(*columns), options).alias("line")).repartition(key)
-             .dropDuplicates([key, place]).sortWithinPartitions(key, place).select(key, "line"))
-    written = lines.mapInArrow(write, StructType([rows.schema[key]])).checkpoint()
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in (key, "part", "body"))))
+        for name, of_key in groupby(rows, key=itemgetter(0)):
+            folder = f"{top}/{key}={name}"
+            store.create_dir(folder, recursive=True)
+            with ExitStack() as opened:
+                out = opened.enter_context(store.open_output_stream(f"{folder}/{name}.{ending}"))
+                if archived:
+                    archive = opened.enter_context(zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED))
+                    out = opened.enter_context(archive.open(f"{name}.csv", "w", force_zip64=True))
+                out.write(header.encode(dialect.encoding))
+                for _, stretch in groupby(of_key, key=itemgetter(1)):
+                    out.write("".join(f"{line}\n" for line in _unpacked([body for *_, body in stretch])).encode(dialect.encoding))
+            yield pa.RecordBatch.from_arrays([pa.array([None if name is None else str(name)], pa.string())], [key])
+
+    lines = rows.select(key, F.floor(F.col(place) / STRETCH).alias("part"), F.col(place).alias("place"),
+                        F.to_csv(F.struct(*columns), options).alias("line"))
+    packed = lines.mapInArrow(_pack(key), StructType([lines.schema[key], lines.schema["part"], StructField("body", BinaryType())]))
+    written = (packed.repartition(key).sortWithinPartitions(key, "part")
+               .mapInArrow(write, StructType([StructField(key, StringType())]))
+               .select(F.col(key).cast(rows.schema[key].dataType)).checkpoint())
     name = F.col(key).cast("string")
     return written.select(key, F.concat(F.lit(f"{dest}/{key}="), name, F.lit("/"), name, F.lit(f".{ending}")).alias("path"))
 

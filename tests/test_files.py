@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from feedhouse.sources import files as FS
@@ -180,3 +181,19 @@ def test_each_file_is_written_whole_by_a_task(spark, tmp_path):
     unpacked = FS.unpack_archives(zips, f"{tmp_path}/unpacked").collect()
     assert {r.status for r in unpacked} == {"ok"} and len(unpacked) == 1001
     assert open(next(r.written for r in unpacked if r.member == "1.csv")).read().splitlines() == lines
+
+
+def test_rows_of_single_files_are_shuffled_packed_and_written_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FS, "STRETCH", 7)
+    places = [None, *range(-10, 40), *range(5, 20)]  # the last ones are copies
+    rows = spark.createDataFrame([(k, p, f"{k} {p}") for p in places[::-1] for k in (1, 2)], "file_id int, row_ord long, text string")
+    files = FS.write_single_files(rows.repartition(5), "file_id", "row_ord", FS.Dialect(",", False), f"{tmp_path}/out")
+    assert files.schema["file_id"].dataType == rows.schema["file_id"].dataType
+    for file in files.collect():
+        with open(file.path) as written:
+            assert written.read().splitlines() == [f"{file.file_id} {p}" for p in (None, *range(-10, 40))]
+    lines = [f"a line that is much like the others {i}" for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"file_id": [1, 2] * 500, "part": [0] * 1000, "place": list(range(1000)), "line": lines})
+    packed, = FS._pack("file_id")(iter([batch]))
+    assert packed["file_id"].to_pylist() == [1, 2] and packed.nbytes < sum(map(len, lines)) / 3
+    assert FS._unpacked([packed["body"][1].as_py()]) == lines[1::2]
