@@ -2,18 +2,17 @@
 
 A fingerprint is embedded as the number of set bits in each of its 32 two-bit segments.
 The Manhattan distance of two such vectors never exceeds the number of differing bits, so
-fingerprints within ``max_bits`` agree in all segments of at least ``8 - max_bits`` of eight
-blocks. Those agreeing blocks form the cells of a grid: fingerprints meet in a cell, are
-compared by Manhattan distance, and the remaining ones bit by bit.
+fingerprints within ``max_bits`` differ in that many segments at most. The segments are halved
+in several ways, chosen so that one half at least has none of them. The counts in a half are
+the cell of a grid: fingerprints meet in a cell, are compared by Manhattan distance, and the
+remaining ones bit by bit.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.llm.components import connected_components
@@ -21,7 +20,7 @@ from feedhouse.llm.simhash import simhash
 from feedhouse.session import shared_scratch
 
 _LOW_BITS = 0x5555555555555555
-# A cell with more fingerprints is divided once more by the blocks that may still differ.
+# A cell with more fingerprints is divided once more by the segments that may still differ.
 CELL_LIMIT = 4_000
 
 
@@ -43,37 +42,29 @@ def _distance(many: np.ndarray, one: np.int64) -> np.ndarray:
     return np.bitwise_count((many ^ one).view(np.uint64))
 
 
-def _signed(mask: int) -> int:
-    return mask - (1 << 64) if mask >> 63 else mask
-
-
-def _cell_masks(max_bits: int, blocks: int = 8) -> list[int]:
-    """Bit masks of every choice of blocks that a pair within ``max_bits`` may agree in."""
-    if not 0 <= max_bits < blocks:
-        raise ValueError(f"max_bits must be between 0 and {blocks - 1}")
-    width = 64 // blocks
-    block = [((1 << width) - 1) << (width * i) for i in range(blocks)]
-    return [_signed(sum(chosen)) for chosen in combinations(block, blocks - max_bits)]
+def _halves(segments: list[int], most: int) -> list[list[int]]:
+    """Halves of ``segments``: whichever ``most`` of these differ, one half has none of them.
 
+    Places in the list are halved by whether they have an odd number of binary digits in common
+    with a number below ``2 ** most``. Up to ``most`` places always fall on the same side for one
+    such number, which leaves the other side free. Too few segments for that are dealt into two
+    parts first, one of which has half of the differing ones at most.
+    """
+    if 1 << most > len(segments):
+        return [half for part in (segments[::2], segments[1::2]) for half in _halves(part, most // 2)]
+    return [[s for place, s in enumerate(segments) if (place & number).bit_count() % 2 == odd]
+            for number in range(1, 1 << max(most, 1)) for odd in (0, 1)]
 
-def _cells(points: DataFrame, max_bits: int, blocks: int) -> DataFrame:
-    """``fp`` once per grid cell it stands in, below the cell columns already there."""
-    masks = F.array(*[F.lit(m).cast("long") for m in _cell_masks(max_bits, blocks)])
-    counts = _segment_counts(F.col("fp"))
-    return (points.select("*", F.posexplode(masks).alias("choice", "mask"))
-            .withColumn("cell", F.xxhash64("cell", "choice", counts.bitwiseAND(F.col("mask"))))
-            .select("fp", "cell"))
 
+def _masks(halves: list[list[int]]) -> list[int]:
+    """The bits of each half, as signed numbers."""
+    masks = [sum(3 << (2 * s) for s in half) for half in halves]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
-def _crowded_and_rest(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Cells with two members or more, apart by whether they exceed ``limit``.
 
-    There are many cells to a fingerprint, which Spark doesn't foresee; without the hint it would
-    judge them by the size of the fingerprints and broadcast them all.
-    """
-    sizes = members.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    met = members.join(sizes.hint("merge"), "cell")
-    return met.filter(F.col("n") > limit).drop("n"), met.filter(F.col("n") <= limit).drop("n")
+def _met(members: DataFrame) -> DataFrame:
+    """Members of cells that hold two or more, with the number ``n`` in their cell."""
+    return members.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("cell"))).filter("n > 1")
 
 
 def _forest(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -105,14 +96,29 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, cell_limit: in
         return pd.Series([[{"a": a, "b": b} for a, b in _forest(np.asarray(c, dtype=np.int64), max_bits)]
                           for c in cells])
 
+    def joined(met: DataFrame) -> DataFrame:
+        return met.groupBy("cell").agg(F.collect_list("fp").alias("fps")).select(F.explode(forest("fps")).alias("link"))
+
+    if not 0 <= max_bits < 8:
+        raise ValueError("max_bits must be between 0 and 7")
+    segments = list(range(32))
+    halves = _halves(segments, max_bits)
+    finer_halves = [_halves([s for s in segments if s not in half], max_bits) for half in halves]
+    counts = _segment_counts(F.col("fp"))
     # A fixed number of partitions: joined to few, they would put all cells into a handful of tasks.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = fingerprints.select("fp").repartition(tasks, "fp").distinct().withColumn("cell", F.lit(0).cast("long"))
-    crowded, rest = _crowded_and_rest(_cells(points, max_bits, 8), cell_limit)
-    # Sixteen blocks of two segments: members of one cell and sub-cell differ in few places.
-    finer, _ = _crowded_and_rest(_cells(crowded, max_bits, 16), 1)
-    return (rest.unionByName(finer).groupBy("cell").agg(F.collect_list("fp").alias("fps"))
-            .select(F.explode(forest("fps")).alias("link")).select("link.a", "link.b").distinct())
+    points = fingerprints.select("fp").repartition(tasks, "fp").distinct()
+    # Cells are worked out again after the shuffle, which is cheaper than sending them along.
+    cell = F.xxhash64("half", counts.bitwiseAND(F.get(F.lit(_masks(halves)).cast("array<long>"), F.col("half"))))
+    met = _met(points.select("fp", F.explode(F.sequence(F.lit(0), F.lit(len(halves) - 1))).alias("half"))
+               .repartition(cell).withColumn("cell", cell))
+    # Members of a crowded cell agree in its half, so only the other half can tell them apart.
+    masks = F.lit([_masks(h) for h in finer_halves]).cast("array<array<long>>")
+    finer = (met.filter(F.col("n") > cell_limit)
+             .select("fp", "cell", F.posexplode(F.get(masks, F.col("half"))).alias("finer", "mask"))
+             .select("fp", F.xxhash64("cell", "finer", counts.bitwiseAND(F.col("mask"))).alias("cell")))
+    links = joined(met.filter(F.col("n") <= cell_limit)).unionByName(joined(_met(finer)))
+    return links.select("link.a", "link.b").distinct()
 
 
 def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:

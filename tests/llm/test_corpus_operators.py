@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,31 @@ def test_near_groups_join_all_chains_of_near_fingerprints(spark, docs):
     assert {r.component_id for r in groups if r.doc_id < 3} == {0}
 
 
+def test_thirty_cells_a_fingerprint_miss_no_near_pair():
+    halves = near_fingerprints._halves(list(range(32)), 4)
+    assert len(halves) == 30 and {len(h) for h in halves} == {16}
+    free = [set(h).isdisjoint for h in halves]
+    assert all(any(f(differing) for f in free) for differing in combinations(range(32), 4))
+    for most in range(8):  # also in what a crowded cell has left
+        for half in near_fingerprints._halves(list(range(32)), most):
+            left = [s for s in range(32) if s not in half]
+            finer = [set(h).isdisjoint for h in near_fingerprints._halves(left, most)]
+            assert all(any(f(random.Random(i).sample(left, most)) for f in finer) for i in range(20))
+
+
+def test_fingerprints_meet_after_one_shuffle(spark):
+    links = near_fingerprints.fingerprint_links(spark.range(200).select((F.col("id") * 977).alias("fp")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Window" in plan
+
+
+def test_near_groups_take_null_and_repeated_ids_and_texts_without_words(spark):
+    rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d e"), (None, "only one"), (3, None), (2, " "), (9, "")]
+    found = near_fingerprints.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {
+        (5, 5): 2, (None, 5): 1, (None, None): 1, (3, 2): 1, (2, 2): 1, (9, 2): 1}
+
+
 def test_cells_of_fingerprints_are_not_broadcast(spark):
     links = near_fingerprints.fingerprint_links(spark.range(200).select((F.col("id") * 977).alias("fp")))
     assert links.collect()
