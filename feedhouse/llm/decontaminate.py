find_benchmark_passages (op4_decontamination): send on only documents that share a shingle

Symptom: Looking for benchmark passages shuffled more than twice the size of the documents.
Evidence: On 0.51 GB of documents 1313 MB of shuffle were written and read. Nearly all were the split words of every document, joined with the places found, though fewer than 3 in 100 documents have any.
Fix: The places are found first. A bit set of fixed size then tells which documents may have some, and only their texts are shuffled and split again. It can let others through, which the join drops, but never loses one.
Effect: at 0.6 GB of input CPU 618 -> 394 s, shuffle 1.51 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3186 -> 2821 s, shuffle 15.13 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 50 -> 67 s, peak JVM execution memory of a task 114 -> 114 MB; with hot keys, at 0.6 GB of input CPU 259 -> 301 s, shuffle 0.51 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.session import shared_scratch
+
 SHINGLE = 5
 SIMILARITY = 0.8
 # Passages at similarity 0.8 differ in ten of 64 bits on average, by chance in up to twice as many.
 MAX_BITS = 24
+# Bits that stand for document ids: 64 to a row, they make 262,144 rows at most.
+ID_BITS = 1 << 24
 _WHITE = " \t\n\x0b\f\r"
 
 
@@ -64,6 +68,19 @@ def _similarity(a: Column, b: Column) -> Column:
     return total(F.least) / total(F.greatest)
 
 
+def _likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is among ``ids``, and some others, found without a shuffle of texts.
+
+    Each id sets the bit its hash names. The bits are broadcast, as their size has a limit that no
+    number of ids exceeds; the more ids there are, the more other rows are let through.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    group, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    bits = ids.groupBy(group.alias("id_group")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("id_bits"))
+    return docs.withColumn("id_group", group).join(F.broadcast(bits), "id_group").filter(F.getbit("id_bits", bit) == 1)
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                        max_bits: int = MAX_BITS) -> DataFrame:
     """Per document and benchmark item it holds: the best window, its bits apart and similarity.
@@ -71,6 +88,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     ``start_word`` counts from 0. Case is ignored. Null and empty texts, on either side, match
     nothing; repeated items are reported under each id, repeated documents once.
     """
+    shared_scratch(docs.sparkSession)
     # Shingles are computed below an aggregate, which stores them: read from a lambda further
     # up, an expression would be worked out again for every element.
     items = (benchmark.filter(F.col("item_id").isNotNull()).withColumn("words", _words(F.col("text")))
@@ -84,8 +102,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     met = (split.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("pos", "h"))
            .join(seeds, "h").select("doc_id", "pos", F.explode("places").alias("p"))
            .select("doc_id", F.greatest(F.col("pos") - F.col("p.at"), F.lit(0)).alias("start_word"), "p.n_words")
-           .groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("places")))
-    windows = (split.join(met, "doc_id").select("doc_id", "words", F.explode("places").alias("p"))
+           .groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("places")).checkpoint())
+    # Few documents share a shingle with the benchmark; only their texts are sent to the places found.
+    # The number of partitions is fixed, as a text turns into many windows: joined by the size of the
+    # texts, they would need far more memory afterwards.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = (_likely_rows(docs.select("doc_id", "text"), met).select("doc_id", "text")
+               .repartition(tasks, "doc_id").join(met, "doc_id")
+               .select("doc_id", "places", _words(F.col("text")).alias("words"))
+               .select("doc_id", "words", F.explode("places").alias("p"))
                .select("doc_id", "p.start_word", "p.n_words",
                        F.slice("words", F.col("p.start_word") + 1, F.col("p.n_words")).alias("words"))
                .select("doc_id", "start_word", "n_words", _shingles(F.col("words")).alias("shingles"))

@@ -154,6 +154,28 @@ def test_benchmark_passages_are_found_and_clean_documents_left(spark):
     assert set(got) == {1, 2} and got[1].start_word == 2 and got[1].similarity == 1.0
 
 
+def test_only_documents_that_share_a_shingle_are_sent_on(spark):
+    item = " ".join(f"w{i}" for i in range(50))
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.hash("id", F.lit(i)) for i in range(9)],
+                                                                             F.when(F.col("id") % 500 == 0, item)).alias("text"))
+    ids = docs.filter("doc_id % 500 = 0").select("doc_id")
+    likely = decontaminate._likely_rows(docs, ids)
+    assert {r.doc_id for r in likely.collect()} >= set(range(0, 5000, 500)) and likely.count() < 20
+    found = decontaminate.benchmark_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.start_word) for r in found.collect()) == [(i, 9) for i in range(0, 5000, 500)]
+
+
+def test_benchmark_passages_take_null_and_repeated_ids(spark):
+    item = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, item), (1, item), (1, item), (2, None), (2, "x " + item), (3, ""), (-4, item), (5, "w1 w2 w3 w4 w5")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (7, item), (None, item), (8, None)], "item_id long, text string")
+    found = decontaminate.benchmark_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(-4, 7, 0), (1, 7, 0), (2, 7, 1)]
+    kept = decontaminate.drop_contaminated(docs, benchmark).collect()
+    assert Counter(r.doc_id for r in kept) == {None: 1, 3: 1, 5: 1}
+
+
 def test_long_passages_with_one_changed_word_are_all_found(spark):
     rng = random.Random(8)
     items = [[f"w{rng.randrange(9000)}" for _ in range(49)] for _ in range(300)]
